@@ -25,11 +25,18 @@ def number_windows(records: DataFrame, ts_col: str = "timestamp", seconds: int =
     return dense_index(starts, ["batch_start"], "batch_id")
 
 
-def assign_batches(records: DataFrame, ts_col: str = "timestamp", seconds: int = BATCH_SECONDS) -> DataFrame:
+def assign_batches(
+    records: DataFrame,
+    ts_col: str = "timestamp",
+    seconds: int = BATCH_SECONDS,
+    windows: DataFrame | None = None,
+) -> DataFrame:
     """Add ``batch_start`` and ``batch_id`` to every record.
 
     The window table has one row per non-empty window; adaptive execution
     broadcasts it when it is small and shuffles both sides otherwise.
     """
+    if windows is None:
+        windows = number_windows(records, ts_col, seconds)
     with_start = records.withColumn("batch_start", window_start(F.col(ts_col), seconds))
-    return with_start.join(number_windows(records, ts_col, seconds), "batch_start")
+    return with_start.join(windows, "batch_start")
