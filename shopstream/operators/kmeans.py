@@ -176,11 +176,164 @@ def centre_refs(k: int, dim: int) -> list[list[Column]]:
     return [[F.col(f"_c{j}_{i}") for i in range(dim)] for j in range(k)]
 
 
+def _integer_scale(df: DataFrame, name: str) -> int | None:
+    """Decimal places that make a feature an exact integer, or None."""
+    dtype = df.schema[name].dataType
+    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        return 0
+    if isinstance(dtype, T.DecimalType) and dtype.precision - dtype.scale <= 12 and dtype.scale <= 6:
+        return dtype.scale
+    return None
+
+
+@dataclass
+class BatchStats:
+    """What one batch's points give under a guessed model.
+
+    ``sums`` are exact scaled integers (feature times ``10 ** scale``) when
+    ``scales`` is set, else floats. ``uncertain`` lists the points whose
+    margin is below the threshold asked for: (guessed centre, count, exact
+    scaled coordinates, double coordinates); ``margin`` is the smallest margin
+    of the other points. ``overflow`` means some uncertain points were not
+    returned.
+    """
+
+    counts: list[int]
+    sums: list[list]
+    margin: float = float("inf")
+    uncertain: list = field(default_factory=list)
+    overflow: bool = False
+    scales: list[int] | None = None
+
+    def float_sums(self) -> list[list[float]]:
+        if self.scales is None:
+            return self.sums
+        return [[float(Decimal(v).scaleb(-sc)) for v, sc in zip(row, self.scales)] for row in self.sums]
+
+
 def batch_statistics(
     points: DataFrame,
     features: list[str],
     guesses: dict[int, KMeansModel],
-) -> dict[int, tuple[list[int], list[list[float]], float]]:
+    thresholds: dict[int, float] | None = None,
+    uncertain_cap: int = 200_000,
+) -> dict[int, BatchStats]:
+    """Per batch and centre: count and exact vector sum of the points assigned
+    to the guessed model of their batch, the smallest point margin (gap
+    between second-nearest and nearest centre distance, less a relative
+    rounding allowance) and the points whose margin is below the batch's
+    threshold. One Spark job for all batches.
+
+    Features that are integers or short decimals are summed as exact scaled
+    integers inside Arrow batches, with the guesses shipped in the task
+    closure; other features take the pure SQL path (no uncertain points).
+    """
+    scales = [_integer_scale(points, f) for f in features]
+    if any(s is None for s in scales):
+        return _batch_statistics_sql(points, features, guesses)
+    return _batch_statistics_arrow(points, features, guesses, scales, thresholds or {}, uncertain_cap)
+
+
+def _batch_statistics_arrow(points, features, guesses, scales, thresholds, uncertain_cap):
+    import pandas as pd
+
+    from shopstream.session import ship_package
+
+    ship_package(points.sparkSession)
+    any_model = next(iter(guesses.values()))
+    k, dim = any_model.k, any_model.dim
+    lo, hi = min(guesses), max(guesses)
+    table = {int(b): np.array(m.centres, dtype=np.float64) for b, m in guesses.items()}
+    taus = {int(b): float(t) for b, t in thresholds.items() if t > 0}
+    n_parts = max(1, points.rdd.getNumPartitions())
+    task_cap = max(100, uncertain_cap // n_parts)
+    scaled = [
+        (F.col(f) * F.lit(10**s)).cast("long").alias(f"_x{i}") if s else F.col(f).cast("long").alias(f"_x{i}")
+        for i, (f, s) in enumerate(zip(features, scales))
+    ]
+    doubles = [F.col(f).cast("double").alias(f"_d{i}") for i, f in enumerate(features)]
+    source = points.where(F.col("batch_id").between(lo, hi)).select("batch_id", "_n", *scaled, *doubles)
+    names = ["_kind", "batch_id", "_cluster", "_m", "_margin"] + [f"_s{i}" for i in range(dim)] + [f"_d{i}" for i in range(dim)]
+    schema = "_kind string, batch_id long, _cluster int, _m long, _margin double, " + ", ".join(
+        [f"_s{i} string" for i in range(dim)] + [f"_d{i} double" for i in range(dim)]
+    )
+
+    def exact_dot(values, counts):
+        bound = float(np.abs(values).max(initial=0)) * float(counts.sum())
+        if bound < 9.0e18:
+            return str(int(np.dot(values, counts)))
+        return str(sum(int(v) * int(w) for v, w in zip(values, counts)))
+
+    def partial(frames):
+        budget = task_cap
+        nan = [float("nan")] * dim
+        for pdf in frames:
+            out = []
+            for b, part in sorted(pdf.groupby("batch_id", sort=False), key=lambda t: t[0]):
+                c = table[int(b)]
+                x = np.stack([part[f"_d{i}"].to_numpy(np.float64) for i in range(dim)], axis=1)
+                d = np.zeros((len(part), k))
+                for j in range(k):
+                    acc = (x[:, 0] - c[j, 0]) * (x[:, 0] - c[j, 0])
+                    for i in range(1, dim):
+                        acc = acc + (x[:, i] - c[j, i]) * (x[:, i] - c[j, i])
+                    d[:, j] = acc
+                label = np.argmin(d, axis=1)
+                ordered = np.sort(d, axis=1)
+                near, second = np.sqrt(ordered[:, 0]), np.sqrt(ordered[:, min(1, k - 1)])
+                margin = second - near - 1e-9 * (1.0 + second)
+                n = part["_n"].to_numpy(np.int64)
+                xs = [part[f"_x{i}"].to_numpy(np.int64) for i in range(dim)]
+                unsure = margin < taus.get(int(b), 0.0)
+                count = int(unsure.sum())
+                if count:
+                    if count <= budget:
+                        budget -= count
+                        for r in np.nonzero(unsure)[0]:
+                            out.append(("u", int(b), int(label[r]), int(n[r]), float("nan"), *[str(int(xi[r])) for xi in xs], *[float(x[r, i]) for i in range(dim)]))
+                    else:
+                        budget = 0
+                        out.append(("o", int(b), 0, 0, float("nan"), *[""] * dim, *nan))
+                sure_margin = margin[~unsure]
+                low = float(sure_margin.min()) if len(sure_margin) else float("inf")
+                out.append(("m", int(b), 0, 0, low, *[""] * dim, *nan))
+                for j in np.unique(label):
+                    sel = label == j
+                    out.append(("s", int(b), int(j), int(n[sel].sum()), float("nan"), *[exact_dot(xi[sel], n[sel]) for xi in xs], *nan))
+            if out:
+                yield pd.DataFrame(out, columns=names)
+
+    rows = source.mapInPandas(partial, schema).collect()
+    out: dict[int, BatchStats] = {}
+
+    def stats_of(b: int) -> BatchStats:
+        if b not in out:
+            out[b] = BatchStats([0] * k, [[0] * dim for _ in range(k)], scales=list(scales))
+        return out[b]
+
+    for row in rows:
+        st = stats_of(row["batch_id"])
+        kind = row["_kind"]
+        if kind == "s":
+            j = row["_cluster"]
+            st.counts[j] += row["_m"]
+            st.sums[j] = [a + int(row[f"_s{i}"]) for i, a in enumerate(st.sums[j])]
+        elif kind == "m":
+            st.margin = min(st.margin, row["_margin"])
+        elif kind == "u":
+            st.uncertain.append(
+                (row["_cluster"], row["_m"], [int(row[f"_s{i}"]) for i in range(dim)], [row[f"_d{i}"] for i in range(dim)])
+            )
+        else:
+            st.overflow = True
+    return out
+
+
+def _batch_statistics_sql(
+    points: DataFrame,
+    features: list[str],
+    guesses: dict[int, KMeansModel],
+) -> dict[int, BatchStats]:
     """Per batch and centre: count and exact vector sum of the points assigned
     to the guessed model of their batch, and per batch the smallest margin
     of any point: the gap between its second-nearest and nearest centre
@@ -215,14 +368,14 @@ def batch_statistics(
         F.min("_margin").alias("_margin"),
         *[F.sum(f"_s{i}").alias(f"_s{i}") for i in range(dim)],
     )
-    out: dict[int, tuple[list[int], list[list[float]], float]] = {}
+    out: dict[int, BatchStats] = {}
     for row in stats.collect():
         b = row["batch_id"]
-        counts, sums, low = out.get(b, ([0] * k, [[0.0] * dim for _ in range(k)], float("inf")))
+        st = out.setdefault(b, BatchStats([0] * k, [[0.0] * dim for _ in range(k)]))
         j = row["_cluster"]
-        counts[j] = int(row["_m"])
-        sums[j] = [float(Decimal(row[f"_s{i}"])) for i in range(dim)]
-        out[b] = (counts, sums, min(low, float(row["_margin"])))
+        st.counts[j] = int(row["_m"])
+        st.sums[j] = [float(Decimal(row[f"_s{i}"])) for i in range(dim)]
+        st.margin = min(st.margin, float(row["_margin"]))
     return out
 
 
@@ -233,15 +386,6 @@ def centre_shift(a: KMeansModel, b: KMeansModel) -> float:
     )
 
 
-def _assignment_holds(true_model: KMeansModel, guess: KMeansModel, margin: float) -> bool:
-    """Whether points assigned under ``guess`` keep their centre under
-    ``true_model``: every point is more than twice the largest centre shift
-    away from its decision boundary, or the centres are identical."""
-    if true_model.centres == guess.centres:
-        return True
-    return margin > 2.0 * centre_shift(true_model, guess) * (1.0 + 1e-9)
-
-
 def solve_sequence(
     points: DataFrame,
     features: list[str],
@@ -260,38 +404,70 @@ def solve_sequence(
     """
     results: list[BatchResult] = []
     model = init
-    empty = ([0] * init.k, [[0.0] * init.dim for _ in range(init.k)], float("inf"))
     end = first_batch + n_batches
     for chunk_lo in range(first_batch, end, chunk):
         chunk_hi = min(chunk_lo + chunk, end)
         guesses = {b: model for b in range(chunk_lo, chunk_hi)}
+        thresholds: dict[int, float] = {}
         current = model
         lo = chunk_lo
         while lo < chunk_hi:
-            stats = batch_statistics(points, features, {b: guesses[b] for b in range(lo, chunk_hi)})
+            stats = batch_statistics(points, features, {b: guesses[b] for b in range(lo, chunk_hi)}, thresholds)
             if on_job:
                 on_job(lo, chunk_hi)
             # ``current`` is the exact model before batch ``lo``.
             b = lo
             while b < chunk_hi:
-                counts, sums, margin = stats.get(b, empty)
-                if b > lo and not _assignment_holds(current, guesses[b], margin):
-                    break
-                current, split = apply_update(current, counts, sums, decay, time_unit)
-                results.append(BatchResult(b, current, counts, split, sums))
+                st = stats.get(b) or BatchStats([0] * init.k, [[0] * init.dim for _ in range(init.k)])
+                if b > lo and current.centres != guesses[b].centres:
+                    shift = centre_shift(current, guesses[b])
+                    if st.overflow or not st.margin > 2.0 * shift * (1.0 + 1e-9):
+                        break
+                    st = _reassign(st, current)
+                current, split = apply_update(current, st.counts, st.float_sums(), decay, time_unit)
+                results.append(BatchResult(b, current, st.counts, split))
                 b += 1
             lo = b
             # Better guesses for the rest: replay the recurrence on the
-            # statistics just computed, starting from the exact model.
+            # statistics just computed, starting from the exact model; the
+            # next job returns the points whose assignment the change in the
+            # guesses could still flip.
             guess = current
             for later in range(lo, chunk_hi):
+                if later in guesses and later > lo:
+                    thresholds[later] = 8.0 * centre_shift(guess, guesses[later])
                 guesses[later] = guess
-                counts, sums, _ = stats.get(later, empty)
-                guess, _ = apply_update(guess, counts, sums, decay, time_unit)
+                st = stats.get(later)
+                if st is None:
+                    guess, _ = apply_update(guess, [0] * init.k, [[0.0] * init.dim for _ in range(init.k)], decay, time_unit)
+                else:
+                    guess, _ = apply_update(guess, st.counts, st.float_sums(), decay, time_unit)
         model = current
     return results
 
 
+def _reassign(st: BatchStats, model: KMeansModel) -> BatchStats:
+    """Move the uncertain points to their nearest centre under ``model``,
+    adjusting counts and exact sums."""
+    counts = list(st.counts)
+    sums = [list(r) for r in st.sums]
+    for guessed, n, exact, coords in st.uncertain:
+        best, best_d = 0, None
+        for j, c in enumerate(model.centres):
+            d = (coords[0] - c[0]) * (coords[0] - c[0])
+            for i in range(1, len(coords)):
+                d = d + (coords[i] - c[i]) * (coords[i] - c[i])
+            if best_d is None or d < best_d:
+                best, best_d = j, d
+        if best != guessed:
+            counts[guessed] -= n
+            counts[best] += n
+            for i, v in enumerate(exact):
+                sums[guessed][i] -= v * n
+                sums[best][i] += v * n
+    return BatchStats(counts, sums, st.margin, [], False, st.scales)
+
+
 def label_with_models(rows: DataFrame, features: list[str], models: DataFrame, k: int, dim: int, label_col: str = "prediction") -> DataFrame:
     """Label each row with the nearest centre of its batch's model.
 

@@ -68,12 +68,13 @@ def route_other(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("state") == "other").drop("cause", "state")
 
 
-def rejects(decoded: DataFrame) -> DataFrame:
+def rejects(decoded: DataFrame, keep: list[str] = ()) -> DataFrame:
     """The quarantine: malformed and unroutable records with their raw text.
 
     ``decoded`` must keep the record ``value`` column.
     """
     return decoded.where(F.col("state").isin("malformed", "unroutable")).select(
+        *keep,
         *KEY,
         feed_text(F.col("value")).alias("value"),
         F.when(F.col("state") == "malformed", F.lit("malformed")).otherwise(F.lit("unroutable")).alias("reason"),

@@ -72,8 +72,9 @@ def kmeans_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     points = home_points(spark, tables_dir).withColumn("batch_id", F.lit(0))
     seed = km.seed_model()
     stats = km.batch_statistics(km.training_points(points, KMEANS_FEATURES), KMEANS_FEATURES, {0: seed})
-    counts, sums, _ = stats.get(0, ([0] * seed.k, [[0.0] * seed.dim for _ in range(seed.k)], 0.0))
-    model, _ = km.apply_update(seed, counts, sums, KMEANS_DECAY)
+    st = stats.get(0) or km.BatchStats([0] * seed.k, [[0.0] * seed.dim for _ in range(seed.k)])
+    counts = st.counts
+    model, _ = km.apply_update(seed, counts, st.float_sums(), KMEANS_DECAY)
     rows = [(j, model.centres[j][0], model.centres[j][1], model.weights[j], counts[j]) for j in range(model.k)]
     return spark.createDataFrame(rows, "cluster_id int, x double, y double, weight double, points bigint")
 

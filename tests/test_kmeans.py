@@ -35,8 +35,9 @@ def _sequential(spark, df, n, init):
     out = []
     for b in range(n):
         stats = km.batch_statistics(km.training_points(df.where(F.col("batch_id") == b), ["Quantity", "UnitPrice"]), ["Quantity", "UnitPrice"], {b: model})
-        counts, sums, _ = stats.get(b, ([0] * model.k, [[0.0] * model.dim for _ in range(model.k)], 0.0))
-        model, split = km.apply_update(model, counts, sums)
+        st = stats.get(b) or km.BatchStats([0] * model.k, [[0.0] * model.dim for _ in range(model.k)])
+        counts = st.counts
+        model, split = km.apply_update(model, counts, st.float_sums())
         out.append((model, counts, split))
     return out
 
