@@ -37,3 +37,34 @@ CASES = [
 def test_job_matches_sql(spark, data_root, folder, job, sql):
     tables = f"{data_root}/{folder}"
     assert_same(job(spark, tables), duck(tables), sql)
+
+
+def test_encoded_lines_decode_to_the_same_fields(spark, data_root):
+    """Round trip: encode every decoded row, decode the lines again."""
+    from pyspark.sql import functions as F
+
+    from shopstream.operators import records as rec
+    from shopstream.plans import export_jobs as ej
+    from shopstream.schema import SALES_FIELDS
+
+    tables = f"{data_root}/odd"
+    lines = ej.encode_sales_lines(spark, tables)
+    again = rec.decode_text_column(lines, F.col("line"), F.lit(True), ["src_partition", "src_offset"])
+    assert again.where(F.col("cause").isNotNull()).count() == 0
+    original = fr.decode_feed(spark, tables)
+    diff = original.select(*rec.KEY, *SALES_FIELDS).exceptAll(again.select(*rec.KEY, *SALES_FIELDS))
+    assert diff.count() == 0
+    index = [r[0] for r in lines.select(F.split("line", ",")[0].cast("long")).collect()]
+    assert sorted(index) == list(range(len(index)))
+
+
+def test_indexed_export_has_header_and_dense_numbers(spark, data_root):
+    from shopstream.plans import export_jobs as ej
+    from shopstream.schema import EXPORT_HEADER
+
+    tables = f"{data_root}/sf0.001"
+    rows = ej.csv_export_indexed(spark, tables).orderBy("line_number").collect()
+    assert rows[0].line == EXPORT_HEADER
+    assert [r.line_number for r in rows] == list(range(len(rows)))
+    assert len(rows) == fr.decode_feed(spark, tables).count() + 1
+    assert all(r.line.startswith(f"{r.line_number - 1},") for r in rows[1:])
