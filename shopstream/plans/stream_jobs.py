@@ -12,6 +12,7 @@ from pyspark.sql.utils import StreamingQueryException
 
 from shopstream.operators import records as rec
 from shopstream.operators.batches import number_windows
+from shopstream.plans.feed_sql import DECODED_FEED, REVENUE, SALES_COLUMNS
 from shopstream.schema import SALES_FIELDS
 from shopstream.session import new_run_dir
 from shopstream.sources.feed import distinct_records, read_feed, stream_feed
@@ -74,3 +75,42 @@ def stream_decoded_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every decodable record appended once, with its batch."""
     job = run_segmentation(spark, tables_dir, "decoded-sales", segment=False, write_sales=True)
     return job.table("sales").select(*OTHER_COLUMNS)
+
+
+def stream_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily revenue per route from the stream, lines over seven days late dropped."""
+    from shopstream.streaming.revenue import DailyRevenueStream
+
+    job = DailyRevenueStream(spark, new_run_dir(spark, "daily-revenue"))
+    job.run_to_end(stream_feed(spark, tables_dir))
+    return job.totals().select("day", "route", "lines", "revenue")
+
+
+_BATCHED = """
+, batched AS (
+  SELECT *, dense_rank() OVER (ORDER BY epoch_us(timestamp) - (epoch_us(timestamp) % 15000000)) - 1 AS batch_id,
+         epoch_us(timestamp) - (epoch_us(timestamp) % 15000000) AS ws
+  FROM decoded
+)
+"""
+
+STREAM_DAILY_REVENUE_SQL = DECODED_FEED + _BATCHED + f"""
+, rows AS (
+  SELECT ws, InvoiceDate, CASE WHEN state = 'home' THEN 'home' ELSE 'other' END AS route, Quantity, UnitPrice
+  FROM batched WHERE state IN ('home', 'other') AND InvoiceDate IS NOT NULL
+),
+bm AS (SELECT ws, max(InvoiceDate) AS bmax FROM rows GROUP BY ws),
+wm AS (
+  SELECT ws, max(bmax) OVER (ORDER BY ws ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 7 DAY AS wm FROM bm
+)
+SELECT CAST(InvoiceDate AS DATE) AS day, route, count(*) AS lines, {REVENUE} AS revenue
+FROM rows JOIN wm USING (ws) WHERE wm IS NULL OR InvoiceDate >= wm GROUP BY ALL
+"""
+
+ROUTE_OTHER_STREAM_SQL = DECODED_FEED + _BATCHED + f"""
+SELECT CAST(batch_id AS BIGINT) AS batch_id, src_partition, src_offset, {SALES_COLUMNS} FROM batched WHERE state = 'other'
+"""
+
+STREAM_DECODED_SALES_SQL = DECODED_FEED + _BATCHED + f"""
+SELECT CAST(batch_id AS BIGINT) AS batch_id, src_partition, src_offset, {SALES_COLUMNS} FROM batched WHERE cause IS NULL
+"""

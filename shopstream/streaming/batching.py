@@ -1,0 +1,41 @@
+"""Model batches inside micro-batches: the 15-second windows of an epoch.
+
+The windows of an epoch become the next batch ids after those of earlier
+epochs. The numbering is written to a log partitioned by epoch before any
+output, so a retried epoch finds and reuses it. Records whose window was
+already numbered by an earlier epoch arrive late and get no batch id.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shopstream.operators.batches import window_start
+from shopstream.operators.indexing import dense_index
+from shopstream.streaming.sinks import overwrite_partitions, path_exists
+
+
+def number_epoch_windows(records: DataFrame, log_path: str, epoch_id: int, seconds: int, ts_col: str = "timestamp") -> tuple[DataFrame, int, int]:
+    """Add ``batch_start`` and ``batch_id`` (NULL when late) to ``records``.
+
+    Returns the records, the first batch id of the epoch and the number of
+    batches in it.
+    """
+    spark = records.sparkSession
+    records = records.withColumn("batch_start", window_start(F.col(ts_col), seconds))
+    starts = records.select("batch_start").distinct()
+    base = 0
+    if path_exists(spark, log_path):
+        earlier = spark.read.parquet(log_path).where(F.col("epoch_id") < epoch_id)
+        base = earlier.agg(F.coalesce(F.max("batch_id") + 1, F.lit(0))).first()[0]
+        starts = starts.join(earlier.select("batch_start"), "batch_start", "left_anti")
+    numbered = dense_index(starts, ["batch_start"], "_i").select(
+        "batch_start",
+        (F.col("_i") + F.lit(base)).cast("long").alias("batch_id"),
+        F.lit(epoch_id).cast("long").alias("epoch_id"),
+    )
+    overwrite_partitions(numbered, log_path, ["epoch_id"])
+    windows = spark.read.parquet(log_path).where(F.col("epoch_id") == epoch_id).select("batch_start", "batch_id")
+    n_batches = windows.count()
+    return records.join(windows, "batch_start", "left"), base, n_batches

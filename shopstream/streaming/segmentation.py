@@ -34,11 +34,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopstream.operators import kmeans as km
 from shopstream.operators import records as rec
-from shopstream.operators.batches import window_start
-from shopstream.operators.indexing import dense_index
 from shopstream.plans.segmentation import require_features
 from shopstream.schema import BATCH_SECONDS, HOME_COUNTRY, KMEANS_DECAY, KMEANS_FEATURES, SALES_FIELDS, SALES_TYPES
 from shopstream.sources.feed import distinct_records
+from shopstream.streaming.batching import number_epoch_windows
 from shopstream.streaming.sinks import keyed_merge, overwrite_partitions, replace_table
 
 HOME_COLUMNS = ["batch_id", *rec.KEY, *SALES_FIELDS[:-1], "prediction"]
@@ -141,11 +140,9 @@ class SegmentationStream:
 
     # --- the micro-batch handler ----------------------------------------------
     def process(self, batch: DataFrame, epoch_id: int) -> None:
-        records = distinct_records(batch).withColumn(
-            "batch_start", window_start(F.col("timestamp"), self.batch_seconds)
+        numbered, base, n_batches = number_epoch_windows(
+            distinct_records(batch), self.path("batch_log"), epoch_id, self.batch_seconds
         )
-        windows, base, n_batches = self._number_windows(records, epoch_id)
-        numbered = records.join(windows, "batch_start", "left")
         decoded = rec.decode_records(numbered, keep=["batch_id", "value"]).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             late = decoded.where(F.col("batch_id").isNull())
@@ -166,24 +163,6 @@ class SegmentationStream:
         finally:
             decoded.unpersist()
 
-    def _number_windows(self, records: DataFrame, epoch_id: int) -> tuple[DataFrame, int, int]:
-        """This epoch's new windows with batch ids continuing the log."""
-        log = self._read("batch_log")
-        starts = records.select("batch_start").distinct()
-        base = 0
-        if log is not None:
-            earlier = log.where(F.col("epoch_id") < epoch_id)
-            base = earlier.agg(F.coalesce(F.max("batch_id") + 1, F.lit(0))).first()[0]
-            starts = starts.join(earlier.select("batch_start"), "batch_start", "left_anti")
-        numbered = dense_index(starts, ["batch_start"], "_i").select(
-            "batch_start", (F.col("_i") + F.lit(base)).cast("long").alias("batch_id")
-        )
-        numbered = numbered.withColumn("epoch_id", F.lit(epoch_id).cast("long"))
-        overwrite_partitions(numbered, self.path("batch_log"), ["epoch_id"])
-        windows = self.spark.read.parquet(self.path("batch_log")).where(F.col("epoch_id") == epoch_id)
-        n_batches = windows.count()
-        return windows.select("batch_start", "batch_id"), base, n_batches
-
     def _committed(self, base: int, n: int) -> set[int]:
         model = self._read("model")
         if model is None or n == 0:
