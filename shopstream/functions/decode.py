@@ -46,22 +46,17 @@ def strip_line_end(text: Column) -> Column:
     return F.regexp_replace(text, r"\r?\n\z", "")
 
 
-def csv_fields(text: Column) -> Column:
-    """The nine raw fields of a well-formed record, quotes removed, empty as NULL.
-
-    Returns NULL when ``text`` is not one record of exactly nine fields.
-    """
+def csv_raw_fields(text: Column) -> Column:
+    """The nine raw fields of a well-formed record, still quoted; NULL when
+    ``text`` is not one record of exactly nine fields."""
     raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(CSV_FIELD_AT), 1)
-    cleaned = F.transform(
-        raw,
-        lambda f: F.when(f == "", F.lit(None).cast("string"))
-        .when(
-            f.startswith('"'),
-            F.nullif(F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"'), F.lit("")),
-        )
-        .otherwise(f),
-    )
-    return F.when(text.rlike(CSV_RECORD_9), cleaned)
+    return F.when(text.rlike(CSV_RECORD_9), raw)
+
+
+def unquote(field: Column) -> Column:
+    """A raw field as text: quotes removed, doubled quotes undone, empty as NULL."""
+    inner = F.regexp_replace(field.substr(F.lit(2), F.length(field) - 2), '""', '"')
+    return F.nullif(F.when(field.startswith('"'), inner).otherwise(field), F.lit(""))
 
 
 def strict_quantity(raw: Column) -> Column:
@@ -93,38 +88,34 @@ def strict_customer(raw: Column) -> Column:
     return F.regexp_replace(raw, r"\.0\z", "")
 
 
-def decode_strict(value_text: Column, utf8_ok: Column) -> dict[str, Column]:
+def decode_strict(raw: dict[str, Column], bad_shape: Column, value_text: Column, utf8_ok: Column) -> dict[str, Column]:
     """Typed sales fields plus ``_cause`` (NULL when the line decodes).
 
-    ``value_text`` is the raw line (its line end is removed here) and
-    ``utf8_ok`` tells whether the bytes were valid UTF-8.
+    ``raw`` maps each sales field to its unquoted text (NULL when empty),
+    ``bad_shape`` tells that the text is not one record of nine fields,
+    ``value_text`` is the raw line and ``utf8_ok`` whether its bytes were
+    valid UTF-8.
     """
-    text = strip_line_end(F.when(utf8_ok, value_text))
-    fields = csv_fields(text)
-
-    def raw(name: str) -> Column:
-        return F.get(fields, SALES_FIELDS.index(name) + 1)
-
-    quantity = strict_quantity(raw("Quantity"))
-    date = strict_date(raw("InvoiceDate"))
-    price = strict_price(raw("UnitPrice"))
+    quantity = strict_quantity(raw["Quantity"])
+    date = strict_date(raw["InvoiceDate"])
+    price = strict_price(raw["UnitPrice"])
     cause = (
         F.when(value_text.isNull(), F.lit("null_value"))
         .when(~utf8_ok, F.lit("not_utf8"))
-        .when(fields.isNull(), F.lit("field_count"))
-        .when(raw("Quantity").isNotNull() & quantity.isNull(), F.lit("quantity"))
-        .when(raw("InvoiceDate").isNotNull() & date.isNull(), F.lit("invoice_date"))
-        .when(raw("UnitPrice").isNotNull() & price.isNull(), F.lit("unit_price"))
+        .when(bad_shape, F.lit("field_count"))
+        .when(raw["Quantity"].isNotNull() & quantity.isNull(), F.lit("quantity"))
+        .when(raw["InvoiceDate"].isNotNull() & date.isNull(), F.lit("invoice_date"))
+        .when(raw["UnitPrice"].isNotNull() & price.isNull(), F.lit("unit_price"))
     )
     return {
-        "InvoiceNo": raw("InvoiceNo"),
-        "StockCode": raw("StockCode"),
-        "Description": raw("Description"),
+        "InvoiceNo": raw["InvoiceNo"],
+        "StockCode": raw["StockCode"],
+        "Description": raw["Description"],
         "Quantity": quantity,
         "InvoiceDate": date,
         "UnitPrice": price,
-        "CustomerID": strict_customer(raw("CustomerID")),
-        "Country": raw("Country"),
+        "CustomerID": strict_customer(raw["CustomerID"]),
+        "Country": raw["Country"],
         "_cause": cause,
     }
 

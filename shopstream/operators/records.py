@@ -14,7 +14,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.functions.decode import decode_positional, decode_strict, feed_text
+from shopstream.functions.decode import (
+    csv_raw_fields,
+    decode_positional,
+    decode_strict,
+    feed_text,
+    strip_line_end,
+    unquote,
+)
 from shopstream.schema import HOME_COUNTRY, SALES_FIELDS
 
 KEY = ["src_partition", "src_offset"]
@@ -30,10 +37,32 @@ def state_of(cause: Column, description: Column, country: Column, home: str = HO
     )
 
 
+def _materialize(df: DataFrame, cols: list[str], made: list[Column]) -> DataFrame:
+    """Evaluate ``made`` once per row: a one-element generator is a plan
+    boundary the optimizer does not inline into later projections."""
+    return df.select(*cols, F.inline(F.array(F.struct(*made))))
+
+
 def decode_text_column(df: DataFrame, text: Column, utf8_ok: Column, keep: list[str | Column]) -> DataFrame:
-    """Add the eight typed fields, ``cause`` and ``state`` to ``keep``."""
-    cols = decode_strict(text, utf8_ok)
-    decoded = df.select(*keep, *[cols[f].alias(f) for f in SALES_FIELDS], cols["_cause"].alias("cause"))
+    """Add the eight typed fields, ``cause`` and ``state`` to ``keep``.
+
+    The record is split once, its fields are unquoted once, and the typed
+    fields read those columns, so no regular expression runs twice per row.
+    """
+    base = df.select(*keep, text.alias("_text"), utf8_ok.alias("_utf8"))
+    kept = base.columns[: len(keep)]
+    split = _materialize(
+        base, [*kept, "_text", "_utf8"], [csv_raw_fields(strip_line_end(F.when(F.col("_utf8"), F.col("_text")))).alias("_fields")]
+    )
+    raw_names = [f"_r_{f}" for f in SALES_FIELDS]
+    unquoted = _materialize(
+        split,
+        [*kept, "_text", "_utf8", F.col("_fields").isNull().alias("_bad_shape")],
+        [unquote(F.get(F.col("_fields"), i + 1)).alias(n) for i, n in enumerate(raw_names)],
+    )
+    raw = {f: F.col(n) for f, n in zip(SALES_FIELDS, raw_names)}
+    cols = decode_strict(raw, F.col("_bad_shape"), F.col("_text"), F.col("_utf8"))
+    decoded = unquoted.select(*kept, *[cols[f].alias(f) for f in SALES_FIELDS], cols["_cause"].alias("cause"))
     return decoded.withColumn("state", state_of(F.col("cause"), F.col("Description"), F.col("Country")))
 
 
