@@ -62,7 +62,7 @@ def decode_text_column(df: DataFrame, text: Column, utf8_ok: Column, keep: list[
     )
     raw = {f: F.col(n) for f, n in zip(SALES_FIELDS, raw_names)}
     cols = decode_strict(raw, F.col("_bad_shape"), F.col("_text"), F.col("_utf8"))
-    decoded = unquoted.select(*kept, *[cols[f].alias(f) for f in SALES_FIELDS], cols["_cause"].alias("cause"))
+    decoded = _materialize(unquoted, kept, [*[cols[f].alias(f) for f in SALES_FIELDS], cols["_cause"].alias("cause")])
     return decoded.withColumn("state", state_of(F.col("cause"), F.col("Description"), F.col("Country")))
 
 

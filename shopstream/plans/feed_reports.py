@@ -18,11 +18,13 @@ from shopstream.schema import HOME_COUNTRY, SALES_FIELDS, SERVING_LIMITS
 from shopstream.sources.feed import distinct_records, envelope_columns as envelope, read_feed
 
 KEY = rec.KEY
+# Columns the decoder needs from a broker record.
+DECODE_COLUMNS = ["topic", "partition", "offset", "value"]
 
 
 def decoded_feed(spark: SparkSession, tables_dir: str, keep: list[str | Column] = ()) -> DataFrame:
     """Every distinct record, strictly decoded and classified."""
-    return rec.decode_records(distinct_records(read_feed(spark, tables_dir)), keep=list(keep))
+    return rec.decode_records(distinct_records(read_feed(spark, tables_dir), DECODE_COLUMNS), keep=list(keep))
 
 
 def _with_description(decoded: DataFrame) -> DataFrame:
@@ -50,7 +52,7 @@ DECODE_FEED_SQL = DECODED_FEED + f"SELECT src_partition, src_offset, {SALES_COLU
 
 def decode_feed_positional(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The replaced system's comma-split decoding, for comparison."""
-    return rec.decode_records_positional(distinct_records(read_feed(spark, tables_dir))).select(*KEY, *SALES_FIELDS)
+    return rec.decode_records_positional(distinct_records(read_feed(spark, tables_dir), DECODE_COLUMNS)).select(*KEY, *SALES_FIELDS)
 
 
 def reject_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,7 +109,7 @@ ROUTE_OTHER_SQL = DECODED_FEED + f"SELECT src_partition, src_offset, {SALES_COLU
 
 def feed_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The micro-batch of every distinct record: its 15-second window."""
-    records = distinct_records(read_feed(spark, tables_dir))
+    records = distinct_records(read_feed(spark, tables_dir), ["partition", "offset", "timestamp"])
     return assign_batches(records).select(
         F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"), "batch_id", "batch_start"
     )
@@ -126,7 +128,7 @@ FROM w
 
 def route_accounting(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per batch, how every distinct record was handled; the states add up."""
-    records = assign_batches(distinct_records(read_feed(spark, tables_dir)))
+    records = assign_batches(distinct_records(read_feed(spark, tables_dir), [*DECODE_COLUMNS, "timestamp"]))
     decoded = rec.decode_records(records, keep=["batch_id"])
     counts = [F.sum(F.when(F.col("state") == s, 1).otherwise(0)).cast("long").alias(s) for s in
               ["malformed", "filtered", "unroutable", "home", "other"]]
@@ -172,7 +174,7 @@ FROM decoded WHERE cause IS NOT NULL GROUP BY cause
 
 def redelivered_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Producer resends: one partition, same bytes and timestamp, several offsets."""
-    records = distinct_records(read_feed(spark, tables_dir)).where(F.col("value").isNotNull())
+    records = distinct_records(read_feed(spark, tables_dir), [*DECODE_COLUMNS, "timestamp"]).where(F.col("value").isNotNull())
     return (
         records.groupBy("partition", "value", "timestamp")
         .agg(F.min("offset").alias("first_offset"), F.count(F.lit(1)).alias("copies"))

@@ -15,6 +15,7 @@ from shopstream.operators import kmeans as km
 from shopstream.operators import records as rec
 from shopstream.operators.batches import assign_batches, number_windows
 from shopstream.operators.reports import revenue
+from shopstream.plans.feed_reports import DECODE_COLUMNS
 from shopstream.plans.segmentation import Segmentation, segment_batches
 from shopstream.schema import HOME_COUNTRY, KMEANS_DECAY, KMEANS_FEATURES, SALES_FIELDS
 from shopstream.sources.feed import distinct_records, read_feed
@@ -24,7 +25,7 @@ HOME_COLUMNS = ["batch_id", *rec.KEY, *SALES_FIELDS[:-1], "prediction"]
 
 def batched_records(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, int]:
     """Distinct records with their batch, and the number of batches."""
-    records = distinct_records(read_feed(spark, tables_dir))
+    records = distinct_records(read_feed(spark, tables_dir), [*DECODE_COLUMNS, "timestamp"])
     windows = number_windows(records)
     n_batches = windows.count()
     return assign_batches(records, windows=windows), n_batches
@@ -43,7 +44,7 @@ def segment_feed(spark: SparkSession, tables_dir: str, positional: bool = False)
 
 def home_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Home rows of the whole feed with both features present."""
-    home = rec.route_home(rec.decode_records(distinct_records(read_feed(spark, tables_dir))))
+    home = rec.route_home(rec.decode_records(distinct_records(read_feed(spark, tables_dir), DECODE_COLUMNS)))
     return home.where(F.col("Quantity").isNotNull() & F.col("UnitPrice").isNotNull())
 
 
@@ -62,7 +63,7 @@ def kmeans_model_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kmeans_assign_seed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every home line labelled with its nearest seed centre."""
-    home = rec.route_home(rec.decode_records(distinct_records(read_feed(spark, tables_dir))))
+    home = rec.route_home(rec.decode_records(distinct_records(read_feed(spark, tables_dir), DECODE_COLUMNS)))
     label = km.nearest_centre(km.feature_doubles(KMEANS_FEATURES), km.literal_centres(km.seed_model()))
     return home.select(*rec.KEY, label.cast("int").alias("cluster_id"))
 

@@ -41,7 +41,7 @@ def route_other_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def restart_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stop the stream halfway, between two table writes of a batch, restart
     it on the same checkpoint and stores, and return the home table."""
-    n_batches = number_windows(distinct_records(read_feed(spark, tables_dir))).count()
+    n_batches = number_windows(distinct_records(read_feed(spark, tables_dir), ["partition", "offset", "timestamp"])).count()
     root = new_run_dir(spark, "restart")
     stop = StopPoint(batch_id=n_batches // 2, step="home")
     first = SegmentationStream(spark, root, stop_at=stop)

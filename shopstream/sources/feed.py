@@ -9,6 +9,10 @@ from shopstream.functions.decode import feed_text
 from shopstream.schema import FEED_SCHEMA, RECORD_KEY
 
 
+# Columns the streaming jobs use from a broker record.
+STREAM_COLUMNS = ["topic", "partition", "offset", "value", "timestamp"]
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
@@ -51,10 +55,20 @@ def kafka_stream(
     return reader.load()
 
 
-def distinct_records(feed: DataFrame) -> DataFrame:
-    """One row per broker record: the dump's repeated rows are exact copies,
-    so keeping any one per (topic, partition, offset) removes only copies."""
-    return feed.dropDuplicates(RECORD_KEY)
+def distinct_records(feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per broker record.
+
+    The dump's repeated rows are exact copies, so removing duplicate rows
+    keeps one row per (topic, partition, offset). A hash aggregation on the
+    columns themselves combines copies map-side; keeping "any one value" per
+    key instead would need a sort, because binary values cannot live in a
+    hash aggregation buffer. ``columns`` (which must include the record key)
+    narrows the rows first.
+    """
+    if columns is not None:
+        missing = [c for c in RECORD_KEY if c not in columns]
+        feed = feed.select(*columns, *missing)
+    return feed.distinct()
 
 
 def envelope_columns(feed: DataFrame) -> DataFrame:

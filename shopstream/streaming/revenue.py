@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopstream.operators import records as rec
 from shopstream.schema import BATCH_SECONDS, HOME_COUNTRY
-from shopstream.sources.feed import distinct_records
+from shopstream.sources.feed import STREAM_COLUMNS, distinct_records
 from shopstream.streaming.batching import number_epoch_windows
 from shopstream.streaming.sinks import overwrite_partitions, path_exists
 
@@ -54,7 +54,7 @@ class DailyRevenueStream:
         return totals, carried
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
-        numbered, _, _ = number_epoch_windows(distinct_records(batch), self.path("batch_log"), epoch_id, self.batch_seconds)
+        numbered, _, _ = number_epoch_windows(distinct_records(batch, STREAM_COLUMNS), self.path("batch_log"), epoch_id, self.batch_seconds)
         decoded = rec.decode_records(numbered.where(F.col("batch_id").isNotNull()), keep=["batch_id"])
         rows = decoded.where(F.col("state").isin("home", "other") & F.col("InvoiceDate").isNotNull()).select(
             "batch_id",

@@ -36,7 +36,7 @@ from shopstream.operators import kmeans as km
 from shopstream.operators import records as rec
 from shopstream.plans.segmentation import require_features
 from shopstream.schema import BATCH_SECONDS, HOME_COUNTRY, KMEANS_DECAY, KMEANS_FEATURES, SALES_FIELDS, SALES_TYPES
-from shopstream.sources.feed import distinct_records
+from shopstream.sources.feed import STREAM_COLUMNS, distinct_records
 from shopstream.streaming.batching import number_epoch_windows
 from shopstream.streaming.sinks import keyed_merge, overwrite_partitions, replace_table
 
@@ -141,7 +141,7 @@ class SegmentationStream:
     # --- the micro-batch handler ----------------------------------------------
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         numbered, base, n_batches = number_epoch_windows(
-            distinct_records(batch), self.path("batch_log"), epoch_id, self.batch_seconds
+            distinct_records(batch, STREAM_COLUMNS), self.path("batch_log"), epoch_id, self.batch_seconds
         )
         decoded = rec.decode_records(numbered, keep=["batch_id", "value"]).persist(StorageLevel.MEMORY_AND_DISK)
         try:
