@@ -176,6 +176,11 @@ def centre_refs(k: int, dim: int) -> list[list[Column]]:
     return [[F.col(f"_c{j}_{i}") for i in range(dim)] for j in range(k)]
 
 
+# Per-task partial rows are collected directly below this many; above it
+# they are combined in Spark first.
+PARTIALS_TO_DRIVER = 200_000
+
+
 def _integer_scale(df: DataFrame, name: str) -> int | None:
     """Decimal places that make a feature an exact integer, or None."""
     dtype = df.schema[name].dataType
@@ -303,7 +308,23 @@ def _batch_statistics_arrow(points, features, guesses, scales, thresholds, uncer
             if out:
                 yield pd.DataFrame(out, columns=names)
 
-    rows = source.mapInPandas(partial, schema).collect()
+    partials = source.mapInPandas(partial, schema)
+    if n_parts * (hi - lo + 1) * (k + 1) > PARTIALS_TO_DRIVER:
+        # Many tasks: combine the per-task rows in Spark first, so the driver
+        # receives one row per (batch, centre) plus the uncertain points.
+        point_id = F.when(F.col("_kind").isin("u", "o"), F.monotonically_increasing_id())
+        partials = (
+            partials.withColumn("_pid", point_id)
+            .groupBy("_kind", "batch_id", "_cluster", "_pid")
+            .agg(
+                F.sum("_m").alias("_m"),
+                F.min("_margin").alias("_margin"),
+                *[F.sum(F.col(f"_s{i}").try_cast("decimal(38,0)")).cast("string").alias(f"_s{i}") for i in range(dim)],
+                *[F.first(f"_d{i}").alias(f"_d{i}") for i in range(dim)],
+            )
+            .drop("_pid")
+        )
+    rows = partials.collect()
     out: dict[int, BatchStats] = {}
 
     def stats_of(b: int) -> BatchStats:
@@ -499,6 +520,68 @@ def history_frame(spark: SparkSession, results: list[BatchResult]) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+def _lloyd_round_arrow(points: DataFrame, features: list[str], scales: list[int], current: KMeansModel, previous: KMeansModel | None):
+    """One batch k-means round in Arrow batches: per centre the count and
+    exact scaled sums under ``current``, and how many points changed centre
+    since ``previous``. Only k rows per task reach the driver."""
+    import pandas as pd
+
+    from shopstream.session import ship_package
+
+    ship_package(points.sparkSession)
+    k, dim = current.k, current.dim
+    cur = np.array(current.centres, dtype=np.float64)
+    prev = None if previous is None else np.array(previous.centres, dtype=np.float64)
+    scaled = [
+        (F.col(f) * F.lit(10**s)).cast("long").alias(f"_x{i}") if s else F.col(f).cast("long").alias(f"_x{i}")
+        for i, (f, s) in enumerate(zip(features, scales))
+    ]
+    doubles = [F.col(f).cast("double").alias(f"_d{i}") for i, f in enumerate(features)]
+    source = points.select("_n", *scaled, *doubles)
+    names = ["_cluster", "_m", "_changed"] + [f"_s{i}" for i in range(dim)]
+    schema = "_cluster int, _m long, _changed long, " + ", ".join(f"_s{i} string" for i in range(dim))
+
+    def nearest(x, c):
+        d = np.zeros((len(x), len(c)))
+        for j in range(len(c)):
+            acc = (x[:, 0] - c[j, 0]) * (x[:, 0] - c[j, 0])
+            for i in range(1, x.shape[1]):
+                acc = acc + (x[:, i] - c[j, i]) * (x[:, i] - c[j, i])
+            d[:, j] = acc
+        return np.argmin(d, axis=1)
+
+    def exact_dot(values, counts):
+        bound = float(np.abs(values).max(initial=0)) * float(counts.sum())
+        if bound < 9.0e18:
+            return str(int(np.dot(values, counts)))
+        return str(sum(int(v) * int(w) for v, w in zip(values, counts)))
+
+    def partial(frames):
+        for pdf in frames:
+            if not len(pdf):
+                continue
+            x = np.stack([pdf[f"_d{i}"].to_numpy(np.float64) for i in range(dim)], axis=1)
+            n = pdf["_n"].to_numpy(np.int64)
+            label = nearest(x, cur)
+            moved = np.ones(len(x), dtype=bool) if prev is None else label != nearest(x, prev)
+            xs = [pdf[f"_x{i}"].to_numpy(np.int64) for i in range(dim)]
+            out = []
+            for j in np.unique(label):
+                sel = label == j
+                out.append((int(j), int(n[sel].sum()), int(n[sel & moved].sum()), *[exact_dot(xi[sel], n[sel]) for xi in xs]))
+            yield pd.DataFrame(out, columns=names)
+
+    counts = [0] * k
+    changed = 0
+    sums = [[0] * dim for _ in range(k)]
+    for row in source.mapInPandas(partial, schema).collect():
+        j = row["_cluster"]
+        counts[j] += row["_m"]
+        changed += row["_changed"]
+        sums[j] = [a + int(row[f"_s{i}"]) for i, a in enumerate(sums[j])]
+    return counts, sums, changed
+
+
 def lloyd_fit(
     points: DataFrame,
     features: list[str],
@@ -517,10 +600,24 @@ def lloyd_fit(
     feats = feature_doubles(features)
     exact = [exact_feature(points, f) for f in features]
     weight = F.col("_n").cast(T.DecimalType(20, 0))
+    scales = [_integer_scale(points, f) for f in features]
     centres = init
     previous: KMeansModel | None = None
     counts = [0] * k
     rounds = 0
+    while rounds < max_rounds and all(sc is not None for sc in scales):
+        rounds += 1
+        counts, sums, changed = _lloyd_round_arrow(points, features, scales, centres, previous)
+        moved = [list(c) for c in centres.centres]
+        for j in range(k):
+            if counts[j]:
+                moved[j] = [float(Decimal(sums[j][i]).scaleb(-scales[i]) / Decimal(counts[j])) for i in range(dim)]
+        previous = centres
+        centres = KMeansModel(tuple(tuple(c) for c in moved), init.weights)
+        if previous is not None and rounds > 1 and changed == 0:
+            return centres, counts, rounds
+    if all(sc is not None for sc in scales):
+        return centres, counts, rounds
     while rounds < max_rounds:
         rounds += 1
         label = nearest_centre(feats, literal_centres(centres))

@@ -39,17 +39,20 @@ def route_other_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def restart_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stop the stream halfway, between two table writes of a batch, restart
-    it on the same checkpoint and stores, and return the home table."""
+    """Stop the stream three quarters through, between two table writes of a
+    batch, restart it on the same checkpoint and stores, and return the home
+    table. Commit groups are small here so the restart resumes the model from
+    a stored version and skips the groups already committed."""
     n_batches = number_windows(distinct_records(read_feed(spark, tables_dir), ["partition", "offset", "timestamp"])).count()
     root = new_run_dir(spark, "restart")
-    stop = StopPoint(batch_id=n_batches // 2, step="home")
-    first = SegmentationStream(spark, root, stop_at=stop)
+    stop = StopPoint(batch_id=(3 * n_batches) // 4, step="home")
+    group = max(1, n_batches // 4)
+    first = SegmentationStream(spark, root, stop_at=stop, commit_every=group)
     try:
         first.run_to_end(stream_feed(spark, tables_dir))
     except StreamingQueryException:
         pass
-    second = SegmentationStream(spark, root)
+    second = SegmentationStream(spark, root, commit_every=group)
     second.run_to_end(stream_feed(spark, tables_dir))
     return second.table("home").select(*HOME_COLUMNS)
 

@@ -77,7 +77,7 @@ class SegmentationStream:
         init: km.KMeansModel | None = None,
         home_country: str = HOME_COUNTRY,
         batch_seconds: int = BATCH_SECONDS,
-        commit_every: int = 64,
+        commit_every: int = 256,
         mode: str = "accumulate",
         segment: bool = True,
         write_sales: bool = False,
@@ -145,13 +145,13 @@ class SegmentationStream:
         )
         decoded = rec.decode_records(numbered, keep=["batch_id", "value"]).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            late = decoded.where(F.col("batch_id").isNull())
-            self._write(
-                "rejects",
-                late.select(F.lit(None).cast("long").alias("batch_id"), *rec.KEY, rec.feed_text(F.col("value")).alias("value"), F.lit("late").alias("reason")),
-                epoch_id,
-                -1,
+            self._late = decoded.where(F.col("batch_id").isNull()).select(
+                F.lit(None).cast("long").alias("batch_id"),
+                *rec.KEY,
+                rec.feed_text(F.col("value")).alias("value"),
+                F.lit("late").alias("reason"),
             )
+            self._epoch_base = base
             done = self._committed(base, n_batches)
             model = self._model_before(base)
             for g0 in range(base, base + n_batches, self.commit_every):
@@ -160,6 +160,8 @@ class SegmentationStream:
                     model = self._stored_model(g1 - 1)
                     continue
                 model = self._run_group(decoded, epoch_id, g0, g1, model)
+            if n_batches == 0:
+                self._write("rejects", self._late, epoch_id, -1)
         finally:
             decoded.unpersist()
 
@@ -206,7 +208,11 @@ class SegmentationStream:
             self._maybe_stop(g0, g1, "home")
             self._write("other", other_rows, epoch_id, g0, last_batch)
             self._maybe_stop(g0, g1, "other")
-        self._write("rejects", rec.rejects(rows, keep=["batch_id"]).select(*REJECT_COLUMNS), epoch_id, g0)
+        quarantine = rec.rejects(rows, keep=["batch_id"]).select(*REJECT_COLUMNS)
+        if g0 == self._epoch_base:
+            # Records of windows numbered by an earlier epoch arrived late.
+            quarantine = quarantine.unionByName(self._late)
+        self._write("rejects", quarantine, epoch_id, g0)
         self._maybe_stop(g0, g1, "rejects")
         if self.write_sales:
             self._write("sales", _typed(rec.sales_rows(rows).select(*OTHER_COLUMNS)), epoch_id, g0)

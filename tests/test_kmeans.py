@@ -107,10 +107,12 @@ def test_solver_equals_one_job_per_batch(spark):
     assert [r.counts for r in fast] == [c for _, c, _ in slow]
 
 
-def test_lloyd_stops_when_assignments_settle(spark):
-    df = spark.createDataFrame(
-        [(1, 1.0, 1), (2, 1.0, 1), (10, 5.0, 2), (11, 5.0, 1), (50, 0.5, 1)], "Quantity int, UnitPrice double, _n long"
-    )
+@pytest.mark.parametrize("price_type", ["double", "decimal(10,2)"])
+def test_lloyd_stops_when_assignments_settle(spark, price_type):
+    rows = [(1, 1.0, 1), (2, 1.0, 1), (10, 5.0, 2), (11, 5.0, 1), (50, 0.5, 1)]
+    if price_type != "double":
+        rows = [(q, Decimal(str(p)), n) for q, p, n in rows]
+    df = spark.createDataFrame(rows, f"Quantity int, UnitPrice {price_type}, _n long")
     init = km.KMeansModel(((0.0, 0.0), (20.0, 0.0)), (1.0, 1.0))
     model, counts, rounds = km.lloyd_fit(df, ["Quantity", "UnitPrice"], init)
     # brute force: iterate in plain Python
