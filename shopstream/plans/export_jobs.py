@@ -11,6 +11,7 @@ from shopstream.operators import kmeans as km
 from shopstream.operators import records as rec
 from shopstream.operators.indexing import dense_index
 from shopstream.plans.feed_reports import decode_feed
+from shopstream.plans.feed_sql import DECODED_EXPORTS, DECODED_FEED, SALES_COLUMNS
 from shopstream.plans.segment_reports import segment_feed
 from shopstream.plans.segmentation import segment_batches
 from shopstream.schema import EXPORT_HEADER, HOME_COUNTRY, KMEANS_FEATURES, SALES_FIELDS
@@ -35,6 +36,11 @@ def decode_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decoded.where(F.col("cause").isNull()).select(*LINE_KEY, *SALES_FIELDS)
 
 
+DECODE_EXPORTS_SQL = DECODED_EXPORTS + f"""
+SELECT src_partition AS path, src_offset AS line_number, {SALES_COLUMNS} FROM decoded WHERE cause IS NULL
+"""
+
+
 def export_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quarantine of the export decoding: lines that do not decode."""
     decoded = decoded_export_lines(read_export_lines(spark, tables_dir))
@@ -53,6 +59,9 @@ def replay_exports_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return messages.select(*LINE_KEY, F.col("value").cast("string").alias("value"))
 
 
+REPLAY_EXPORTS_TO_TOPIC_SQL = "SELECT path, line_number, line || chr(10) AS value FROM export_lines WHERE line_number > 0"
+
+
 def duplicate_export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files whose lines equal another file's, line by line.
 
@@ -73,6 +82,16 @@ def duplicate_export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+DUPLICATE_EXPORT_FILES_SQL = """
+WITH f AS (
+  SELECT path, count(*) AS lines, string_agg(line_number || ':' || line, chr(10) ORDER BY line_number) AS body
+  FROM export_lines GROUP BY path
+),
+g AS (SELECT body, lines, min(path) AS original, count(*) AS files FROM f GROUP BY body, lines)
+SELECT f.path, g.original, f.lines FROM f JOIN g USING (body, lines) WHERE g.files > 1
+"""
+
+
 def _file_batches(lines: DataFrame) -> tuple[DataFrame, int]:
     """Every file as one batch, numbered in ascending path order."""
     paths = dense_index(lines.select("path").distinct(), ["path"], "batch_id")
@@ -116,6 +135,35 @@ def encode_sales_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranked.select(*rec.KEY, F.concat(encode_line(F.col("row_index")), F.lit("\n")).alias("line"))
 
 
+def _quoted(col: str) -> str:
+    return (
+        f"coalesce(CASE WHEN regexp_matches({col}, '[,\"\\r\\n]') "
+        f"THEN '\"' || replace({col}, '\"', '\"\"') || '\"' ELSE {col} END, '')"
+    )
+
+
+_ENCODED_ROWS = DECODED_FEED + f"""
+, ranked AS (
+  SELECT *, row_number() OVER (ORDER BY src_partition, src_offset) - 1 AS idx FROM decoded WHERE cause IS NULL
+),
+encoded AS (
+  SELECT src_partition, src_offset, idx,
+         CAST(idx AS VARCHAR) || ',' || {_quoted("InvoiceNo")} || ',' || {_quoted("StockCode")} || ','
+         || {_quoted("Description")} || ',' || coalesce(CAST(Quantity AS VARCHAR), '') || ','
+         || coalesce(strftime(InvoiceDate, '%Y-%m-%d %H:%M:%S'), '') || ',' || coalesce(CAST(UnitPrice AS VARCHAR), '') || ','
+         || {_quoted("CustomerID")} || ',' || {_quoted("Country")} AS body
+  FROM ranked
+)
+"""
+
+ENCODE_SALES_LINES_SQL = _ENCODED_ROWS + "SELECT src_partition, src_offset, body || chr(10) AS line FROM encoded"
+
+CSV_EXPORT_INDEXED_SQL = _ENCODED_ROWS + """
+SELECT 0::BIGINT AS line_number, ',InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country' AS line
+UNION ALL SELECT idx + 1, body FROM encoded
+"""
+
+
 def csv_export_indexed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All decoded rows as the lines of one indexed export, header first."""
     ranked = _ranked_feed_rows(spark, tables_dir)

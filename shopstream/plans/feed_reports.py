@@ -183,6 +183,13 @@ def redelivered_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+REDELIVERED_RECORDS_SQL = """
+WITH records AS (SELECT DISTINCT "partition", "offset", value, timestamp FROM feed_messages WHERE value IS NOT NULL)
+SELECT "partition", min("offset") AS first_offset, count(*) AS copies, decode(value) AS value, timestamp
+FROM records GROUP BY "partition", value, timestamp HAVING count(*) >= 2
+"""
+
+
 def partition_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consumption per topic partition: offsets seen, gaps, repeats, time range."""
     feed = read_feed(spark, tables_dir)

@@ -20,7 +20,13 @@ def _unquote(i: int) -> str:
     )
 
 
-DECODED_FEED = f"""
+def decoded_sql(texts: str) -> str:
+    """The decoding CTE chain over ``texts``, a CTE list that ends in
+    ``texts(src_partition, src_offset, value, timestamp, txt)``."""
+    return texts + _DECODE_STEPS
+
+
+_FEED_TEXTS = """
 WITH records AS (
   SELECT DISTINCT ON (topic, "partition", "offset") * FROM feed_messages
 ),
@@ -28,7 +34,9 @@ texts AS (
   SELECT "partition" AS src_partition, "offset" AS src_offset, value, timestamp,
          try(decode(value)) AS txt
   FROM records
-),
+),"""
+
+_DECODE_STEPS = f"""
 lines AS (
   SELECT *, regexp_replace(txt, '\\r?\\n$', '') AS line FROM texts
 ),
@@ -89,5 +97,16 @@ decoded AS (
 )
 """
 
+DECODED_FEED = decoded_sql(_FEED_TEXTS)
+
+# Export lines through the same decoding: data lines only, keyed by path and
+# line number in place of partition and offset.
+DECODED_EXPORTS = decoded_sql("""
+WITH texts AS (
+  SELECT path AS src_partition, line_number AS src_offset, encode(line) AS value,
+         NULL::TIMESTAMP AS timestamp, line AS txt
+  FROM export_lines WHERE line_number > 0 AND line <> ''
+),""")
+
 SALES_COLUMNS = "InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country"
 REVENUE = "CAST(coalesce(sum(Quantity * UnitPrice), 0) AS DECIMAL(38,2))"

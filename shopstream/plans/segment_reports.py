@@ -16,6 +16,7 @@ from shopstream.operators import records as rec
 from shopstream.operators.batches import assign_batches, number_windows
 from shopstream.operators.reports import revenue
 from shopstream.plans.feed_reports import DECODE_COLUMNS
+from shopstream.plans.feed_sql import DECODED_FEED
 from shopstream.plans.segmentation import Segmentation, segment_batches
 from shopstream.schema import HOME_COUNTRY, KMEANS_DECAY, KMEANS_FEATURES, SALES_FIELDS
 from shopstream.sources.feed import distinct_records, read_feed
@@ -68,6 +69,27 @@ def kmeans_assign_seed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return home.select(*rec.KEY, label.cast("int").alias("cluster_id"))
 
 
+def _seed_label_sql() -> str:
+    seed = km.seed_model()
+    dist = [
+        f"(CAST(Quantity AS DOUBLE) - ({c[0]!r})::DOUBLE) * (CAST(Quantity AS DOUBLE) - ({c[0]!r})::DOUBLE)"
+        f" + (CAST(UnitPrice AS DOUBLE) - ({c[1]!r})::DOUBLE) * (CAST(UnitPrice AS DOUBLE) - ({c[1]!r})::DOUBLE)"
+        for c in seed.centres
+    ]
+    cases = []
+    for j in range(len(dist) - 1):
+        beats = " AND ".join(f"d{j} <= d{i}" for i in range(j + 1, len(dist)))
+        cases.append(f"WHEN {beats} THEN {j}")
+    picks = " ".join(cases)
+    cols = ", ".join(f"{d} AS d{j}" for j, d in enumerate(dist))
+    return DECODED_FEED + f"""
+, home AS (SELECT src_partition, src_offset, Quantity, UnitPrice, {cols} FROM decoded WHERE state = 'home')
+SELECT src_partition, src_offset,
+       CASE WHEN Quantity IS NULL OR UnitPrice IS NULL THEN NULL ELSE CAST(CASE {picks} ELSE {len(dist) - 1} END AS INTEGER) END AS cluster_id
+FROM home
+"""
+
+
 def kmeans_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One decayed update of the seed model with all home points as one batch."""
     points = home_points(spark, tables_dir).withColumn("batch_id", F.lit(0))
@@ -166,3 +188,7 @@ def segment_sales_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The segmentation with the replaced system's comma-split decoding."""
     labelled = segment_feed(spark, tables_dir, positional=True).labelled
     return labelled.select(*HOME_COLUMNS)
+
+
+# Nearest seed centre of every home line, ties to the lower id.
+KMEANS_ASSIGN_SEED_SQL = _seed_label_sql()

@@ -44,3 +44,17 @@ def test_decode_exports_matches_feed_rules(spark, data_root):
     cols = ["path", "InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID", "Country"]
     assert got.select(*cols).exceptAll(via_feed.select(*cols)).count() == 0
     assert via_feed.select(*cols).exceptAll(got.select(*cols)).count() == 0
+
+
+def test_export_jobs_match_sql(spark, data_root):
+    from shopstream.plans import segment_reports as sr
+
+    for folder in ["sf0.001", "odd"]:
+        tables = f"{data_root}/{folder}"
+        con = duck(tables)
+        assert_same(ej.decode_exports(spark, tables), con, ej.DECODE_EXPORTS_SQL)
+        assert_same(ej.replay_exports_to_topic(spark, tables), con, ej.REPLAY_EXPORTS_TO_TOPIC_SQL)
+        assert_same(ej.duplicate_export_files(spark, tables), con, ej.DUPLICATE_EXPORT_FILES_SQL)
+        assert_same(ej.encode_sales_lines(spark, tables), con, ej.ENCODE_SALES_LINES_SQL)
+        assert_same(ej.csv_export_indexed(spark, tables), con, ej.CSV_EXPORT_INDEXED_SQL)
+        assert_same(sr.kmeans_assign_seed(spark, tables), con, sr.KMEANS_ASSIGN_SEED_SQL)

@@ -16,6 +16,7 @@ CASES = [
     (fr.route_accounting, fr.ROUTE_ACCOUNTING_SQL),
     (fr.invalid_field_profile, fr.INVALID_FIELD_PROFILE_SQL),
     (fr.partition_progress, fr.PARTITION_PROGRESS_SQL),
+    (fr.redelivered_records, fr.REDELIVERED_RECORDS_SQL),
     (fr.sales_by_country, fr.SALES_BY_COUNTRY_SQL),
     (fr.invoice_totals, fr.INVOICE_TOTALS_SQL),
     (fr.cancellation_rate_by_country, fr.CANCELLATION_RATE_BY_COUNTRY_SQL),
