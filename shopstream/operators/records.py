@@ -22,7 +22,7 @@ from shopstream.functions.decode import (
     strip_line_end,
     unquote,
 )
-from shopstream.schema import HOME_COUNTRY, SALES_FIELDS
+from shopstream.schema import HOME_COUNTRY, SALES_FIELDS, SERVING_LIMITS
 
 KEY = ["src_partition", "src_offset"]
 
@@ -123,3 +123,32 @@ def decode_records_positional(records: DataFrame, keep: list[str | Column] = ())
         cols["_has_description"].alias("_has_description"),
     )
     return out.where("_has_description").drop("_has_description")
+
+
+def serving_rules(route: Column, with_country: bool = True) -> list[tuple[str, Column]]:
+    """The serving tables' declared limits as (rule, broken) pairs; only the
+    other-market table has a Country column."""
+    rules = [
+        ("invoice_null", F.col("InvoiceNo").isNull()),
+        ("invoice_long", F.length("InvoiceNo") > SERVING_LIMITS["InvoiceNo"]),
+        ("stock_null", F.col("StockCode").isNull()),
+        ("stock_long", F.length("StockCode") > SERVING_LIMITS["StockCode"]),
+        ("description_long", F.length("Description") > SERVING_LIMITS["Description"]),
+        ("customer_long", F.length("CustomerID") > SERVING_LIMITS["CustomerID"]),
+    ]
+    if with_country:
+        rules.append(("country_long", (route == "other") & (F.length("Country") > SERVING_LIMITS["Country"])))
+    return rules
+
+
+def broken_rules(route: Column, with_country: bool = True) -> Column:
+    """Array of the serving rules a row breaks (empty when it fits)."""
+    return F.filter(
+        F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in serving_rules(route, with_country)]),
+        lambda x: x.isNotNull(),
+    )
+
+
+def attach_labels(rows: DataFrame, labels: DataFrame, key: list[str] = KEY) -> DataFrame:
+    """Join rows to labels computed elsewhere on the record key."""
+    return rows.join(labels, key, "inner")

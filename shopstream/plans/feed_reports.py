@@ -506,20 +506,7 @@ FROM rows WHERE prior_max - InvoiceDate > INTERVAL 1 HOUR
 def serving_contract_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Routed rows breaking the serving tables' declared column limits."""
     rows = _routed(decoded_feed(spark, tables_dir)).withColumn("route", _route_name())
-    rules = [
-        ("invoice_null", F.col("InvoiceNo").isNull()),
-        ("invoice_long", F.length("InvoiceNo") > SERVING_LIMITS["InvoiceNo"]),
-        ("stock_null", F.col("StockCode").isNull()),
-        ("stock_long", F.length("StockCode") > SERVING_LIMITS["StockCode"]),
-        ("description_long", F.length("Description") > SERVING_LIMITS["Description"]),
-        ("customer_long", F.length("CustomerID") > SERVING_LIMITS["CustomerID"]),
-        ("country_long", (F.col("route") == "other") & (F.length("Country") > SERVING_LIMITS["Country"])),
-    ]
-    broken = F.filter(
-        F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in rules]),
-        lambda x: x.isNotNull(),
-    )
-    return rows.select(*KEY, "route", F.explode(broken).alias("rule"))
+    return rows.select(*KEY, "route", F.explode(rec.broken_rules(F.col("route"))).alias("rule"))
 
 
 SERVING_CONTRACT_VIOLATIONS_SQL = DECODED_FEED + """

@@ -98,3 +98,26 @@ def publish_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) ->
         .option("topic", topic)
         .save()
     )
+
+
+def read_line_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Raw lines of CSV export files, each file's header line dropped.
+
+    The first path in ``paths`` that exists is read (a folder or a glob of
+    files). Lines are read whole: the separator is a control character and
+    quoting is off, so a line is never split; empty lines are skipped.
+    """
+    from shopstream.streaming.sinks import path_exists
+
+    for path in paths:
+        if path_exists(spark, path):
+            return (
+                spark.read.schema("value STRING")
+                .option("header", True)
+                .option("sep", "\u0001")
+                .option("quote", "")
+                .option("escape", "")
+                .option("comment", "")
+                .csv(path)
+            )
+    raise FileNotFoundError(f"none of the paths exists: {paths}")

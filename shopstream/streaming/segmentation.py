@@ -61,6 +61,10 @@ class StopPoint:
 class SegmentationStream:
     """Runs the segmentation over a stream of broker records.
 
+    With ``serving_limits`` rows that break a declared column limit of the
+    serving tables go to the quarantine with the rule as reason instead of a
+    serving table.
+
     ``mode`` is ``accumulate`` (every batch adds its rows, idempotently),
     ``snapshot`` (every batch replaces the home and other tables, as the
     replaced system did) or ``merge`` (rows are merged into key-partitioned
@@ -81,6 +85,7 @@ class SegmentationStream:
         mode: str = "accumulate",
         segment: bool = True,
         write_sales: bool = False,
+        serving_limits: bool = False,
         stop_at: StopPoint | None = None,
     ):
         if mode not in ("accumulate", "snapshot", "merge"):
@@ -96,6 +101,7 @@ class SegmentationStream:
         self.mode = mode
         self.segment = segment
         self.write_sales = write_sales
+        self.serving_limits = serving_limits
         self.stop_at = stop_at
 
     # --- locations ----------------------------------------------------------
@@ -203,6 +209,11 @@ class SegmentationStream:
         last_batch = g1 - 1
         home_rows = _typed(labelled.select(*HOME_COLUMNS))
         other_rows = _typed(rec.route_other(rows).select(*OTHER_COLUMNS))
+        breaches = None
+        if self.serving_limits:
+            home_rows, home_bad = _split_on_limits(home_rows, "home", rows)
+            other_rows, other_bad = _split_on_limits(other_rows, "other", rows)
+            breaches = home_bad.unionByName(other_bad)
         if self.segment:
             self._write("home", home_rows, epoch_id, g0, last_batch)
             self._maybe_stop(g0, g1, "home")
@@ -212,6 +223,8 @@ class SegmentationStream:
         if g0 == self._epoch_base:
             # Records of windows numbered by an earlier epoch arrived late.
             quarantine = quarantine.unionByName(self._late)
+        if breaches is not None:
+            quarantine = quarantine.unionByName(breaches)
         self._write("rejects", quarantine, epoch_id, g0)
         self._maybe_stop(g0, g1, "rejects")
         if self.write_sales:
@@ -243,6 +256,21 @@ class SegmentationStream:
             raise StopRequested(f"stopped after {step} of batches {g0}..{g1 - 1}")
 
 
+def _split_on_limits(df: DataFrame, route: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows that fit the serving table, and quarantine rows for the others
+    (reason: the first rule broken)."""
+    broken = rec.broken_rules(F.lit(route), with_country=route == "other")
+    checked = df.withColumn("_broken", broken)
+    fits = checked.where(F.size("_broken") == 0).drop("_broken")
+    bad = (
+        checked.where(F.size("_broken") > 0)
+        .select("batch_id", *rec.KEY, F.col("_broken")[0].alias("reason"))
+        .join(rows.select(*rec.KEY, rec.feed_text(F.col("value")).alias("value")), rec.KEY)
+        .select(*REJECT_COLUMNS)
+    )
+    return fits, bad
+
+
 def _typed(df: DataFrame) -> DataFrame:
     """Cast sales columns to the serving tables' declared types."""
     return df.select(*[F.col(c).cast(SALES_TYPES[c]).alias(c) if c in SALES_TYPES else F.col(c) for c in df.columns])

@@ -93,6 +93,12 @@ def jdbc_merge(
     execute_jdbc(batch.sparkSession, url, properties, sql)
 
 
+def jdbc_snapshot(df: DataFrame, url: str, table: str, properties: dict[str, str]) -> None:
+    """Empty a relational table and fill it with ``df``, keeping the table's
+    declared column types and key (truncate instead of drop and create)."""
+    df.write.mode("overwrite").option("truncate", "true").jdbc(url, table, properties=properties)
+
+
 def execute_jdbc(spark: SparkSession, url: str, properties: dict[str, str], sql: str) -> None:
     """Run one statement on the database through the JVM's JDBC driver."""
     jvm = spark.sparkContext._jvm

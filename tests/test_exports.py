@@ -58,3 +58,36 @@ def test_export_jobs_match_sql(spark, data_root):
         assert_same(ej.encode_sales_lines(spark, tables), con, ej.ENCODE_SALES_LINES_SQL)
         assert_same(ej.csv_export_indexed(spark, tables), con, ej.CSV_EXPORT_INDEXED_SQL)
         assert_same(sr.kmeans_assign_seed(spark, tables), con, sr.KMEANS_ASSIGN_SEED_SQL)
+
+
+def test_line_files_drop_each_header_and_fall_back(spark, tmp_path):
+    from shopstream.sources.feed import read_line_files
+
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    # Made-up export files for the test.
+    (folder / "a.csv").write_text(',InvoiceNo,StockCode\n0,1,"X, Y"\n1,2,Z\n')
+    (folder / "b.csv").write_text(',InvoiceNo,StockCode\n0,3,W\n')
+    lines = read_line_files(spark, [str(tmp_path / "missing"), str(folder)])
+    assert sorted(r.value for r in lines.collect()) == ['0,1,"X, Y"', "0,3,W", "1,2,Z"]
+
+
+def test_serving_limits_keep_breaches_out(spark, data_root):
+    """Rows over a declared limit go to the quarantine, not the serving tables."""
+    from pyspark.sql import functions as F
+
+    from shopstream.plans import feed_reports as fr
+    from shopstream.session import new_run_dir
+    from shopstream.sources.feed import stream_feed
+    from shopstream.streaming.segmentation import SegmentationStream
+
+    tables = f"{data_root}/odd"
+    job = SegmentationStream(spark, new_run_dir(spark, "limits"), serving_limits=True)
+    job.run_to_end(stream_feed(spark, tables))
+    breaches = fr.serving_contract_violations(spark, tables).select("src_partition", "src_offset").distinct()
+    served = job.table("home").select("src_partition", "src_offset").unionByName(
+        job.table("other").select("src_partition", "src_offset")
+    )
+    assert served.join(breaches, ["src_partition", "src_offset"]).count() == 0
+    rules = job.table("rejects").where(~F.col("reason").isin("malformed", "unroutable", "late"))
+    assert rules.select("src_partition", "src_offset").distinct().count() == breaches.count()
