@@ -44,3 +44,46 @@ def test_merge_and_range_read_keep_one_row_per_key(spark, data_root):
     merged = sj.jdbc_upsert_home(spark, tables)
     assert spark_rows(merged) == spark_rows(full)
     assert spark_rows(sj.serving_read_home(spark, tables)) == spark_rows(full)
+
+
+def test_many_micro_batches_equal_one(spark, data_root, tmp_path):
+    """A landing folder read one file per trigger gives the same tables."""
+    from pyspark.sql import functions as F
+
+    from shopstream.schema import FEED_SCHEMA
+    from shopstream.session import new_run_dir
+    from shopstream.sources.feed import read_feed
+    from shopstream.streaming.segmentation import HOME_COLUMNS, SegmentationStream
+
+    tables = f"{data_root}/odd"
+    feed = read_feed(spark, tables)
+    lo, hi = [v.timestamp() for v in feed.agg(F.min("timestamp"), F.max("timestamp")).first()]
+    # Cut the dump at 15-second window borders into four files, landed in time order.
+    step = (hi - lo) / 4
+    cuts = [lo + step * i - ((lo + step * i) % 15) for i in range(1, 4)]
+    bounds = [None, *cuts, None]
+    landing = tmp_path / "landing"
+    for i in range(4):
+        part = feed
+        if bounds[i] is not None:
+            part = part.where(F.unix_timestamp("timestamp") >= bounds[i])
+        if bounds[i + 1] is not None:
+            part = part.where(F.unix_timestamp("timestamp") < bounds[i + 1])
+        part.coalesce(1).write.parquet(str(landing / f"part={i:02d}"))
+    files = sorted(str(p) for p in landing.glob("part=*/*.parquet"))
+    target = tmp_path / "files"
+    target.mkdir()
+    import os
+
+    for i, f in enumerate(files):
+        landed = target / f"{i:02d}.parquet"
+        landed.write_bytes(open(f, "rb").read())
+        # The file source takes files in modification-time order.
+        os.utime(landed, (1_700_000_000 + 60 * i, 1_700_000_000 + 60 * i))
+    source = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", 1).parquet(str(target))
+    job = SegmentationStream(spark, new_run_dir(spark, "multi"), commit_every=16)
+    job.run_to_end(source)
+    streamed = spark_rows(job.table("home").select(*HOME_COLUMNS), places=9)
+    assert streamed == spark_rows(sr.segment_sales(spark, tables), places=9)
+    log = spark.read.parquet(job.path("batch_log"))
+    assert log.select("epoch_id").distinct().count() == 4
