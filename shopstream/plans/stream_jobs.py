@@ -46,7 +46,7 @@ def restart_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     n_batches = number_windows(distinct_records(read_feed(spark, tables_dir), ["partition", "offset", "timestamp"])).count()
     root = new_run_dir(spark, "restart")
     stop = StopPoint(batch_id=(3 * n_batches) // 4, step="home")
-    group = max(1, n_batches // 4)
+    group = max(1, (n_batches + 1) // 2)
     first = SegmentationStream(spark, root, stop_at=stop, commit_every=group)
     try:
         first.run_to_end(stream_feed(spark, tables_dir))
