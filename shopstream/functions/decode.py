@@ -18,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shopstream.schema import SALES_FIELDS
 
 # One CSV field: quoted (a doubled quote inside is a quote) or unquoted without
 # commas and quotes. Possessive quantifiers keep matching linear on long text.

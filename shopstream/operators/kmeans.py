@@ -445,8 +445,9 @@ def solve_sequence(
                     if st.overflow or not st.margin > 2.0 * shift * (1.0 + 1e-9):
                         break
                     st = _reassign(st, current)
-                current, split = apply_update(current, st.counts, st.float_sums(), decay, time_unit)
-                results.append(BatchResult(b, current, st.counts, split))
+                sums = st.float_sums()
+                current, split = apply_update(current, st.counts, sums, decay, time_unit)
+                results.append(BatchResult(b, current, st.counts, split, sums))
                 b += 1
             lo = b
             # Better guesses for the rest: replay the recurrence on the

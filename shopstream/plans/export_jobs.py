@@ -124,6 +124,18 @@ def _ranked_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dense_index(decode_feed(spark, tables_dir), rec.KEY, "row_index")
 
 
+def row_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every decoded record's 0-based position in (src_partition, src_offset)
+    order, numbered without a one-partition window."""
+    return _ranked_feed_rows(spark, tables_dir).select(*rec.KEY, "row_index")
+
+
+ROW_INDEX_SQL = DECODED_FEED + """
+SELECT src_partition, src_offset, row_number() OVER (ORDER BY src_partition, src_offset) - 1 AS row_index
+FROM decoded WHERE cause IS NULL
+"""
+
+
 def encode_line(index: Column) -> Column:
     """An indexed CSV line: the index, then the eight fields."""
     return F.concat_ws(",", index.cast("string"), *encode_fields())

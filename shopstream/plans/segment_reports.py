@@ -8,7 +8,7 @@ its serving writes. The reports describe the segments it finds.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.operators import kmeans as km
@@ -192,3 +192,24 @@ def segment_sales_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Nearest seed centre of every home line, ties to the lower id.
 KMEANS_ASSIGN_SEED_SQL = _seed_label_sql()
+
+
+def kmeans_batch_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per batch and centre: the training points assigned before the update
+    and their vector sum, the statistics each update consumes."""
+    results = segment_feed(spark, tables_dir).results
+    rows = [
+        (r.batch_id, j, r.counts[j], float(r.sums[j][0]), float(r.sums[j][1]))
+        for r in results
+        for j in range(r.model.k)
+        if r.counts[j]
+    ]
+    return spark.createDataFrame(rows, "batch_id bigint, cluster_id int, points bigint, sum_quantity double, sum_price double")
+
+
+def kmeans_dying_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batches in which a negligible cluster took over half of the heaviest
+    one: the split pair and their common weight afterwards."""
+    results = segment_feed(spark, tables_dir).results
+    rows = [(r.batch_id, r.split[0], r.split[1], r.model.weights[r.split[0]]) for r in results if r.split]
+    return spark.createDataFrame(rows, "batch_id bigint, light_id int, heavy_id int, weight double")

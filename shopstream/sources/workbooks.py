@@ -21,7 +21,6 @@ from xml.etree import ElementTree
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shopstream.schema import SALES_FIELDS
 from shopstream.session import ship_package

@@ -90,6 +90,8 @@ class SegmentationStream:
     ):
         if mode not in ("accumulate", "snapshot", "merge"):
             raise ValueError(f"unknown write mode {mode}")
+        if stop_at is not None and stop_at.step not in WRITE_STEPS:
+            raise ValueError(f"a stop point follows one of {WRITE_STEPS}")
         self.spark = spark
         self.root = root.rstrip("/")
         self.features = list(features)

@@ -133,3 +133,19 @@ def test_lloyd_stops_when_assignments_settle(spark, price_type):
     assert rounds == r
     assert [list(c) for c in model.centres] == [pytest.approx(c) for c in cs]
     assert counts == [lab.count(0), lab.count(1)]
+
+
+def test_batch_stats_count_every_training_point(spark, data_root):
+    from shopstream.operators import records as rec
+    from shopstream.plans import segment_reports as sr
+
+    tables = f"{data_root}/sf0.001"
+    stats = {}
+    for r in sr.kmeans_batch_stats(spark, tables).collect():
+        stats[r.batch_id] = stats.get(r.batch_id, 0) + r.points
+    records, _ = sr.batched_records(spark, tables)
+    home = rec.route_home(rec.decode_records(records, keep=["batch_id"]))
+    want = {}
+    for r in home.where(F.col("Quantity").isNotNull() & F.col("UnitPrice").isNotNull()).select("batch_id").collect():
+        want[r.batch_id] = want.get(r.batch_id, 0) + 1
+    assert stats == want
