@@ -53,3 +53,37 @@ def _all_rows_window():
     from pyspark.sql import Window
 
     return Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def dense_index_by_buckets(
+    df: DataFrame,
+    order_col: str,
+    index_col: str,
+    bucket_size: int = 4096,
+    group_cols: list[str] = (),
+) -> DataFrame:
+    """Dense 0-based numbering in (``group_cols``, ``order_col``) order for
+    rows unique on those columns, where ``order_col`` is an integer.
+
+    Rows fall into buckets of ``bucket_size`` consecutive ``order_col``
+    values, so no bucket holds more than ``bucket_size`` rows: each is ranked
+    by a window of bounded size, and a running total over the (few) bucket
+    counts shifts the ranks into one sequence. The bucket follows from the
+    value itself, so recomputation after a lost executor gives the same index.
+    """
+    from pyspark.sql import Window
+
+    group_cols = list(group_cols)
+    keyed = df.withColumn("_bucket", F.floor(F.col(order_col) / F.lit(bucket_size)))
+    parts = [*group_cols, "_bucket"]
+    inside = F.row_number().over(Window.partitionBy(*parts).orderBy(order_col)) - 1
+    sizes = keyed.groupBy(*parts).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy(*parts).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # One row per bucket.
+    starts = sizes.select(*parts, (F.sum("_n").over(before) - F.col("_n")).alias("_start"))
+    return (
+        keyed.withColumn("_pos", inside)
+        .join(starts, parts)
+        .withColumn(index_col, (F.col("_start") + F.col("_pos")).cast("long"))
+        .drop("_bucket", "_pos", "_start")
+    )

@@ -29,7 +29,7 @@ def batched_records(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, in
     records = distinct_records(read_feed(spark, tables_dir), [*DECODE_COLUMNS, "timestamp"])
     windows = number_windows(records)
     n_batches = windows.count()
-    return assign_batches(records, windows=windows), n_batches
+    return assign_batches(records, windows=windows, n_windows=n_batches), n_batches
 
 
 def segment_feed(spark: SparkSession, tables_dir: str, positional: bool = False) -> Segmentation:

@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.operators.batches import window_start
-from shopstream.operators.indexing import dense_index
+from shopstream.operators.batches import window_numbers, window_start
 from shopstream.streaming.sinks import overwrite_partitions, path_exists
 
 
@@ -30,11 +29,7 @@ def number_epoch_windows(records: DataFrame, log_path: str, epoch_id: int, secon
         earlier = spark.read.parquet(log_path).where(F.col("epoch_id") < epoch_id)
         base = earlier.agg(F.coalesce(F.max("batch_id") + 1, F.lit(0))).first()[0]
         starts = starts.join(earlier.select("batch_start"), "batch_start", "left_anti")
-    numbered = dense_index(starts, ["batch_start"], "_i").select(
-        "batch_start",
-        (F.col("_i") + F.lit(base)).cast("long").alias("batch_id"),
-        F.lit(epoch_id).cast("long").alias("epoch_id"),
-    )
+    numbered = window_numbers(starts, seconds, base).withColumn("epoch_id", F.lit(epoch_id).cast("long"))
     overwrite_partitions(numbered, log_path, ["epoch_id"])
     windows = spark.read.parquet(log_path).where(F.col("epoch_id") == epoch_id).select("batch_start", "batch_id")
     n_batches = windows.count()

@@ -68,3 +68,13 @@ def test_heavy_customers_by_brute_force(spark, data_root):
     got = {r.CustomerID: r.lines for r in fr.heavy_customers(spark, tables).collect()}
     assert {c for c, k in counts.items() if k >= 0.01 * n} <= set(got)
     assert all(counts[c] >= 0.009 * n and abs(got[c] - counts[c]) <= 0.001 * n for c in got)
+
+
+def test_bucketed_index_matches_sorting(spark):
+    from shopstream.operators.indexing import dense_index_by_buckets
+
+    rng = random.Random(11)
+    rows = [(g, o) for g in range(3) for o in rng.sample(range(100_000), 400)]
+    df = spark.createDataFrame(rows, "g int, o long")
+    got = {(r.g, r.o): r.i for r in dense_index_by_buckets(df, "o", "i", bucket_size=97, group_cols=["g"]).collect()}
+    assert got == {key: i for i, key in enumerate(sorted(rows))}
