@@ -38,7 +38,7 @@ from shopstream.plans.segmentation import require_features
 from shopstream.schema import BATCH_SECONDS, HOME_COUNTRY, KMEANS_DECAY, KMEANS_FEATURES, SALES_FIELDS, SALES_TYPES
 from shopstream.sources.feed import STREAM_COLUMNS, distinct_records
 from shopstream.streaming.batching import number_epoch_windows
-from shopstream.streaming.sinks import keyed_merge, overwrite_partitions, replace_table
+from shopstream.streaming.sinks import keyed_merge, overwrite_partitions, path_exists, replace_table
 
 HOME_COLUMNS = ["batch_id", *rec.KEY, *SALES_FIELDS[:-1], "prediction"]
 OTHER_COLUMNS = ["batch_id", *rec.KEY, *SALES_FIELDS]
@@ -135,7 +135,7 @@ class SegmentationStream:
     # --- tables -------------------------------------------------------------
     def _read(self, table: str) -> DataFrame | None:
         path = self.path(table)
-        if not _exists(self.spark, path):
+        if not path_exists(self.spark, path):
             return None
         return self.spark.read.parquet(path)
 
@@ -282,10 +282,3 @@ def _decoded_schema():
     from pyspark.sql import types as T
 
     return T.StructType([T.StructField(f, SALES_TYPES[f]) for f in SALES_FIELDS])
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
