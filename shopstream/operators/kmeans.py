@@ -156,6 +156,17 @@ def training_points(rows: DataFrame, features: list[str], batch_col: str = "batc
     )
 
 
+def right_sized(points: DataFrame, rows_per_task: int = 250_000) -> DataFrame:
+    """Fewer partitions for a small (cached) point table: the solver runs
+    several jobs over it, and each task starts a Python worker. Counting a
+    cached table is cheap; adaptive execution does not resize cached plans."""
+    rows = points.count()
+    target = max(1, -(-rows // rows_per_task))
+    if target < points.rdd.getNumPartitions():
+        return points.coalesce(target)
+    return points
+
+
 def _centre_columns(k: int, dim: int) -> list[str]:
     return [f"_c{j}_{i}" for j in range(k) for i in range(dim)]
 

@@ -107,7 +107,7 @@ def kmeans_offline_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     points = home_points(spark, tables_dir).groupBy(*KMEANS_FEATURES).agg(F.count(F.lit(1)).alias("_n"))
     points = points.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model, counts, rounds = km.lloyd_fit(points, KMEANS_FEATURES, km.seed_model())
+        model, counts, rounds = km.lloyd_fit(km.right_sized(points), KMEANS_FEATURES, km.seed_model())
     finally:
         points.unpersist()
     rows = [(j, model.centres[j][0], model.centres[j][1], counts[j], rounds) for j in range(model.k)]

@@ -199,7 +199,7 @@ class SegmentationStream:
         if self.segment:
             points = km.training_points(home, self.features).persist(StorageLevel.MEMORY_AND_DISK)
             try:
-                results = km.solve_sequence(points, self.features, g0, g1 - g0, model, self.decay)
+                results = km.solve_sequence(km.right_sized(points), self.features, g0, g1 - g0, model, self.decay)
             finally:
                 points.unpersist()
             after = km.models_frame(spark, {r.batch_id: r.model for r in results})
