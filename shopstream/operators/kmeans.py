@@ -156,7 +156,7 @@ def training_points(rows: DataFrame, features: list[str], batch_col: str = "batc
     )
 
 
-def right_sized(points: DataFrame, rows_per_task: int = 250_000) -> DataFrame:
+def right_sized(points: DataFrame, rows_per_task: int = 50_000) -> DataFrame:
     """Fewer partitions for a small (cached) point table: the solver runs
     several jobs over it, and each task starts a Python worker. Counting a
     cached table is cheap; adaptive execution does not resize cached plans."""
