@@ -43,7 +43,9 @@ def _materialize(df: DataFrame, cols: list[str], made: list[Column]) -> DataFram
     return df.select(*cols, F.inline(F.array(F.struct(*made))))
 
 
-def decode_text_column(df: DataFrame, text: Column, utf8_ok: Column, keep: list[str | Column]) -> DataFrame:
+def decode_text_column(
+    df: DataFrame, text: Column, utf8_ok: Column, keep: list[str | Column], home: str = HOME_COUNTRY
+) -> DataFrame:
     """Add the eight typed fields, ``cause`` and ``state`` to ``keep``.
 
     The record is split once, its fields are unquoted once, and the typed
@@ -63,10 +65,10 @@ def decode_text_column(df: DataFrame, text: Column, utf8_ok: Column, keep: list[
     raw = {f: F.col(n) for f, n in zip(SALES_FIELDS, raw_names)}
     cols = decode_strict(raw, F.col("_bad_shape"), F.col("_text"), F.col("_utf8"))
     decoded = _materialize(unquoted, kept, [*[cols[f].alias(f) for f in SALES_FIELDS], cols["_cause"].alias("cause")])
-    return decoded.withColumn("state", state_of(F.col("cause"), F.col("Description"), F.col("Country")))
+    return decoded.withColumn("state", state_of(F.col("cause"), F.col("Description"), F.col("Country"), home))
 
 
-def decode_records(records: DataFrame, keep: list[str | Column] = ()) -> DataFrame:
+def decode_records(records: DataFrame, keep: list[str | Column] = (), home: str = HOME_COUNTRY) -> DataFrame:
     """Strictly decode broker records.
 
     Output: ``src_partition, src_offset``, the eight sales fields (NULL when
@@ -74,7 +76,7 @@ def decode_records(records: DataFrame, keep: list[str | Column] = ()) -> DataFra
     """
     text = F.col("value").cast("string")
     base = [F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"), *keep]
-    return decode_text_column(records, text, F.is_valid_utf8(text), base)
+    return decode_text_column(records, text, F.is_valid_utf8(text), base, home)
 
 
 def sales_rows(decoded: DataFrame) -> DataFrame:

@@ -151,7 +151,9 @@ class SegmentationStream:
         numbered, base, n_batches = number_epoch_windows(
             distinct_records(batch, STREAM_COLUMNS), self.path("batch_log"), epoch_id, self.batch_seconds
         )
-        decoded = rec.decode_records(numbered, keep=["batch_id", "value"]).persist(StorageLevel.MEMORY_AND_DISK)
+        decoded = rec.decode_records(numbered, keep=["batch_id", "value"], home=self.home_country).persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
         try:
             self._late = decoded.where(F.col("batch_id").isNull()).select(
                 F.lit(None).cast("long").alias("batch_id"),
