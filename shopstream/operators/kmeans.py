@@ -193,15 +193,40 @@ PARTIALS_TO_DRIVER = 200_000
 
 
 def _integer_scale(df: DataFrame, name: str) -> int | None:
-    """Decimal places that make a feature an exact integer, or None."""
+    """Decimal places that make a feature an exact integer, or None.
+
+    Integers and short decimals fit 64-bit integers; floating-point features
+    are taken at 10 places (their shortest decimal form, rounded), which
+    needs arbitrary-precision sums.
+    """
     dtype = df.schema[name].dataType
     if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
         return 0
-    if isinstance(dtype, T.DecimalType) and dtype.precision - dtype.scale <= 12 and dtype.scale <= 6:
+    if isinstance(dtype, T.DecimalType) and dtype.scale <= 10:
         return dtype.scale
+    if isinstance(dtype, (T.FloatType, T.DoubleType)):
+        return WIDE_SCALE
     return None
 
 
+# Decimal places for floating-point features in exact sums.
+WIDE_SCALE = 10
+
+
+def _is_narrow(df: DataFrame, name: str, scale: int) -> bool:
+    dtype = df.schema[name].dataType
+    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        return True
+    return isinstance(dtype, T.DecimalType) and dtype.precision - dtype.scale <= 12 and scale <= 6
+
+
+def _scaled_text(df: DataFrame, name: str, scale: int, alias: str) -> Column:
+    """The feature times ``10 ** scale`` as exact integer text; NULL when it
+    does not fit 38 digits."""
+    exact = F.col(name).try_cast(T.DecimalType(38, scale))
+    return (exact * F.lit(10**scale)).try_cast(T.DecimalType(38, 0)).cast("string").alias(alias)
+
+
 @dataclass
 class BatchStats:
     """What one batch's points give under a guessed model.
@@ -263,23 +288,34 @@ def _batch_statistics_arrow(points, features, guesses, scales, thresholds, uncer
     taus = {int(b): float(t) for b, t in thresholds.items() if t > 0}
     n_parts = max(1, points.rdd.getNumPartitions())
     task_cap = max(100, uncertain_cap // n_parts)
+    narrow = [_is_narrow(points, f, s) for f, s in zip(features, scales)]
     scaled = [
-        (F.col(f) * F.lit(10**s)).cast("long").alias(f"_x{i}") if s else F.col(f).cast("long").alias(f"_x{i}")
-        for i, (f, s) in enumerate(zip(features, scales))
+        ((F.col(f) * F.lit(10**s)).cast("long") if s else F.col(f).cast("long")).alias(f"_x{i}")
+        if ok
+        else _scaled_text(points, f, s, f"_x{i}")
+        for i, (f, s, ok) in enumerate(zip(features, scales, narrow))
     ]
     doubles = [F.col(f).cast("double").alias(f"_d{i}") for i, f in enumerate(features)]
     source = points.where(F.col("batch_id").between(lo, hi)).select("batch_id", "_n", *scaled, *doubles)
+    source = source.where(reduce(lambda a, b: a & b, [F.col(f"_x{i}").isNotNull() for i in range(dim)]))
     names = ["_kind", "batch_id", "_cluster", "_m", "_margin"] + [f"_s{i}" for i in range(dim)] + [f"_d{i}" for i in range(dim)]
     schema = "_kind string, batch_id long, _cluster int, _m long, _margin double, " + ", ".join(
         [f"_s{i} string" for i in range(dim)] + [f"_d{i} double" for i in range(dim)]
     )
 
     def exact_dot(values, counts):
+        if values.dtype == object:
+            return str(int(np.dot(values, counts.astype(object))))
         bound = float(np.abs(values).max(initial=0)) * float(counts.sum())
         if bound < 9.0e18:
             return str(int(np.dot(values, counts)))
         return str(sum(int(v) * int(w) for v, w in zip(values, counts)))
 
+    def column(part, i):
+        if narrow[i]:
+            return part[f"_x{i}"].to_numpy(np.int64)
+        return np.array([int(v) for v in part[f"_x{i}"]], dtype=object)
+
     def partial(frames):
         budget = task_cap
         nan = [float("nan")] * dim
@@ -299,7 +335,7 @@ def _batch_statistics_arrow(points, features, guesses, scales, thresholds, uncer
                 near, second = np.sqrt(ordered[:, 0]), np.sqrt(ordered[:, min(1, k - 1)])
                 margin = second - near - 1e-9 * (1.0 + second)
                 n = part["_n"].to_numpy(np.int64)
-                xs = [part[f"_x{i}"].to_numpy(np.int64) for i in range(dim)]
+                xs = [column(part, i) for i in range(dim)]
                 unsure = margin < taus.get(int(b), 0.0)
                 count = int(unsure.sum())
                 if count:
@@ -544,12 +580,17 @@ def _lloyd_round_arrow(points: DataFrame, features: list[str], scales: list[int]
     k, dim = current.k, current.dim
     cur = np.array(current.centres, dtype=np.float64)
     prev = None if previous is None else np.array(previous.centres, dtype=np.float64)
+    narrow = [_is_narrow(points, f, s) for f, s in zip(features, scales)]
     scaled = [
-        (F.col(f) * F.lit(10**s)).cast("long").alias(f"_x{i}") if s else F.col(f).cast("long").alias(f"_x{i}")
-        for i, (f, s) in enumerate(zip(features, scales))
+        ((F.col(f) * F.lit(10**s)).cast("long") if s else F.col(f).cast("long")).alias(f"_x{i}")
+        if ok
+        else _scaled_text(points, f, s, f"_x{i}")
+        for i, (f, s, ok) in enumerate(zip(features, scales, narrow))
     ]
     doubles = [F.col(f).cast("double").alias(f"_d{i}") for i, f in enumerate(features)]
-    source = points.select("_n", *scaled, *doubles)
+    source = points.select("_n", *scaled, *doubles).where(
+        reduce(lambda a, b: a & b, [F.col(f"_x{i}").isNotNull() for i in range(dim)])
+    )
     names = ["_cluster", "_m", "_changed"] + [f"_s{i}" for i in range(dim)]
     schema = "_cluster int, _m long, _changed long, " + ", ".join(f"_s{i} string" for i in range(dim))
 
@@ -563,11 +604,18 @@ def _lloyd_round_arrow(points: DataFrame, features: list[str], scales: list[int]
         return np.argmin(d, axis=1)
 
     def exact_dot(values, counts):
+        if values.dtype == object:
+            return str(int(np.dot(values, counts.astype(object))))
         bound = float(np.abs(values).max(initial=0)) * float(counts.sum())
         if bound < 9.0e18:
             return str(int(np.dot(values, counts)))
         return str(sum(int(v) * int(w) for v, w in zip(values, counts)))
 
+    def column(pdf, i):
+        if narrow[i]:
+            return pdf[f"_x{i}"].to_numpy(np.int64)
+        return np.array([int(v) for v in pdf[f"_x{i}"]], dtype=object)
+
     def partial(frames):
         for pdf in frames:
             if not len(pdf):
@@ -576,7 +624,7 @@ def _lloyd_round_arrow(points: DataFrame, features: list[str], scales: list[int]
             n = pdf["_n"].to_numpy(np.int64)
             label = nearest(x, cur)
             moved = np.ones(len(x), dtype=bool) if prev is None else label != nearest(x, prev)
-            xs = [pdf[f"_x{i}"].to_numpy(np.int64) for i in range(dim)]
+            xs = [column(pdf, i) for i in range(dim)]
             out = []
             for j in np.unique(label):
                 sel = label == j

@@ -23,9 +23,10 @@ def test_seed_is_a_fixed_normal_draw():
         assert got == pytest.approx(want, abs=1e-15)
 
 
-def _points(spark, batches):
-    rows = [(b, q, Decimal(str(p))) for b, pts in enumerate(batches) for q, p in pts]
-    df = spark.createDataFrame(rows, "batch_id long, Quantity int, UnitPrice decimal(10,2)")
+def _points(spark, batches, price_type="decimal(10,2)"):
+    convert = float if price_type == "double" else (lambda p: Decimal(str(p)))
+    rows = [(b, q, convert(p)) for b, pts in enumerate(batches) for q, p in pts]
+    df = spark.createDataFrame(rows, f"batch_id long, Quantity int, UnitPrice {price_type}")
     return df
 
 
@@ -90,7 +91,8 @@ def test_null_features_get_no_label(spark):
     assert got[0] is None and got[1] is None and got[2] is not None
 
 
-def test_solver_equals_one_job_per_batch(spark):
+@pytest.mark.parametrize("price_type", ["decimal(10,2)", "double"])
+def test_solver_equals_one_job_per_batch(spark, price_type):
     """Made-up points whose early batches move the model a lot."""
     import random
 
@@ -99,7 +101,7 @@ def test_solver_equals_one_job_per_batch(spark):
     for b in range(12):
         pts = [(rng.choice([1, 2, 3, 6, 12, 24, 48, 100, -5]), round(rng.uniform(0, 10), 2)) for _ in range(rng.randint(0, 30))]
         batches.append(pts)
-    df = _points(spark, batches)
+    df = _points(spark, batches, price_type)
     init = km.seed_model()
     fast = km.solve_sequence(km.training_points(df, ["Quantity", "UnitPrice"]), ["Quantity", "UnitPrice"], 0, 12, init)
     slow = _sequential(spark, df, 12, init)
