@@ -19,13 +19,18 @@ Rows are labelled with the model after their own batch's update.
 **Distributed evaluation.** Only step 1 touches the data, and its result for
 batch ``b`` depends on the model after batch ``b - 1``. Running one Spark job
 per batch would make the job latency, not the data, the cost. Instead
-:func:`solve_sequence` guesses the model before every batch, computes the
-per-batch statistics of *all* pending batches against their guesses in one
-job, and replays the k-row recurrence on the driver. The first batch's guess
-is always exact, and a guess stays exact as long as the replayed model equals
-it, so each job fixes at least one more batch and usually very many. The
-result is bit-for-bit the sequential one. Only ``k`` rows per batch reach the
-driver, and batches are solved in chunks of bounded size.
+:func:`solve_sequence` guesses the model before every pending batch and
+computes the statistics of *all* of them against their guesses in one job,
+then replays the k-row recurrence on the driver. A batch's statistics are
+exact when its guess is exact (always true for the first pending batch), when
+the guessed centres equal the true ones, or when every point lies more than
+twice the largest centre shift away from its decision boundary. Points nearer
+than a per-batch threshold are returned with the statistics (a capped number)
+and reassigned exactly under the true model, so the replay usually covers
+every batch within two or three jobs. Sums are exact integers, so the result
+is bit-for-bit the sequential one whatever the partitioning. Only k rows per
+batch and the capped near-boundary points reach the driver, and batches are
+solved in chunks of bounded length.
 """
 
 from __future__ import annotations
