@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -54,7 +55,14 @@ class DailyRevenueStream:
         return totals, carried
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
-        numbered, _, _ = number_epoch_windows(distinct_records(batch, STREAM_COLUMNS), self.path("batch_log"), epoch_id, self.batch_seconds)
+        records = distinct_records(batch, STREAM_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self._process(records, epoch_id)
+        finally:
+            records.unpersist()
+
+    def _process(self, records: DataFrame, epoch_id: int) -> None:
+        numbered, _, _ = number_epoch_windows(records, self.path("batch_log"), epoch_id, self.batch_seconds)
         decoded = rec.decode_records(numbered.where(F.col("batch_id").isNotNull()), keep=["batch_id"])
         rows = decoded.where(F.col("state").isin("home", "other") & F.col("InvoiceDate").isNotNull()).select(
             "batch_id",

@@ -148,9 +148,10 @@ class SegmentationStream:
 
     # --- the micro-batch handler ----------------------------------------------
     def process(self, batch: DataFrame, epoch_id: int) -> None:
-        numbered, base, n_batches = number_epoch_windows(
-            distinct_records(batch, STREAM_COLUMNS), self.path("batch_log"), epoch_id, self.batch_seconds
-        )
+        # The epoch's distinct records feed both the window numbering and the
+        # decoding; keep them instead of removing copies twice.
+        records = distinct_records(batch, STREAM_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+        numbered, base, n_batches = number_epoch_windows(records, self.path("batch_log"), epoch_id, self.batch_seconds)
         decoded = rec.decode_records(numbered, keep=["batch_id", "value"], home=self.home_country).persist(
             StorageLevel.MEMORY_AND_DISK
         )
@@ -174,6 +175,7 @@ class SegmentationStream:
                 self._write("rejects", self._late, epoch_id, -1)
         finally:
             decoded.unpersist()
+            records.unpersist()
 
     def _committed(self, base: int, n: int) -> set[int]:
         model = self._read("model")
