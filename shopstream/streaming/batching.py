@@ -15,22 +15,41 @@ from shopstream.operators.batches import window_numbers, window_start
 from shopstream.streaming.sinks import overwrite_partitions, path_exists
 
 
-def number_epoch_windows(records: DataFrame, log_path: str, epoch_id: int, seconds: int, ts_col: str = "timestamp") -> tuple[DataFrame, int, int]:
+def number_epoch_windows(
+    records: DataFrame,
+    log_path: str,
+    epoch_id: int,
+    seconds: int,
+    ts_col: str = "timestamp",
+    per_window: bool = True,
+) -> tuple[DataFrame, int, int]:
     """Add ``batch_start`` and ``batch_id`` (NULL when late) to ``records``.
 
-    Returns the records, the first batch id of the epoch and the number of
-    batches in it.
+    With ``per_window`` the epoch's 15-second windows are its batches; else
+    the whole epoch is one batch (the processing-time trigger's own batches,
+    for live topics whose windows can straddle two epochs), its start being
+    the epoch's earliest timestamp. Returns the records, the first batch id
+    of the epoch and the number of batches in it.
     """
     spark = records.sparkSession
-    records = records.withColumn("batch_start", window_start(F.col(ts_col), seconds))
-    starts = records.select("batch_start").distinct()
     base = 0
+    earlier = None
     if path_exists(spark, log_path):
         earlier = spark.read.parquet(log_path).where(F.col("epoch_id") < epoch_id)
         base = earlier.agg(F.coalesce(F.max("batch_id") + 1, F.lit(0))).first()[0]
-        starts = starts.join(earlier.select("batch_start"), "batch_start", "left_anti")
-    numbered = window_numbers(starts, seconds, base).withColumn("epoch_id", F.lit(epoch_id).cast("long"))
+    if per_window:
+        records = records.withColumn("batch_start", window_start(F.col(ts_col), seconds))
+        starts = records.select("batch_start").distinct()
+        if earlier is not None:
+            starts = starts.join(earlier.select("batch_start"), "batch_start", "left_anti")
+        numbered = window_numbers(starts, seconds, base)
+    else:
+        first = records.agg(F.min(ts_col).alias("batch_start")).where(F.col("batch_start").isNotNull())
+        numbered = first.select("batch_start", F.lit(base).cast("long").alias("batch_id"))
+    numbered = numbered.withColumn("epoch_id", F.lit(epoch_id).cast("long"))
     overwrite_partitions(numbered, log_path, ["epoch_id"])
     windows = spark.read.parquet(log_path).where(F.col("epoch_id") == epoch_id).select("batch_start", "batch_id")
     n_batches = windows.count()
+    if not per_window:
+        return records.withColumn("batch_id", F.lit(base if n_batches else None).cast("long")), base, n_batches
     return records.join(windows, "batch_start", "left"), base, n_batches

@@ -65,6 +65,11 @@ class SegmentationStream:
     serving tables go to the quarantine with the rule as reason instead of a
     serving table.
 
+    ``batching`` is ``window`` (the record timestamps' 15-second windows are
+    the model batches: replayable, for landed dumps and backfills) or
+    ``epoch`` (each micro-batch is one model batch: for a live topic read on
+    a processing-time trigger).
+
     ``mode`` is ``accumulate`` (every batch adds its rows, idempotently),
     ``snapshot`` (every batch replaces the home and other tables, as the
     replaced system did) or ``merge`` (rows are merged into key-partitioned
@@ -86,10 +91,13 @@ class SegmentationStream:
         segment: bool = True,
         write_sales: bool = False,
         serving_limits: bool = False,
+        batching: str = "window",
         stop_at: StopPoint | None = None,
     ):
         if mode not in ("accumulate", "snapshot", "merge"):
             raise ValueError(f"unknown write mode {mode}")
+        if batching not in ("window", "epoch"):
+            raise ValueError(f"unknown batching {batching}")
         if stop_at is not None and stop_at.step not in WRITE_STEPS:
             raise ValueError(f"a stop point follows one of {WRITE_STEPS}")
         self.spark = spark
@@ -104,6 +112,7 @@ class SegmentationStream:
         self.segment = segment
         self.write_sales = write_sales
         self.serving_limits = serving_limits
+        self.batching = batching
         self.stop_at = stop_at
 
     # --- locations ----------------------------------------------------------
@@ -151,7 +160,9 @@ class SegmentationStream:
         # The epoch's distinct records feed both the window numbering and the
         # decoding; keep them instead of removing copies twice.
         records = distinct_records(batch, STREAM_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-        numbered, base, n_batches = number_epoch_windows(records, self.path("batch_log"), epoch_id, self.batch_seconds)
+        numbered, base, n_batches = number_epoch_windows(
+            records, self.path("batch_log"), epoch_id, self.batch_seconds, per_window=self.batching == "window"
+        )
         decoded = rec.decode_records(numbered, keep=["batch_id", "value"], home=self.home_country).persist(
             StorageLevel.MEMORY_AND_DISK
         )

@@ -87,3 +87,21 @@ def test_many_micro_batches_equal_one(spark, data_root, tmp_path):
     assert streamed == spark_rows(sr.segment_sales(spark, tables), places=9)
     log = spark.read.parquet(job.path("batch_log"))
     assert log.select("epoch_id").distinct().count() == 4
+
+
+def test_epoch_batching_makes_each_micro_batch_one_batch(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from shopstream.session import new_run_dir
+    from shopstream.sources.feed import stream_feed
+    from shopstream.streaming.segmentation import SegmentationStream
+
+    tables = f"{data_root}/sf0.001"
+    job = SegmentationStream(spark, new_run_dir(spark, "epochs"), batching="epoch")
+    job.run_to_end(stream_feed(spark, tables))
+    home = job.table("home")
+    assert home.select("batch_id").distinct().collect()[0][0] == 0
+    assert home.count() == sr.segment_sales(spark, tables).count()
+    model = job.table("model")
+    assert model.select("batch_id").distinct().count() == 1
+    assert model.agg(F.sum("points")).first()[0] == home.where(F.col("prediction").isNotNull()).count()
