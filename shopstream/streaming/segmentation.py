@@ -188,6 +188,15 @@ class SegmentationStream:
             decoded.unpersist()
             records.unpersist()
 
+    def latest_model(self) -> km.KMeansModel:
+        """The newest stored model version (the seed before any batch), read
+        without changing the store: for labelling other data with it."""
+        model = self._read("model")
+        if model is None:
+            return self.init
+        newest = model.agg(F.max("batch_id")).first()[0]
+        return self.init if newest is None else self._stored_model(newest)
+
     def _committed(self, base: int, n: int) -> set[int]:
         model = self._read("model")
         if model is None or n == 0:

@@ -105,3 +105,15 @@ def test_epoch_batching_makes_each_micro_batch_one_batch(spark, data_root):
     model = job.table("model")
     assert model.select("batch_id").distinct().count() == 1
     assert model.agg(F.sum("points")).first()[0] == home.where(F.col("prediction").isNotNull()).count()
+
+
+def test_latest_stored_model_is_the_last_batch(spark, data_root):
+    from shopstream.session import new_run_dir
+    from shopstream.sources.feed import stream_feed
+    from shopstream.streaming.segmentation import SegmentationStream
+
+    tables = f"{data_root}/sf0.001"
+    job = SegmentationStream(spark, new_run_dir(spark, "latest"))
+    assert job.latest_model() == job.init
+    job.run_to_end(stream_feed(spark, tables))
+    assert job.latest_model() == sr.segment_feed(spark, tables).results[-1].model
