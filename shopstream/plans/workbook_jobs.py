@@ -95,8 +95,13 @@ def workbook_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def workbook_cell_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every data cell whose content does not fit its field."""
-    data = workbook_cells(spark, tables_dir).where(F.col("row_pos") > 0)
+    """Every data cell whose content does not fit its field; a workbook that
+    cannot be read at all is listed once with field ``file``."""
+    cells = workbook_cells(spark, tables_dir)
+    unreadable = cells.where(F.col("row_pos") == -1).select(
+        *ROW_KEY, F.lit("file").alias("field"), F.col("A_raw").alias("cell_text")
+    )
+    data = cells.where(F.col("row_pos") > 0)
     quantity_ok = _whole_quantity().isNotNull()
     date_text_ok = _raw("InvoiceDate").rlike(DATE_TEXT) & _raw("InvoiceDate").try_cast("timestamp_ntz").isNotNull()
     checks = [
@@ -111,7 +116,8 @@ def workbook_cell_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.array(*[F.when(cond, F.struct(F.lit(name).alias("field"), _raw(name).alias("cell_text"))) for name, cond in checks]),
         lambda x: x.isNotNull(),
     )
-    return data.select(*ROW_KEY, F.explode(failures).alias("_f")).select(*ROW_KEY, "_f.field", "_f.cell_text")
+    listed = data.select(*ROW_KEY, F.explode(failures).alias("_f")).select(*ROW_KEY, "_f.field", "_f.cell_text")
+    return listed.unionByName(unreadable)
 
 
 def _customer_text() -> Column:
@@ -123,6 +129,7 @@ def _customer_text() -> Column:
 def workbook_to_indexed_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each workbook's first sheet as the lines of an indexed CSV export."""
     cells = workbook_cells(spark, tables_dir)
+    cells = cells.where(F.col("row_pos") >= 0)
     header = cells.where(F.col("row_pos") == 0).select(
         "path",
         F.lit(0).cast("long").alias("line_number"),

@@ -115,9 +115,11 @@ def parse_first_sheet(path: str, content: bytes):
     for row in data.iter(_MAIN + "row") if data is not None else []:
         out = {"path": path, "sheet_row": int(row.get("r", pos + 1)), "row_pos": pos}
         any_cell = False
+        col = -1
         for c in row.iter(_MAIN + "c"):
-            col = _column_index(c.get("r")) if c.get("r") else None
-            if col is None or col >= len(COLUMNS):
+            # A cell without a reference follows the previous one.
+            col = _column_index(c.get("r")) if c.get("r") else col + 1
+            if col >= len(COLUMNS):
                 continue
             kind, raw, text = _cell(c, shared, date_styles)
             if kind is None:
@@ -143,7 +145,10 @@ def _cell(c, shared: list[str], date_styles: set[int]):
         return None, None, None
     raw = v.text
     if t == "s":
-        text = shared[int(raw)]
+        index = int(raw)
+        if not 0 <= index < len(shared):
+            return "error", raw, raw
+        text = shared[index]
         return "text", text, text
     if t == "str":
         return "text", raw, raw
@@ -164,9 +169,19 @@ def _parse_files(frames):
     for pdf in frames:
         rows = []
         for path, content in zip(pdf["path"], pdf["content"]):
-            rows.extend(parse_first_sheet(path, bytes(content)))
+            try:
+                rows.extend(parse_first_sheet(path, bytes(content)))
+            except (zipfile.BadZipFile, KeyError, ElementTree.ParseError, ValueError, StopIteration) as err:
+                # An unreadable workbook becomes one error row (row_pos -1)
+                # instead of failing the job.
+                rows.append({"path": path, "sheet_row": 0, "row_pos": -1, "A_kind": "file", "A_raw": f"{type(err).__name__}: {err}"[:500]})
         cols = ["path", "sheet_row", "row_pos"] + [f"{c}_{p}" for c in COLUMNS for p in ("kind", "raw", "text")]
-        yield pd.DataFrame(rows, columns=cols)
+        # Missing cells are None in object columns, so an all-empty column
+        # still converts to strings.
+        data = {c: pd.Series([r.get(c) for r in rows], dtype=object) for c in cols}
+        data["sheet_row"] = pd.Series([r["sheet_row"] for r in rows], dtype="int32")
+        data["row_pos"] = pd.Series([r["row_pos"] for r in rows], dtype="int32")
+        yield pd.DataFrame(data, columns=cols)
 
 
 def read_sheet_files(spark: SparkSession, path: str) -> DataFrame:

@@ -34,3 +34,19 @@ def test_header_line_and_first_rows(spark, data_root):
     assert lines[1].line.startswith("0,")
     rows = wj.workbook_rows(spark, tables)
     assert rows.count() == len(lines) - 1
+
+
+def test_unreadable_workbook_is_reported_not_fatal(spark, data_root):
+    import datetime as dt
+
+    from shopstream.sources.workbooks import sheet_cells
+
+    good = spark.read.parquet(f"{data_root}/sf0.001/sheet_files.parquet")
+    # A made-up broken file next to the real ones.
+    broken = spark.createDataFrame(
+        [("file:/landing/broken.xlsx", dt.datetime(2026, 1, 1), 3, bytearray(b"not"))], good.schema
+    )
+    cells = sheet_cells(good.unionByName(broken))
+    marks = cells.where(F.col("row_pos") == -1).collect()
+    assert [r.path for r in marks] == ["file:/landing/broken.xlsx"]
+    assert cells.where(F.col("row_pos") > 0).count() == wj.workbook_rows(spark, f"{data_root}/sf0.001").count()
