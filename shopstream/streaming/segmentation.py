@@ -83,6 +83,7 @@ class SegmentationStream:
         *,
         features: list[str] = KMEANS_FEATURES,
         decay: float = KMEANS_DECAY,
+        time_unit: str = "batches",
         init: km.KMeansModel | None = None,
         home_country: str = HOME_COUNTRY,
         batch_seconds: int = BATCH_SECONDS,
@@ -103,7 +104,10 @@ class SegmentationStream:
         self.spark = spark
         self.root = root.rstrip("/")
         self.features = list(features)
+        if time_unit not in ("batches", "points"):
+            raise ValueError(f"unknown time unit {time_unit}")
         self.decay = decay
+        self.time_unit = time_unit
         self.init = init or km.seed_model(dim=len(features))
         self.home_country = home_country
         self.batch_seconds = batch_seconds
@@ -223,7 +227,9 @@ class SegmentationStream:
         if self.segment:
             points = km.training_points(home, self.features).persist(StorageLevel.MEMORY_AND_DISK)
             try:
-                results = km.solve_sequence(km.right_sized(points), self.features, g0, g1 - g0, model, self.decay)
+                results = km.solve_sequence(
+                    km.right_sized(points), self.features, g0, g1 - g0, model, self.decay, self.time_unit
+                )
             finally:
                 points.unpersist()
             after = km.models_frame(spark, {r.batch_id: r.model for r in results})

@@ -151,3 +151,9 @@ def test_batch_stats_count_every_training_point(spark, data_root):
     for r in home.where(F.col("Quantity").isNotNull() & F.col("UnitPrice").isNotNull()).select("batch_id").collect():
         want[r.batch_id] = want.get(r.batch_id, 0) + 1
     assert stats == want
+
+
+def test_points_time_unit_decays_by_the_batch_size():
+    init = km.KMeansModel(((0.0, 0.0), (10.0, 0.0)), (1.0, 1.0))
+    model, _ = km.apply_update(init, [3, 0], [[3.0, 0.0], [0.0, 0.0]], decay=0.9, time_unit="points")
+    assert model.weights == pytest.approx((0.9**3 + 3, 0.9**3))
