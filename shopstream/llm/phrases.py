@@ -32,8 +32,10 @@ def _document_key() -> list[Column]:
 
 
 def benchmark_words(items: DataFrame) -> DataFrame:
-    """``item_id, item_words`` of every item that has words."""
-    return items.select("item_id", words("text").alias("item_words")).where(F.size("item_words") > 0).distinct()
+    """``item, item_id, item_words`` of every item that has words; ``item`` numbers
+    the pair of id and words."""
+    split = items.select("item_id", words("text").alias("item_words")).where(F.size("item_words") > 0).distinct()
+    return split.select(F.xxhash64("item_id", "item_words").alias("item"), "item_id", "item_words")
 
 
 def build_index(documents: DataFrame, items: DataFrame) -> DataFrame:
@@ -54,11 +56,11 @@ def build_index(documents: DataFrame, items: DataFrame) -> DataFrame:
 def _anchors(items: DataFrame, index: DataFrame, window: int, rarest: int = 2) -> DataFrame:
     """For each item, the places of the ``rarest`` words of each of its windows."""
     frequency = index.where(F.col("word") != END).groupBy("word").agg(F.count("*").alias("frequency"))
-    places = items.select("item_id", "item_words", F.posexplode("item_words").alias("place", "word")).join(frequency, "word", "left")
+    places = items.select("item", "item_words", F.posexplode("item_words").alias("place", "word")).join(frequency, "word", "left")
     width = F.least(F.lit(window), F.size("item_words"))
     spread = places.select(
-        "item_id",
-        "item_words",
+        "item",
+        F.least(F.lit(rarest), F.size("item_words")).alias("needed"),
         "word",
         "place",
         F.coalesce("frequency", F.lit(0)).alias("frequency"),
@@ -66,13 +68,13 @@ def _anchors(items: DataFrame, index: DataFrame, window: int, rarest: int = 2) -
             F.sequence(F.greatest(F.lit(0), F.col("place") - width + 1), F.least(F.col("place"), F.size("item_words") - width))
         ).alias("start"),
     )
-    per_window = Window.partitionBy("item_id", "item_words", "start")
+    per_window = Window.partitionBy("item", "start")
     ranked = spread.select(
         "*",
         F.min("frequency").over(per_window).alias("rarest"),
         F.row_number().over(per_window.orderBy("frequency", "place")).alias("rank"),
     )
-    return ranked.where((F.col("rarest") > 0) & (F.col("rank") <= rarest)).select("item_id", "item_words", "word", "place").distinct()
+    return ranked.where((F.col("rarest") > 0) & (F.col("rank") <= rarest)).select("item", "needed", "word", "place").distinct()
 
 
 def phrase_matches(documents: DataFrame, items: DataFrame, index: DataFrame, window: int = 13) -> DataFrame:
@@ -82,17 +84,19 @@ def phrase_matches(documents: DataFrame, items: DataFrame, index: DataFrame, win
     shorter item. ``start`` is the position of its first word in the document.
     """
     anchors = stored(_anchors(items, index, window), "anchors")
-    needed = F.least(F.lit(2), F.size("item_words"))
     aligned = (
         index.join(anchors, "word")
-        .groupBy("doc_id", "text_key", "item_id", "item_words", (F.col("position") - F.col("place")).alias("offset"))
+        .groupBy("doc_id", "text_key", "item", "needed", (F.col("position") - F.col("place")).alias("offset"))
         .agg(F.count("*").alias("anchors"))
-        .where(F.col("anchors") >= needed)
+        .where(F.col("anchors") >= F.col("needed"))
     )
-    per_document = aligned.groupBy("doc_id", "text_key", "item_id", "item_words").agg(F.collect_set("offset").alias("offsets"))
-    candidates = stored(per_document, "candidates").select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), "item_id", "item_words", "offsets")
-    texts = documents.select(*_document_key(), "text").distinct()
-    found = texts.join(candidates, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key")))
+    candidates = stored(aligned.select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), "item", "offset"), "candidates")
+    # Only the texts of candidates move; their keys alone are few and short.
+    wanted = stored(candidates.select(F.col("key").alias("wanted")).distinct(), "candidate-texts")
+    keyed = documents.select(*_document_key(), "text")
+    texts = keyed.join(wanted, keyed["text_key"] == wanted["wanted"], "left_semi")
+    offsets = candidates.groupBy("id", "key", "item").agg(F.collect_set("offset").alias("offsets"))
+    found = texts.join(offsets, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key"))).join(items, "item")
     length = F.least(F.lit(window), F.size("item_words"))
     return (
         found.select("doc_id", "text_key", "item_id", "item_words", length.alias("length"), "offsets", words("text").alias("words"))
@@ -113,7 +117,7 @@ def proximity_matches(items: DataFrame, index: DataFrame, window: int = 13, slac
     Finds reworded passages that exact matching misses.
     """
     anchors = stored(_anchors(items, index, window), "anchors")
-    near = index.join(anchors, "word").select(
+    near = index.join(anchors, "word").join(items.select("item", "item_id"), "item").select(
         "doc_id", "text_key", "item_id", "place", (F.col("position") - F.col("place")).alias("offset")
     )
     by_offset = Window.partitionBy("doc_id", "text_key", "item_id").orderBy("offset", "place")
