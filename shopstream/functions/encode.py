@@ -21,7 +21,7 @@ def encode_fields() -> list[Column]:
         csv_text(F.col("StockCode")),
         csv_text(F.col("Description")),
         F.coalesce(F.col("Quantity").cast("string"), F.lit("")),
-        F.coalesce(F.date_format(F.col("InvoiceDate"), "yyyy-MM-dd HH:mm:ss"), F.lit("")),
+        F.coalesce(F.substring(F.col("InvoiceDate").cast("timestamp_ntz").cast("string"), 1, 19), F.lit("")),
         F.coalesce(F.col("UnitPrice").cast("decimal(10,2)").cast("string"), F.lit("")),
         csv_text(F.col("CustomerID")),
         csv_text(F.col("Country")),

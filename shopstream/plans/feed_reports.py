@@ -485,10 +485,9 @@ def late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     topic partition."""
     rows = rec.sales_rows(decoded_feed(spark, tables_dir)).where(F.col("InvoiceDate").isNotNull())
     with_prior = running_max_before(rows, "src_partition", "src_offset", "InvoiceDate", "prior_max")
-    lag = F.unix_micros(F.col("prior_max").cast("timestamp")) - F.unix_micros(F.col("InvoiceDate").cast("timestamp"))
-    return with_prior.where(lag > F.lit(3600 * 1_000_000)).select(
-        *KEY, "InvoiceNo", "InvoiceDate", "prior_max", F.floor(lag / F.lit(1_000_000)).cast("long").alias("lag_seconds")
-    )
+    # Both dates have no zone, so neither does their difference.
+    lag = F.timestamp_diff("SECOND", F.col("InvoiceDate"), F.col("prior_max"))
+    return with_prior.where(lag > 3600).select(*KEY, "InvoiceNo", "InvoiceDate", "prior_max", lag.alias("lag_seconds"))
 
 
 LATE_LINES_SQL = DECODED_FEED + """

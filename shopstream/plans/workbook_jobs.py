@@ -45,6 +45,8 @@ def _whole_quantity() -> Column:
 
 
 def _serial_date(value: Column) -> Column:
+    """Days since 1899-12-30 as a date; NULL outside the years 1 to 9999."""
+    value = F.when(value.between(-693_593, 2_958_465), value)
     seconds = F.floor(value * F.lit(86400.0) + F.lit(0.5)).cast("long")
     days = F.floor(seconds / F.lit(86400)).cast("int")
     rest = (seconds - days.cast("long") * F.lit(86400)).cast("int")

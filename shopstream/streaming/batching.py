@@ -1,20 +1,84 @@
 """Model batches inside micro-batches: the 15-second windows of an epoch.
 
-The windows of an epoch become the next batch ids after those of earlier
-epochs. The numbering is written to a log partitioned by epoch before any
-output, so a retried epoch finds and reuses it. Records whose window was
-already numbered by an earlier epoch arrive late and get no batch id.
+A window can straddle two epochs. The newest window of an epoch is therefore
+held back and released with the next one, or by a last step once the stream
+has ended. Each release is a step: step ``2 n`` for epoch ``n``, and ``2 n + 1``
+for what remained after it.
+
+The windows of a step become the next batch ids after those of earlier steps.
+Ids and commit groups are written to a log before any output, so a repeated
+step finds and reuses them, whatever its settings. Records of a window that an
+earlier step numbered keep that window's id; those landed before are dropped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.operators.batches import window_numbers, window_start
+from shopstream.sources.feed import RECORD_KEY, STREAM_COLUMNS, distinct_records
 from shopstream.streaming.sinks import overwrite_partitions, path_exists
 
 
+class WindowRelease:
+    """Decides which records of a stream are ready, and remembers them under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str, seconds: int):
+        self.spark, self.root, self.seconds = spark, root, seconds
+
+    def _table(self, name: str) -> DataFrame | None:
+        path = f"{self.root}/{name}"
+        return self.spark.read.parquet(path) if path_exists(self.spark, path) else None
+
+    def _newest(self, name: str, before: int | None = None) -> int | None:
+        table = self._table(name)
+        if table is None:
+            return None
+        return (table if before is None else table.where(F.col("step") < before)).agg(F.max("step")).first()[0]
+
+    def remaining_step(self) -> int | None:
+        """The step that would release what the newest epoch held back, if it is open."""
+        newest = self._newest("steps")
+        return newest + 1 if newest is not None and newest % 2 == 0 else None
+
+    def interrupted(self) -> bool:
+        """Whether a last step began and did not end."""
+        return self.remaining_step() is not None and self._newest("landed") == self.remaining_step()
+
+    def release(self, batch: DataFrame | None, step: int) -> DataFrame:
+        """Records ready in this step: those held back before, and new ones
+        outside the newest window. Without a batch nothing is held back."""
+        previous, held = self._newest("steps", step), self._table("held")
+        waiting = None if previous is None or held is None else held.where(F.col("step") == previous).drop("step")
+        if batch is None:
+            ready = waiting
+        else:
+            ready = distinct_records(batch, STREAM_COLUMNS)
+            ready = ready if waiting is None else ready.unionByName(waiting.select(*ready.columns)).distinct()
+            start = window_start(F.col("timestamp"), self.seconds)
+            newest = ready.agg(F.max(start)).first()[0]
+            if newest is not None:
+                is_open = F.coalesce(start == F.lit(newest), F.lit(False))
+                overwrite_partitions(ready.where(is_open).withColumn("step", F.lit(step)), f"{self.root}/held", ["step"])
+                ready = ready.where(~is_open)
+        ready = ready.withColumn("batch_start", window_start(F.col("timestamp"), self.seconds))
+        landed = self._table("landed")
+        if landed is not None:
+            # Only a window of an earlier step can bring a record again; the file statistics skip the others.
+            first = ready.agg(F.min("batch_start")).first()[0]
+            known = landed.where((F.col("step") < step) & (F.col("batch_start") >= F.lit(first))).select(*RECORD_KEY)
+            ready = ready.join(known, RECORD_KEY, "left_anti")
+        keys = ready.select(*RECORD_KEY, "batch_start").withColumn("step", F.lit(step))
+        overwrite_partitions(keys, f"{self.root}/landed", ["step"])
+        return ready.drop("batch_start")
+
+    def done(self, step: int) -> None:
+        """Mark a step as complete, after all its output."""
+        row = self.spark.createDataFrame([(step, True)], "step int, complete boolean")
+        overwrite_partitions(row, f"{self.root}/steps", ["step"])
+
+
 def number_epoch_windows(
     records: DataFrame,
     log_path: str,
@@ -22,34 +86,41 @@ def number_epoch_windows(
     seconds: int,
     ts_col: str = "timestamp",
     per_window: bool = True,
-) -> tuple[DataFrame, int, int]:
-    """Add ``batch_start`` and ``batch_id`` (NULL when late) to ``records``.
-
-    With ``per_window`` the epoch's 15-second windows are its batches; else
-    the whole epoch is one batch (the processing-time trigger's own batches,
-    for live topics whose windows can straddle two epochs), its start being
-    the epoch's earliest timestamp. Returns the records, the first batch id
-    of the epoch and the number of batches in it.
+    commit_every: int = 256,
+) -> tuple[DataFrame, int, list[tuple[int, int]]]:
+    """Add ``batch_start`` and ``batch_id`` to ``records``.
+
+    With ``per_window`` the 15-second windows are the batches; else the whole
+    epoch is one batch (the processing-time trigger's own batches, for live
+    topics), its start being the epoch's earliest timestamp. Returns the
+    records, the first new batch id, and the commit groups of the new batches
+    as half-open ranges. Records without timestamp have no batch.
     """
     spark = records.sparkSession
-    base = 0
-    earlier = None
+    base, earlier, known = 0, None, False
     if path_exists(spark, log_path):
-        earlier = spark.read.parquet(log_path).where(F.col("epoch_id") < epoch_id)
+        log = spark.read.parquet(log_path)
+        earlier = log.where(F.col("epoch_id") < epoch_id)
         base = earlier.agg(F.coalesce(F.max("batch_id") + 1, F.lit(0))).first()[0]
+        known = not log.where(F.col("epoch_id") == epoch_id).isEmpty()
     if per_window:
         records = records.withColumn("batch_start", window_start(F.col(ts_col), seconds))
-        starts = records.select("batch_start").distinct()
-        if earlier is not None:
-            starts = starts.join(earlier.select("batch_start"), "batch_start", "left_anti")
-        numbered = window_numbers(starts, seconds, base)
-    else:
-        first = records.agg(F.min(ts_col).alias("batch_start")).where(F.col("batch_start").isNotNull())
-        numbered = first.select("batch_start", F.lit(base).cast("long").alias("batch_id"))
-    numbered = numbered.withColumn("epoch_id", F.lit(epoch_id).cast("long"))
-    overwrite_partitions(numbered, log_path, ["epoch_id"])
-    windows = spark.read.parquet(log_path).where(F.col("epoch_id") == epoch_id).select("batch_start", "batch_id")
-    n_batches = windows.count()
+    if not known:
+        if per_window:
+            starts = records.where("batch_start is not null").select("batch_start").distinct()
+            if earlier is not None:
+                starts = starts.join(earlier.select("batch_start"), "batch_start", "left_anti")
+            numbered = window_numbers(starts, seconds, base)
+        else:
+            first = records.agg(F.min(ts_col).alias("batch_start")).where(F.col("batch_start").isNotNull())
+            numbered = first.select("batch_start", F.lit(base).cast("long").alias("batch_id"))
+        group = F.col("batch_id") - F.pmod(F.col("batch_id") - F.lit(base), F.lit(commit_every))
+        numbered = numbered.withColumn("commit_group", group).withColumn("epoch_id", F.lit(epoch_id).cast("long"))
+        overwrite_partitions(numbered, log_path, ["epoch_id"])
+    log = spark.read.parquet(log_path)
+    own = log.where(F.col("epoch_id") == epoch_id)
+    groups = [tuple(r) for r in own.groupBy("commit_group").agg(F.max("batch_id") + 1).orderBy("commit_group").collect()]
     if not per_window:
-        return records.withColumn("batch_id", F.lit(base if n_batches else None).cast("long")), base, n_batches
-    return records.join(windows, "batch_start", "left"), base, n_batches
+        return records.withColumn("batch_id", F.lit(base if groups else None).cast("long")), base, groups
+    windows = log.where(F.col("epoch_id") <= epoch_id).select("batch_start", "batch_id")
+    return records.join(windows, "batch_start", "left"), base, groups

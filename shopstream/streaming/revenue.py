@@ -20,8 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopstream.operators import records as rec
 from shopstream.schema import BATCH_SECONDS, HOME_COUNTRY
-from shopstream.sources.feed import STREAM_COLUMNS, distinct_records
-from shopstream.streaming.batching import number_epoch_windows
+from shopstream.streaming.batching import WindowRelease, number_epoch_windows
 from shopstream.streaming.sinks import overwrite_partitions, path_exists
 
 
@@ -31,6 +30,7 @@ class DailyRevenueStream:
         self.root = root.rstrip("/")
         self.lateness = lateness
         self.batch_seconds = batch_seconds
+        self._release = WindowRelease(spark, self.path("windows"), batch_seconds)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -41,6 +41,13 @@ class DailyRevenueStream:
 
     def run_to_end(self, source: DataFrame) -> None:
         self.start(source).awaitTermination()
+        self.finish()
+
+    def finish(self) -> None:
+        """Count the window held back at the end, as no more records follow."""
+        step = self._release.remaining_step()
+        if step is not None:
+            self._step(self._release.release(None, step), step)
 
     def _previous(self, epoch_id: int) -> tuple[DataFrame | None, object]:
         """Totals and carried maximum date after the newest earlier epoch."""
@@ -55,9 +62,15 @@ class DailyRevenueStream:
         return totals, carried
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
-        records = distinct_records(batch, STREAM_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+        if self._release.interrupted():
+            self.finish()
+        self._step(self._release.release(batch, 2 * epoch_id), 2 * epoch_id)
+
+    def _step(self, records: DataFrame, step: int) -> None:
+        records = records.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            self._process(records, epoch_id)
+            self._process(records, step)
+            self._release.done(step)
         finally:
             records.unpersist()
 

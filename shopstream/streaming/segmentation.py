@@ -3,9 +3,10 @@
 A Structured Streaming query whose ``foreachBatch`` handler does, for each
 micro-batch (epoch) of broker records:
 
-1. collapse repeated landed rows and number the epoch's 15-second windows
-   as the next model batches; the numbering is logged per epoch so a retried
-   epoch gets the same batch ids;
+1. collapse repeated landed rows, hold back the newest 15-second window, which
+   the next epoch may continue, and number the others as the next model
+   batches; the numbering and its commit groups are logged, so a retried epoch
+   gets the same ones;
 2. decode every record once and keep it (persisted) for all writes;
 3. in commit groups of consecutive batches: train the model from the newest
    stored version, then write the labelled home rows, the other-market rows,
@@ -15,7 +16,9 @@ micro-batch (epoch) of broker records:
 Every write replaces exactly the partition (epoch, first batch of the group)
 it owns, with dynamic partition overwrite, so a retried epoch or a restart in
 the middle of a group rewrites the same rows instead of adding copies, and a
-committed group is skipped. The checkpoint, the batch log, the model store
+committed group is skipped. Records of a window that is already committed are
+routed like others and labelled with that window's stored model, which they
+don't change. The checkpoint, the batch log, the model store
 and the tables live under one root, because batch ids mean nothing without
 their checkpoint.
 
@@ -37,7 +40,7 @@ from shopstream.operators import records as rec
 from shopstream.plans.segmentation import require_features
 from shopstream.schema import BATCH_SECONDS, HOME_COUNTRY, KMEANS_DECAY, KMEANS_FEATURES, SALES_FIELDS, SALES_TYPES
 from shopstream.sources.feed import STREAM_COLUMNS, distinct_records
-from shopstream.streaming.batching import number_epoch_windows
+from shopstream.streaming.batching import WindowRelease, number_epoch_windows
 from shopstream.streaming.sinks import keyed_merge, overwrite_partitions, path_exists, replace_table
 
 HOME_COLUMNS = ["batch_id", *rec.KEY, *SALES_FIELDS[:-1], "prediction"]
@@ -118,6 +121,7 @@ class SegmentationStream:
         self.serving_limits = serving_limits
         self.batching = batching
         self.stop_at = stop_at
+        self._release = WindowRelease(spark, self.path("windows"), batch_seconds)
 
     # --- locations ----------------------------------------------------------
     def path(self, table: str) -> str:
@@ -144,6 +148,13 @@ class SegmentationStream:
         """Consume everything available, then stop (backfills and tests)."""
         query = self.start(source, {"availableNow": True})
         query.awaitTermination()
+        self.finish()
+
+    def finish(self) -> None:
+        """Process the window held back at the end, as no more records follow."""
+        step = self._release.remaining_step()
+        if self.batching == "window" and step is not None:
+            self._step(self._release.release(None, step), step)
 
     # --- tables -------------------------------------------------------------
     def _read(self, table: str) -> DataFrame | None:
@@ -161,37 +172,49 @@ class SegmentationStream:
 
     # --- the micro-batch handler ----------------------------------------------
     def process(self, batch: DataFrame, epoch_id: int) -> None:
-        # The epoch's distinct records feed both the window numbering and the
-        # decoding; keep them instead of removing copies twice.
-        records = distinct_records(batch, STREAM_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-        numbered, base, n_batches = number_epoch_windows(
-            records, self.path("batch_log"), epoch_id, self.batch_seconds, per_window=self.batching == "window"
+        if self.batching == "epoch":
+            self._step(distinct_records(batch, STREAM_COLUMNS), 2 * epoch_id)
+            return
+        if self._release.interrupted():
+            self.finish()
+        self._step(self._release.release(batch, 2 * epoch_id), 2 * epoch_id)
+
+    def _step(self, records: DataFrame, step: int) -> None:
+        # Both the window numbering and the decoding read the records.
+        records = records.persist(StorageLevel.MEMORY_AND_DISK)
+        numbered, base, groups = number_epoch_windows(
+            records, self.path("batch_log"), step, self.batch_seconds, per_window=self.batching == "window", commit_every=self.commit_every
         )
         decoded = rec.decode_records(numbered, keep=["batch_id", "value"], home=self.home_country).persist(
             StorageLevel.MEMORY_AND_DISK
         )
         try:
-            self._late = decoded.where(F.col("batch_id").isNull()).select(
-                F.lit(None).cast("long").alias("batch_id"),
-                *rec.KEY,
-                rec.feed_text(F.col("value")).alias("value"),
-                F.lit("late").alias("reason"),
-            )
-            self._epoch_base = base
-            done = self._committed(base, n_batches)
+            self._serve_late(decoded.where(F.coalesce(F.col("batch_id") < base, F.lit(True))), step)
+            done = self._committed(base, groups[-1][1] - base if groups else 0)
             model = self._model_before(base)
-            for g0 in range(base, base + n_batches, self.commit_every):
-                g1 = min(g0 + self.commit_every, base + n_batches)
+            for g0, g1 in groups:
                 if (g1 - 1) in done:
                     model = self._stored_model(g1 - 1)
                     continue
-                model = self._run_group(decoded, epoch_id, g0, g1, model)
-            if n_batches == 0:
-                self._write("rejects", self._late, epoch_id, -1)
+                model = self._run_group(decoded, step, g0, g1, model)
+            self._release.done(step)
         finally:
             decoded.unpersist()
             records.unpersist()
 
+    def _serve_late(self, rows: DataFrame, step: int) -> None:
+        """Write records of windows committed before, and those without a window."""
+        if rows.isEmpty():
+            return
+        home = rec.route_home(rows)
+        model = self._read("model")
+        if self.segment and model is not None:
+            centre = [F.max(F.when(F.col("cluster_id") == j, F.col("center")[i])).alias(f"_c{j}_{i}") for j in range(self.init.k) for i in range(self.init.dim)]
+            labelled = km.label_with_models(home, self.features, model.groupBy("batch_id").agg(*centre), self.init.k, self.init.dim)
+        else:
+            labelled = home.withColumn("prediction", F.lit(None).cast("int"))
+        self._serve(rows, labelled, step, -1, -1)
+
     def latest_model(self) -> km.KMeansModel:
         """The newest stored model version (the seed before any batch), read
         without changing the store: for labelling other data with it."""
@@ -238,6 +261,17 @@ class SegmentationStream:
         else:
             results, labelled, last_model = [], home.withColumn("prediction", F.lit(None).cast("int")), model
 
+        self._serve(rows, labelled, epoch_id, g0, g1)
+        if results:
+            history = km.history_frame(spark, results)
+        else:
+            history = km.history_frame(spark, [km.BatchResult(b, model, [0] * model.k) for b in range(g0, g1)])
+        self._write("model", history, epoch_id, g0)
+        self._maybe_stop(g0, g1, "model")
+        return last_model
+
+    def _serve(self, rows: DataFrame, labelled: DataFrame, epoch_id: int, g0: int, g1: int) -> None:
+        """Write the rows of the batches ``g0`` to ``g1 - 1`` to the tables they belong in."""
         last_batch = g1 - 1
         home_rows = _typed(labelled.select(*HOME_COLUMNS))
         other_rows = _typed(rec.route_other(rows).select(*OTHER_COLUMNS))
@@ -252,9 +286,8 @@ class SegmentationStream:
             self._write("other", other_rows, epoch_id, g0, last_batch)
             self._maybe_stop(g0, g1, "other")
         quarantine = rec.rejects(rows, keep=["batch_id"]).select(*REJECT_COLUMNS)
-        if g0 == self._epoch_base:
-            # Records of windows numbered by an earlier epoch arrived late.
-            quarantine = quarantine.unionByName(self._late)
+        if not self.segment:  # every decodable row has its place in the sales table
+            quarantine = quarantine.where(F.col("reason") == "malformed")
         if breaches is not None:
             quarantine = quarantine.unionByName(breaches)
         self._write("rejects", quarantine, epoch_id, g0)
@@ -262,17 +295,12 @@ class SegmentationStream:
         if self.write_sales:
             self._write("sales", _typed(rec.sales_rows(rows).select(*OTHER_COLUMNS)), epoch_id, g0)
             self._maybe_stop(g0, g1, "sales")
-        if results:
-            history = km.history_frame(spark, results)
-        else:
-            history = km.history_frame(spark, [km.BatchResult(b, model, [0] * model.k) for b in range(g0, g1)])
-        self._write("model", history, epoch_id, g0)
-        self._maybe_stop(g0, g1, "model")
-        return last_model
 
     def _write(self, table: str, df: DataFrame, epoch_id: int, group: int, last_batch: int | None = None) -> None:
         path = self.path(table)
         if self.mode == "snapshot" and table in ("home", "other"):
+            if group < 0:
+                return  # a snapshot shows the newest batch only
             replace_table(df.where(F.col("batch_id") == last_batch), path)
         elif self.mode == "merge" and table in ("home", "other"):
             keyed_merge(df, path, rec.KEY)

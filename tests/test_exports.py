@@ -91,3 +91,19 @@ def test_serving_limits_keep_breaches_out(spark, data_root):
     assert served.join(breaches, ["src_partition", "src_offset"]).count() == 0
     rules = job.table("rejects").where(~F.col("reason").isin("malformed", "unroutable", "late"))
     assert rules.select("src_partition", "src_offset").distinct().count() == breaches.count()
+
+
+def test_dates_do_not_depend_on_the_session_zone(spark):
+    """01:30 on the day clocks go forward exists as a date without zone."""
+    from shopstream.functions.encode import encode_fields
+
+    row = spark.sql(
+        "SELECT '1' InvoiceNo, 'a' StockCode, 'b' Description, 1 Quantity, timestamp_ntz'2025-03-30 01:30:00' InvoiceDate, "
+        "1.5BD UnitPrice, '2' CustomerID, 'c' Country"
+    )
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/London")
+        assert row.select(encode_fields()[4]).first()[0] == "2025-03-30 01:30:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

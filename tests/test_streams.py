@@ -86,7 +86,8 @@ def test_many_micro_batches_equal_one(spark, data_root, tmp_path):
     streamed = spark_rows(job.table("home").select(*HOME_COLUMNS), places=9)
     assert streamed == spark_rows(sr.segment_sales(spark, tables), places=9)
     log = spark.read.parquet(job.path("batch_log"))
-    assert log.select("epoch_id").distinct().count() == 4
+    # Two steps may belong to one epoch: its own, and the release of what it held back.
+    assert log.select(F.floor(F.col("epoch_id") / 2)).distinct().count() == 4
 
 
 def test_epoch_batching_makes_each_micro_batch_one_batch(spark, data_root):
@@ -117,3 +118,83 @@ def test_latest_stored_model_is_the_last_batch(spark, data_root):
     assert job.latest_model() == job.init
     job.run_to_end(stream_feed(spark, tables))
     assert job.latest_model() == sr.segment_feed(spark, tables).results[-1].model
+
+
+def _land(feed, folder, bounds):
+    """Write the records between neighbouring bounds (epoch seconds) as files landed in that order."""
+    import os
+
+    from pyspark.sql import functions as F
+
+    folder.mkdir()
+    seconds = F.unix_micros("timestamp") / 1_000_000
+    for i, (lo, hi) in enumerate(zip([float("-inf"), *bounds], [*bounds, float("inf")])):
+        staged = folder.parent / f"{folder.name}-{i}"
+        feed.where((seconds >= lo) & (seconds < hi)).coalesce(1).write.parquet(str(staged))
+        landed = folder / f"{i:02d}.parquet"
+        landed.write_bytes(next(staged.glob("*.parquet")).read_bytes())
+        os.utime(landed, (1_700_000_000 + 60 * i, 1_700_000_000 + 60 * i))
+    return str(folder)
+
+
+def test_files_cut_inside_windows_and_a_restart_with_other_groups_change_nothing(spark, data_root, tmp_path):
+    from pyspark.errors import StreamingQueryException
+    from pyspark.sql import functions as F
+
+    from shopstream.schema import FEED_SCHEMA
+    from shopstream.session import new_run_dir
+    from shopstream.sources.feed import read_feed, stream_feed
+    from shopstream.streaming.segmentation import HOME_COLUMNS, OTHER_COLUMNS, REJECT_COLUMNS, SegmentationStream, StopPoint
+
+    tables = f"{data_root}/sf0.001"
+    whole = SegmentationStream(spark, new_run_dir(spark, "whole"))
+    whole.run_to_end(stream_feed(spark, tables))
+
+    feed = read_feed(spark, tables)
+    lo, hi = [v.timestamp() for v in feed.agg(F.min("timestamp"), F.max("timestamp")).first()]
+    cut = lo - lo % 15 + 15 * int((hi - lo) / 30) + 7.3  # inside a window
+    folder = _land(feed, tmp_path / "cut", [cut])
+    root = new_run_dir(spark, "cut")
+
+    def source():
+        return spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", 1).parquet(folder)
+
+    with pytest.raises(StreamingQueryException):
+        SegmentationStream(spark, root, commit_every=50, stop_at=StopPoint(60, "home")).run_to_end(source())
+    parts = SegmentationStream(spark, root)
+    parts.run_to_end(source())
+    for table, columns in (("home", HOME_COLUMNS), ("other", OTHER_COLUMNS), ("rejects", REJECT_COLUMNS)):
+        assert spark_rows(parts.table(table).select(*columns), 9) == spark_rows(whole.table(table).select(*columns), 9), table
+
+
+def test_late_records_reach_their_table_once(spark, data_root, tmp_path):
+    """Files landed newest first, the first one twice: every record is served once."""
+    from pyspark.sql import functions as F
+
+    from shopstream.operators.records import KEY
+    from shopstream.schema import FEED_SCHEMA
+    from shopstream.session import new_run_dir
+    from shopstream.sources.feed import read_feed
+    from shopstream.plans import feed_reports as fr
+    from shopstream.streaming.segmentation import SegmentationStream
+
+    tables = f"{data_root}/sf0.001"
+    feed = read_feed(spark, tables)
+    # Both files hold records of every window.
+    odd = F.pmod("offset", F.lit(2)) == 1
+    folder = tmp_path / "late"
+    folder.mkdir()
+    import os
+
+    for i, part in enumerate([feed.where(odd), feed.where(~odd), feed.where(odd)]):
+        staged = tmp_path / f"late-{i}"
+        part.coalesce(1).write.parquet(str(staged))
+        (folder / f"{i}.parquet").write_bytes(next(staged.glob("*.parquet")).read_bytes())
+        os.utime(folder / f"{i}.parquet", (1_700_000_000 + 60 * i, 1_700_000_000 + 60 * i))
+    job = SegmentationStream(spark, new_run_dir(spark, "late"))
+    job.run_to_end(spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", 1).parquet(str(folder)))
+    assert spark_rows(job.table("home").select(*KEY)) == spark_rows(fr.route_home(spark, tables).select(*KEY))
+    assert spark_rows(job.table("other").select(*KEY)) == spark_rows(fr.route_other(spark, tables).select(*KEY))
+    assert job.table("home").where("prediction is null").count() == sum(
+        r[0] for r in fr.route_home(spark, tables).where("Quantity is null or UnitPrice is null").groupBy().count().collect()
+    )

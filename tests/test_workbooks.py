@@ -50,3 +50,12 @@ def test_unreadable_workbook_is_reported_not_fatal(spark, data_root):
     marks = cells.where(F.col("row_pos") == -1).collect()
     assert [r.path for r in marks] == ["file:/landing/broken.xlsx"]
     assert cells.where(F.col("row_pos") > 0).count() == wj.workbook_rows(spark, f"{data_root}/sf0.001").count()
+
+
+def test_a_date_number_beyond_the_calendar_is_no_date(spark):
+    from pyspark.sql import functions as F
+
+    from shopstream.plans.workbook_jobs import _serial_date
+
+    rows = spark.createDataFrame([(20250106093000.0,), (45663.5,), (-1e300,)], "v double")
+    assert [str(r[0]) for r in rows.select(_serial_date(F.col("v"))).collect()] == ["None", "2025-01-06 12:00:00", "None"]
