@@ -53,8 +53,11 @@ def build_index(documents: DataFrame, items: DataFrame) -> DataFrame:
     return stored(tokens.join(vocabulary, "word").select("doc_id", "text_key", "word", "position"), "postings")
 
 
-def _anchors(items: DataFrame, index: DataFrame, window: int, rarest: int = 2) -> DataFrame:
-    """For each item, the places of the ``rarest`` words of each of its windows."""
+def _anchors(items: DataFrame, index: DataFrame, window: int, rarest: int = 2, exact: bool = True) -> DataFrame:
+    """For each item, the places of the ``rarest`` words of each of its windows.
+
+    A window with a word that no document has can't occur exactly and is left
+    out; without ``exact`` only that word is."""
     frequency = index.where(F.col("word") != END).groupBy("word").agg(F.count("*").alias("frequency"))
     places = items.select("item", "item_words", F.posexplode("item_words").alias("place", "word")).join(frequency, "word", "left")
     width = F.least(F.lit(window), F.size("item_words"))
@@ -68,6 +71,8 @@ def _anchors(items: DataFrame, index: DataFrame, window: int, rarest: int = 2) -
             F.sequence(F.greatest(F.lit(0), F.col("place") - width + 1), F.least(F.col("place"), F.size("item_words") - width))
         ).alias("start"),
     )
+    if not exact:
+        spread = spread.where("frequency > 0")
     per_window = Window.partitionBy("item", "start")
     ranked = spread.select(
         "*",
@@ -116,7 +121,7 @@ def proximity_matches(items: DataFrame, index: DataFrame, window: int = 13, slac
 
     Finds reworded passages that exact matching misses.
     """
-    anchors = stored(_anchors(items, index, window), "anchors")
+    anchors = stored(_anchors(items, index, window, exact=False), "anchors")
     near = index.join(anchors, "word").join(items.select("item", "item_id"), "item").select(
         "doc_id", "text_key", "item_id", "place", (F.col("position") - F.col("place")).alias("offset")
     )
