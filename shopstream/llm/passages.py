@@ -2,9 +2,9 @@
 
 A byte goes if it lies in a string of ``LENGTH`` bytes that also starts in a
 document with a smaller id. Comparing every suffix of the corpus would move it
-many times over, so suffixes are first thinned: in each ``LENGTH`` bytes the
-``GRAM``-byte string with the least hash is an anchor. Equal strings have equal
-anchors, so only suffixes around anchors that several documents share can match.
+many times over, so suffixes are first thinned: each ``LENGTH`` bytes belong to
+the ``GRAM``-byte string in them with the least hash, their anchor. Equal strings
+have equal anchors, so only suffixes at anchors that several texts share can match.
 Those are sorted by the polynomial hashes of their first ``LENGTH`` bytes,
 updated from one start to the next, and neighbours with equal hashes are
 compared byte by byte before anything is removed.
@@ -34,6 +34,7 @@ TEXT_GROUP, ANCHOR_GROUP = 4 << 20, 16 << 20
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
+_NONE = np.iinfo(np.uint64).max
 
 
 def _powers(base: int, count: int) -> np.ndarray:
@@ -53,37 +54,46 @@ def _sliding(values: np.ndarray, pick: np.ufunc, fill: int) -> np.ndarray:
     return out[: len(values)]
 
 
-def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, position in it, and hash of every anchor."""
-    size = len(data)
-    if size < LENGTH:
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64)
-    prefix = np.concatenate([np.zeros(1, np.uint64), np.cumsum(data * _powers(_BASE, size), dtype=np.uint64)])
-    gram = (prefix[GRAM:] - prefix[:-GRAM]) * _powers(_INVERSE, size - GRAM + 1)
+def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Text number, place, and hash of every anchor, with the first and last
+    start of the strings that belong to it. Places count from the begin of ``data``."""
+    if len(data) < LENGTH:
+        none = np.empty(0, np.int64)
+        return none, none, np.empty(0, np.uint64), none, none
+    prefix = np.concatenate([np.zeros(1, np.uint64), np.cumsum(data * _powers(_BASE, len(data)), dtype=np.uint64)])
+    gram = (prefix[GRAM:] - prefix[:-GRAM]) * _powers(_INVERSE, len(data) - GRAM + 1)
     gram ^= gram >> np.uint64(32)
     gram *= _MIX
     gram ^= gram >> np.uint64(29)
+    place = np.arange(len(gram))
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[: len(gram)]
-    left = offsets[1:][text] - np.arange(len(gram))  # bytes to the end of the text
-    least = _sliding(gram, np.minimum, np.iinfo(np.uint64).max)
-    least[left < LENGTH] = 0
-    # An anchor is the least gram of some window that holds it.
-    reach = _sliding(least[::-1], np.maximum, 0)[::-1]
-    at = np.flatnonzero((gram == reach) & (left >= GRAM) & (reach > 0))
-    return text[at], at - offsets[text[at]], gram[at]
+    # The place in the lower half makes the leftmost of equal grams the least.
+    least = _sliding(gram >> np.uint64(32) << np.uint64(32) | place.astype(np.uint64), np.minimum, _NONE)
+    least[offsets[1:][text] - place < LENGTH] = _NONE
+    first = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
+    last = np.append(first[1:], len(least)) - 1
+    held = least[first] != _NONE
+    first, last = first[held], last[held]
+    at = (least[first] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    return text[at], at, gram[at] * _MIX, first, last
 
 
-def _contexts(data: np.ndarray, begin: np.ndarray, end: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """The CONTEXT bytes from STARTS - 1 before each anchor; zeros outside the text."""
+def _split_hash(gram: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray]:
+    """Group of an anchor and the number that tells it from others there."""
+    return (gram >> np.uint64(32)).astype(np.int64) % groups, gram.astype(np.uint32)
+
+
+def _contexts(data: np.ndarray, at: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The CONTEXT bytes from STARTS - 1 before each anchor; zeros outside the strings that belong to it."""
     place = (at - (STARTS - 1))[:, None] + np.arange(CONTEXT)
-    inside = (place >= begin[:, None]) & (place < end[:, None])
+    inside = (place >= first[:, None]) & (place < last[:, None] + LENGTH)
     return np.where(inside, data[np.clip(place, 0, len(data) - 1)], 0).astype(np.uint8)
 
 
 def earlier_starts(context: np.ndarray, first: np.ndarray, last: np.ndarray, owner: np.ndarray) -> np.ndarray:
     """For each anchor, a bit per start whose LENGTH bytes begin in a document with a smaller id too.
 
-    ``first`` and ``last`` bound the starts that lie within the text."""
+    ``first`` and ``last`` bound the starts that belong to the anchor."""
     found = np.zeros(len(context), np.uint32)
     code = np.zeros(len(context), np.uint64)
     base, top = np.uint64(_BASE), np.uint64(pow(_BASE, LENGTH - 1, 1 << 64))
@@ -122,6 +132,11 @@ def _packed(groups: np.ndarray, columns: dict[str, np.ndarray], names: list[str]
     return pa.RecordBatch.from_pydict(rows)
 
 
+def _identity(keys: np.ndarray, groups: np.ndarray, gram: np.ndarray) -> np.ndarray:
+    """One number for an anchor of a text; a chance match only costs a comparison."""
+    return keys.view(np.uint64) * _MIX ^ (groups.astype(np.uint64) << np.uint64(32) | gram)
+
+
 def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     """Return ``doc_id, n_bytes, n_removed, n_spans, kept`` for every row; ``kept``
     holds the remaining bytes."""
@@ -134,57 +149,57 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
 
     def find(batches):
         for batch in batches:
-            ids, keys = batch["doc_id"].fill_null(last_id).to_numpy(), batch["key"].to_numpy()
+            keys = batch["key"].to_numpy()
             row = 0
             for data, offsets in utf8_pieces(batch["text"]):
-                text, place, gram = anchors(data, offsets)
-                yield _packed(
-                    (gram >> np.uint64(32)).astype(np.int64) % anchor_groups,
-                    {"gram": gram.astype(np.uint32), "owner": ids[row + text], "keys": keys[row + text], "place": place.astype(np.int32)},
-                    ["anchors"],
-                )
+                text, _, gram, _, _ = anchors(data, offsets)
+                group, number = _split_hash(gram, anchor_groups)
+                yield _packed(group, {"gram": number, "keys": keys[row + text]}, ["anchors"])
                 row += len(offsets) - 1
 
     def share(table: pa.Table) -> pa.Table:
-        gram, owner = _joined(table, "gram", np.uint32), _joined(table, "owner", np.int64)
+        gram, keys = _joined(table, "gram", np.uint32), _joined(table, "keys", np.int64)
         order = np.argsort(gram, kind="stable")
-        run = np.flatnonzero(np.append(True, np.diff(gram[order]) != 0)) if len(order) else np.empty(0, int)
-        if not len(run):
-            return pa.table({"texts": pa.array([], pa.int64()), "keys": pa.array([], pa.binary()), "place": pa.array([], pa.binary()), "anchors": pa.array([], pa.int64())})
-        sizes = np.diff(np.append(run, len(order)))
-        several = np.minimum.reduceat(owner[order], run) < np.maximum.reduceat(owner[order], run)
-        chosen = order[np.repeat(several, sizes)]
-        keys = _joined(table, "keys", np.int64)[chosen]
-        rows = _packed(keys % text_groups, {"keys": keys, "place": _joined(table, "place", np.int32)[chosen]}, ["texts"])
+        gram, keys = gram[order], keys[order]
+        run = np.flatnonzero(np.append(True, gram[1:] != gram[:-1])) if len(gram) else np.empty(0, int)
+        several = np.zeros(len(gram), bool)
+        if len(run):
+            several = np.repeat(np.minimum.reduceat(keys, run) < np.maximum.reduceat(keys, run), np.diff(np.append(run, len(gram))))
+        rows = _packed(keys[several] % text_groups, {"keys": keys[several], "gram": gram[several]}, ["texts"])
         return pa.Table.from_batches([rows]).append_column("anchors", pa.array([table["anchors"][0].as_py()] * rows.num_rows, pa.int64()))
 
     def surround(texts: pa.Table, shared: pa.Table) -> pa.Table:
-        out = {"anchors": [], "keys": [], "place": [], "owner": [], "first": [], "last": [], "context": []}
-        if texts.num_rows and shared.num_rows:
-            keys, ids = texts["key"].to_numpy(), texts["doc_id"].fill_null(last_id).to_numpy()
-            data, offsets = next(utf8_pieces(texts["text"].combine_chunks(), 1 << 62))
-            order = np.argsort(keys, kind="stable")
-            for number, key_bytes, place_bytes in zip(*(shared[c].to_pylist() for c in ("anchors", "keys", "place"))):
-                wanted, place = np.frombuffer(key_bytes, np.int64), np.frombuffer(place_bytes, np.int32)
-                row = order[np.searchsorted(keys, wanted, sorter=order)]
-                begin, end = offsets[row], offsets[row + 1]
-                start = place - (STARTS - 1)
-                for name, value in {
-                    "anchors": number,
-                    "keys": key_bytes,
-                    "place": place_bytes,
-                    "owner": ids[row].tobytes(),
-                    "first": np.maximum(0, -start).astype(np.int8).tobytes(),
-                    "last": np.minimum(STARTS - 1, end - begin - LENGTH - start).astype(np.int8).tobytes(),
-                    "context": _contexts(data, begin, end, begin + place).tobytes(),
-                }.items():
-                    out[name].append(value)
-        return pa.table({n: pa.array(v, pa.int64() if n == "anchors" else pa.binary()) for n, v in out.items()})
+        keys, ids = texts["key"].to_numpy(), texts["doc_id"].fill_null(last_id).to_numpy()
+        groups = np.repeat(shared["anchors"].to_numpy(), [len(k) // 8 for k in shared["keys"].to_pylist()])
+        wanted = _identity(_joined(shared, "keys", np.int64), groups, _joined(shared, "gram", np.uint32))
+        row, out = 0, []
+        for data, offsets in utf8_pieces(texts["text"].combine_chunks()) if len(wanted) else ():
+            text, at, gram, first, last = anchors(data, offsets)
+            group, number = _split_hash(gram, anchor_groups)
+            chosen = np.flatnonzero(np.isin(_identity(keys[row + text], group, number), wanted))
+            text, at, first, last = text[chosen], at[chosen], first[chosen], last[chosen]
+            begin = at - (STARTS - 1)
+            columns = {
+                "keys": keys[row + text],
+                "place": (at - offsets[text]).astype(np.int32),
+                "owner": ids[row + text],
+                "first": (first - begin).astype(np.int8),
+                "last": (last - begin).astype(np.int8),
+                "context": _contexts(data, at, first, last),
+            }
+            out.append(_packed(group[chosen], columns, ["anchors"]))
+            row += len(offsets) - 1
+        kinds = [("anchors", pa.int64()), *((c, pa.binary()) for c in ("keys", "place", "owner", "first", "last", "context"))]
+        found = pa.Table.from_batches(out, pa.schema(kinds))
+        packed = [pa.compress(c, "zstd", asbytes=True) for c in found["context"].to_pylist()]
+        return found.set_column(6, "context", pa.array(packed, pa.binary()))
 
     def match(table: pa.Table) -> pa.Table:
         keys = _joined(table, "keys", np.int64)
+        sizes = [len(k) // 8 * CONTEXT for k in table["keys"].to_pylist()]
+        context = b"".join(pa.decompress(c, n, "zstd", asbytes=True) for c, n in zip(table["context"].to_pylist(), sizes))
         starts = earlier_starts(
-            _joined(table, "context", np.uint8).reshape(-1, CONTEXT), _joined(table, "first", np.int8), _joined(table, "last", np.int8), _joined(table, "owner", np.int64)
+            np.frombuffer(context, np.uint8).reshape(-1, CONTEXT), _joined(table, "first", np.int8), _joined(table, "last", np.int8), _joined(table, "owner", np.int64)
         )
         hit = np.flatnonzero(starts)
         columns = {"keys": keys[hit], "place": _joined(table, "place", np.int32)[hit], "starts": starts[hit]}
@@ -210,8 +225,8 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
         kinds = [pa.int64()] * 4 + [pa.binary()]
         return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    found = keyed.select("doc_id", "key", "text").mapInArrow(find, "anchors long, gram binary, owner binary, keys binary, place binary")
-    shared = found.groupBy("anchors").applyInArrow(share, "texts long, keys binary, place binary, anchors long")
+    found = keyed.select("key", "text").mapInArrow(find, "anchors long, gram binary, keys binary")
+    shared = found.groupBy("anchors").applyInArrow(share, "texts long, keys binary, gram binary, anchors long")
     around = keyed.groupBy("texts").cogroup(shared.groupBy("texts")).applyInArrow(
         surround, "anchors long, keys binary, place binary, owner binary, first binary, last binary, context binary"
     )
