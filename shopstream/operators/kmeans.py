@@ -573,6 +573,15 @@ def history_frame(spark: SparkSession, results: list[BatchResult]) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+def latest_version(history: DataFrame) -> KMeansModel | None:
+    """The newest model of a stored history (see :func:`history_frame`), if any."""
+    newest = history.agg(F.max("batch_id")).first()[0]
+    if newest is None:
+        return None
+    rows = history.where(F.col("batch_id") == newest).orderBy("cluster_id").collect()
+    return KMeansModel(tuple(tuple(r["center"]) for r in rows), tuple(r["weight"] for r in rows))
+
+
 def _lloyd_round_arrow(points: DataFrame, features: list[str], scales: list[int], current: KMeansModel, previous: KMeansModel | None):
     """One batch k-means round in Arrow batches: per centre the count and
     exact scaled sums under ``current``, and how many points changed centre

@@ -15,6 +15,7 @@ from shopstream.plans.feed_sql import DECODED_EXPORTS, DECODED_FEED, SALES_COLUM
 from shopstream.plans.segment_reports import segment_feed
 from shopstream.plans.segmentation import segment_batches
 from shopstream.schema import EXPORT_HEADER, HOME_COUNTRY, KMEANS_FEATURES, SALES_FIELDS
+from shopstream.session import new_run_dir, shared_root
 from shopstream.sources.feed import lines_to_messages, table_path
 
 LINE_KEY = ["path", "line_number"]
@@ -47,39 +48,66 @@ def export_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decoded.where(F.col("cause").isNotNull()).select(*LINE_KEY, "line", F.col("cause").alias("reason"))
 
 
+def replay_messages(lines: DataFrame, topic_partitions: int = 1) -> DataFrame:
+    """Data lines as messages in the order to send them.
+
+    A topic keeps order only within a partition and for one producer, so all
+    lines of a file go to one ``partition`` of the topic and, sorted, through
+    one task; different files go in parallel.
+    """
+    data = lines.where(F.col("line_number") > 0)
+    target = F.pmod(F.xxhash64("path"), F.lit(topic_partitions)).cast("int")
+    return lines_to_messages(data.withColumn("partition", target)).repartition("path").sortWithinPartitions(*LINE_KEY)
+
+
 def replay_exports_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One keyless message per data line of every file, header skipped.
 
-    ``sources.feed.publish_to_kafka`` sends the ``key``/``value`` columns of
-    ``lines_to_messages`` to the topic; line order within a file is kept by
-    writing the rows sorted on (path, line_number).
+    ``sources.feed.publish_to_kafka`` sends ``replay_messages`` to a topic.
     """
-    lines = read_export_lines(spark, tables_dir).where(F.col("line_number") > 0)
-    messages = lines_to_messages(lines)
+    messages = replay_messages(read_export_lines(spark, tables_dir))
     return messages.select(*LINE_KEY, F.col("value").cast("string").alias("value"))
 
 
 REPLAY_EXPORTS_TO_TOPIC_SQL = "SELECT path, line_number, line || chr(10) AS value FROM export_lines WHERE line_number > 0"
 
 
-def duplicate_export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Files whose lines equal another file's, line by line.
+def line_hashes() -> list[Column]:
+    """Sums of two independent hashes over a file's numbered lines."""
+    hashes = [F.xxhash64("line_number", "line"), F.hash("line", "line_number")]
+    return [F.sum(h.cast("decimal(38,0)")) for h in hashes]
+
 
-    Each file gets a fingerprint: its line count and two independent sums of
-    per-line hashes of (line_number, line). Files with equal fingerprints are
-    equal (a false match needs a 96-bit collision); no pairs are formed.
+def equal_files(lines: DataFrame, fingerprint: list[Column] | None = None) -> DataFrame:
+    """(path, original, lines) of files that equal another file line by line.
+
+    Files with equal line counts and fingerprints are candidates, and every
+    candidate's lines are compared with those of the first file of its group.
+    Those that differ after all are grouped again without it, so the
+    fingerprint affects the speed and never the result. No pairs are formed.
     """
-    lines = read_export_lines(spark, tables_dir)
-    h1 = F.xxhash64("line_number", "line").cast("decimal(38,0)")
-    h2 = F.hash("line", "line_number").cast("decimal(38,0)")
-    prints = lines.groupBy("path").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum(h1).alias("_h1"), F.sum(h2).alias("_h2")
-    )
-    groups = prints.groupBy("lines", "_h1", "_h2").agg(F.min("path").alias("original"), F.count(F.lit(1)).alias("_files"))
-    return (
-        prints.join(groups.where(F.col("_files") > 1), ["lines", "_h1", "_h2"])
-        .select("path", "original", "lines")
-    )
+    shared_root(lines.sparkSession)
+    prints = lines.groupBy("path").agg(F.count(F.lit(1)).alias("lines"), F.array(*(fingerprint or line_hashes())).alias("_print"))
+    rest, found = prints.checkpoint(), None
+    while True:
+        groups = rest.groupBy("lines", "_print").agg(F.min("path").alias("original"), F.count(F.lit(1)).alias("_files"))
+        pairs = rest.join(groups.where(F.col("_files") > 1), ["lines", "_print"]).checkpoint()
+        first = lines.select(F.col("path").alias("_path"), F.col("line_number").alias("_number"), F.col("line").alias("_line"))
+        same_line = (F.col("original") == F.col("_path")) & F.col("line_number").eqNullSafe(F.col("_number")) & F.col("line").eqNullSafe(F.col("_line"))
+        copies = pairs.where(F.col("path") != F.col("original")).select("path", "original")
+        differing = lines.join(copies, "path").join(first, same_line, "left_anti").select("path").distinct().checkpoint()
+        equal = pairs.join(differing, "path", "left_anti").select("path", "original", "lines")
+        found = equal if found is None else found.unionByName(equal)
+        if differing.isEmpty():
+            break
+        rest = rest.join(differing, "path", "left_semi").checkpoint()
+    shared = found.groupBy("original").agg(F.count(F.lit(1)).alias("_files")).where(F.col("_files") > 1)
+    return found.join(shared, "original", "left_semi").select("path", "original", "lines")
+
+
+def duplicate_export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export files that need not be loaded, as another file has the same lines."""
+    return equal_files(read_export_lines(spark, tables_dir))
 
 
 DUPLICATE_EXPORT_FILES_SQL = """
@@ -111,8 +139,15 @@ def segment_export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def label_with_stored_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Home export lines labelled with the feed model's latest version."""
-    latest = segment_feed(spark, tables_dir).results[-1].model
+    """Home export lines labelled with the latest stored version of the feed's model."""
+    store = new_run_dir(spark, "model")
+    segment_feed(spark, tables_dir).history.write.parquet(store)
+    return label_exports(spark, tables_dir, spark.read.parquet(store))
+
+
+def label_exports(spark: SparkSession, tables_dir: str, versions: DataFrame) -> DataFrame:
+    """Home export lines labelled with the newest of the stored model ``versions``."""
+    latest = km.latest_version(versions) or km.seed_model()
     rows = decode_exports(spark, tables_dir).where(
         F.col("Description").isNotNull() & (F.col("Country") == F.lit(HOME_COUNTRY))
     )
@@ -176,7 +211,7 @@ UNION ALL SELECT idx + 1, body FROM encoded
 """
 
 
-def csv_export_indexed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def indexed_export_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All decoded rows as the lines of one indexed export, header first."""
     ranked = _ranked_feed_rows(spark, tables_dir)
     body = ranked.select((F.col("row_index") + 1).alias("line_number"), encode_line(F.col("row_index")).alias("line"))
@@ -184,8 +219,23 @@ def csv_export_indexed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return header.unionByName(body)
 
 
+def csv_export_indexed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the indexed export to the shared folder and return its lines."""
+    lines = indexed_export_lines(spark, tables_dir)
+    write_indexed_export(lines, new_run_dir(spark, "indexed-export"))
+    return lines
+
+
 def write_indexed_export(lines: DataFrame, path: str) -> None:
-    """Write export lines as ordered text parts: part 0 starts with the
-    header and concatenating the parts in name order gives the file."""
+    """Write export lines as ordered text parts in a new folder: part 0 starts
+    with the header and concatenating the parts in name order gives the file."""
     ordered = lines.repartitionByRange("line_number").sortWithinPartitions("line_number")
-    ordered.select("line").write.mode("overwrite").text(path)
+    ordered.select("line").write.text(path)
+
+
+def write_exports_by_file(lines: DataFrame, path: str) -> None:
+    """Write the lines of many exports to a new folder, each export as ordered
+    text parts in a folder of its own named by its ``path``."""
+    named = lines.withColumn("path", F.coalesce("path", F.lit("")))
+    ordered = named.repartitionByRange(*LINE_KEY).sortWithinPartitions(*LINE_KEY)
+    ordered.select("path", "line").write.partitionBy("path").text(path)

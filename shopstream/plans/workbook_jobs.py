@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from shopstream.functions.encode import csv_text
 from shopstream.operators.indexing import dense_index
+from shopstream.plans.export_jobs import write_exports_by_file
 from shopstream.plans.segmentation import segment_batches
 from shopstream.schema import HOME_COUNTRY, SALES_FIELDS
+from shopstream.session import new_run_dir
 from shopstream.sources.feed import table_path
 from shopstream.sources.workbooks import COLUMNS, FIELD_COLUMN, read_sheet_files, sheet_cells
 
@@ -129,6 +131,14 @@ def _customer_text() -> Column:
 
 
 def workbook_to_indexed_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write one indexed CSV export per workbook to the shared folder and
+    return their lines."""
+    lines = workbook_lines(spark, tables_dir)
+    write_exports_by_file(lines, new_run_dir(spark, "workbook-exports"))
+    return lines
+
+
+def workbook_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each workbook's first sheet as the lines of an indexed CSV export."""
     cells = workbook_cells(spark, tables_dir)
     cells = cells.where(F.col("row_pos") >= 0)

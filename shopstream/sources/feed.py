@@ -90,9 +90,10 @@ def lines_to_messages(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def publish_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
-    """Write keyless messages to a topic through Spark's Kafka sink."""
+    """Write keyless messages to a topic through Spark's Kafka sink, each to the
+    topic partition that a ``partition`` column names, if there is one."""
     (
-        messages.select("key", "value")
+        messages.select("key", "value", *[c for c in messages.columns if c == "partition"])
         .write.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("topic", topic)

@@ -41,7 +41,7 @@ from shopstream.plans.segmentation import require_features
 from shopstream.schema import BATCH_SECONDS, HOME_COUNTRY, KMEANS_DECAY, KMEANS_FEATURES, SALES_FIELDS, SALES_TYPES
 from shopstream.sources.feed import STREAM_COLUMNS, distinct_records
 from shopstream.streaming.batching import WindowRelease, number_epoch_windows
-from shopstream.streaming.sinks import keyed_merge, overwrite_partitions, path_exists, replace_table
+from shopstream.streaming.sinks import newest_rows, overwrite_partitions, path_exists, replace_table
 
 HOME_COLUMNS = ["batch_id", *rec.KEY, *SALES_FIELDS[:-1], "prediction"]
 OTHER_COLUMNS = ["batch_id", *rec.KEY, *SALES_FIELDS]
@@ -75,8 +75,8 @@ class SegmentationStream:
 
     ``mode`` is ``accumulate`` (every batch adds its rows, idempotently),
     ``snapshot`` (every batch replaces the home and other tables, as the
-    replaced system did) or ``merge`` (rows are merged into key-partitioned
-    tables on ``(src_partition, src_offset)``).
+    replaced system did) or ``merge`` (as ``accumulate``, and readers see only
+    the newest row of each ``(src_partition, src_offset)``).
     """
 
     def __init__(
@@ -168,7 +168,9 @@ class SegmentationStream:
         df = self._read(table)
         if df is None:
             raise FileNotFoundError(self.path(table))
-        return df.drop("epoch_id", "batch_group", "_range")
+        if self.mode == "merge" and table in ("home", "other"):
+            df = newest_rows(df, rec.KEY, ["epoch_id", "batch_group"])
+        return df.drop("epoch_id", "batch_group")
 
     # --- the micro-batch handler ----------------------------------------------
     def process(self, batch: DataFrame, epoch_id: int) -> None:
@@ -221,8 +223,7 @@ class SegmentationStream:
         model = self._read("model")
         if model is None:
             return self.init
-        newest = model.agg(F.max("batch_id")).first()[0]
-        return self.init if newest is None else self._stored_model(newest)
+        return km.latest_version(model) or self.init
 
     def _committed(self, base: int, n: int) -> set[int]:
         model = self._read("model")
@@ -302,8 +303,6 @@ class SegmentationStream:
             if group < 0:
                 return  # a snapshot shows the newest batch only
             replace_table(df.where(F.col("batch_id") == last_batch), path)
-        elif self.mode == "merge" and table in ("home", "other"):
-            keyed_merge(df, path, rec.KEY)
         else:
             tagged = df.withColumn("epoch_id", F.lit(epoch_id).cast("long")).withColumn(
                 "batch_group", F.lit(group).cast("long")

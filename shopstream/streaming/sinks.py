@@ -1,19 +1,15 @@
 """Idempotent writes for micro-batch jobs.
 
 Spark may run a micro-batch again after a failure, so every write here can be
-repeated without adding rows: it replaces the partitions it owns, replaces
-the whole table, or merges on a key.
+repeated without adding rows: it replaces the partitions it owns, the whole
+table, or the rows of a key in a relational table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Offsets per file partition of a keyed table: a batch touches only the
-# newest range of each topic partition, so a merge rewrites little.
-RANGE_BITS = 20
-
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -37,23 +33,16 @@ def replace_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def keyed_merge(batch: DataFrame, path: str, key: list[str], range_col: str = "src_offset") -> None:
-    """Insert new keys and replace the rows of known keys.
+def newest_rows(table: DataFrame, key: list[str], version: list[str]) -> DataFrame:
+    """One row per ``key``: the one with the highest ``version``.
 
-    The table is partitioned by the first key column and a range of
-    ``range_col``; only the partitions the batch touches are read, merged and
-    rewritten. The merged rows are checkpointed before the rewrite, because a
-    table cannot be overwritten by a plan that still reads it.
+    A keyed table keeps every merged batch as a version of its own, written
+    with :func:`overwrite_partitions`. A merge therefore never rewrites rows of
+    earlier batches, and a failure while writing can only affect the batch
+    that is written again. Filters on the key reach the scan.
     """
-    spark = batch.sparkSession
-    part_cols = [key[0], "_range"]
-    batch = batch.withColumn("_range", F.shiftright(F.col(range_col), RANGE_BITS))
-    if path_exists(spark, path):
-        current = spark.read.parquet(path)
-        touched = batch.select(*part_cols).distinct()
-        kept = current.join(touched, part_cols, "left_semi").join(batch.select(*key), key, "left_anti")
-        batch = kept.unionByName(batch).checkpoint(eager=True)
-    overwrite_partitions(batch, path, part_cols)
+    newest = Window.partitionBy(*key).orderBy(*[F.col(v).desc() for v in version])
+    return table.withColumn("_age", F.row_number().over(newest)).where(F.col("_age") == 1).drop("_age")
 
 
 def jdbc_merge(
