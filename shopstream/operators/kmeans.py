@@ -36,7 +36,7 @@ solved in chunks of bounded length.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from decimal import Decimal
+from fractions import Fraction
 from functools import reduce
 from operator import add
 
@@ -136,16 +136,6 @@ def apply_update(
     return KMeansModel(tuple(tuple(x) for x in c), tuple(w)), split
 
 
-def exact_feature(df: DataFrame, name: str) -> Column:
-    """A feature as an exact decimal, so sums do not depend on row order."""
-    dtype = df.schema[name].dataType
-    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
-        return F.col(name).cast(T.DecimalType(20, 0))
-    if isinstance(dtype, T.DecimalType):
-        return F.col(name)
-    return F.col(name).cast(T.DecimalType(28, 10))
-
-
 def training_points(rows: DataFrame, features: list[str], batch_col: str = "batch_id") -> DataFrame:
     """Weighted distinct training points: (batch_id, features..., _n).
 
@@ -197,47 +187,56 @@ def centre_refs(k: int, dim: int) -> list[list[Column]]:
 PARTIALS_TO_DRIVER = 200_000
 
 
-def _integer_scale(df: DataFrame, name: str) -> int | None:
-    """Decimal places that make a feature an exact integer, or None.
+#: Every finite double is a whole number of these parts of one.
+FLOAT_PARTS = 1 << 1126
 
-    Integers and short decimals fit 64-bit integers; floating-point features
-    are taken at 10 places (their shortest decimal form, rounded), which
-    needs arbitrary-precision sums.
-    """
+
+def _parts(df: DataFrame, name: str) -> int:
+    """How many parts of one make every value of a feature a whole number."""
     dtype = df.schema[name].dataType
-    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
-        return 0
-    if isinstance(dtype, T.DecimalType) and dtype.scale <= 10:
-        return dtype.scale
+    if isinstance(dtype, T.DecimalType):
+        return 10**dtype.scale
     if isinstance(dtype, (T.FloatType, T.DoubleType)):
-        return WIDE_SCALE
-    return None
+        return FLOAT_PARTS
+    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        return 1
+    raise ValueError(f"feature {name} is not a number but {dtype.simpleString()}")
 
 
-# Decimal places for floating-point features in exact sums.
-WIDE_SCALE = 10
+def _exact_column(df: DataFrame, name: str) -> Column:
+    """The feature as :func:`whole_numbers` takes it: a long, the digits of a
+    wide decimal, or a double (NULL when it is not finite)."""
+    dtype, value = df.schema[name].dataType, F.col(name)
+    if isinstance(dtype, (T.FloatType, T.DoubleType)):
+        return F.when(F.abs(value.cast("double")) < F.lit(float("inf")), value.cast("double"))
+    if isinstance(dtype, T.DecimalType) and (dtype.precision > 12 or dtype.scale > 6):
+        return value.cast("string")
+    return (value * F.lit(_parts(df, name))).cast("long")
 
 
-def _is_narrow(df: DataFrame, name: str, scale: int) -> bool:
-    dtype = df.schema[name].dataType
-    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
-        return True
-    return isinstance(dtype, T.DecimalType) and dtype.precision - dtype.scale <= 12 and scale <= 6
+def whole_numbers(column, parts: int) -> np.ndarray:
+    """A column of features as exact whole numbers of ``parts`` of one."""
+    if parts == FLOAT_PARTS:
+        fraction, exponent = np.frexp(column.to_numpy(np.float64))
+        digits = (fraction * 2.0**53).astype(np.int64)
+        return np.array([int(d) << (int(e) + 1073) for d, e in zip(digits, exponent)], dtype=object)
+    if column.dtype == object:
+        return np.array([int(Fraction(v) * parts) for v in column], dtype=object)
+    return column.to_numpy(np.int64)
 
 
-def _scaled_text(df: DataFrame, name: str, scale: int, alias: str) -> Column:
-    """The feature times ``10 ** scale`` as exact integer text; NULL when it
-    does not fit 38 digits."""
-    exact = F.col(name).try_cast(T.DecimalType(38, scale))
-    return (exact * F.lit(10**scale)).try_cast(T.DecimalType(38, 0)).cast("string").alias(alias)
+def exact_dot(values: np.ndarray, counts: np.ndarray) -> str:
+    """The exact sum of ``values * counts``, as text."""
+    if values.dtype != object and float(np.abs(values).max(initial=0)) * float(counts.sum()) < 9.0e18:
+        return str(int(np.dot(values, counts)))
+    return str(sum(int(v) * int(n) for v, n in zip(values, counts)))
 
 
 @dataclass
 class BatchStats:
     """What one batch's points give under a guessed model.
 
-    ``sums`` are exact scaled integers (feature times ``10 ** scale``) when
-    ``scales`` is set, else floats. ``uncertain`` lists the points whose
+    ``sums`` are exact whole numbers of ``parts`` of one. ``uncertain`` lists the points whose
     margin is below the threshold asked for: (guessed centre, count, exact
     scaled coordinates, double coordinates); ``margin`` is the smallest margin
     of the other points. ``overflow`` means some uncertain points were not
@@ -249,12 +248,10 @@ class BatchStats:
     margin: float = float("inf")
     uncertain: list = field(default_factory=list)
     overflow: bool = False
-    scales: list[int] | None = None
+    parts: list[int] = field(default_factory=list)
 
     def float_sums(self) -> list[list[float]]:
-        if self.scales is None:
-            return self.sums
-        return [[float(Decimal(v).scaleb(-sc)) for v, sc in zip(row, self.scales)] for row in self.sums]
+        return [[v / p for v, p in zip(row, self.parts)] for row in self.sums]
 
 
 def batch_statistics(
@@ -270,22 +267,16 @@ def batch_statistics(
     rounding allowance) and the points whose margin is below the batch's
     threshold. One Spark job for all batches.
 
-    Features that are integers or short decimals are summed as exact scaled
-    integers inside Arrow batches, with the guesses shipped in the task
-    closure; other features take the pure SQL path (no uncertain points).
+    Features are summed as exact whole numbers inside Arrow batches, with the
+    guesses shipped in the task closure. Values that are not finite have no
+    distance and do not train.
     """
-    scales = [_integer_scale(points, f) for f in features]
-    if any(s is None for s in scales):
-        return _batch_statistics_sql(points, features, guesses)
-    return _batch_statistics_arrow(points, features, guesses, scales, thresholds or {}, uncertain_cap)
-
-
-def _batch_statistics_arrow(points, features, guesses, scales, thresholds, uncertain_cap):
     import pandas as pd
 
     from shopstream.session import ship_package
 
     ship_package(points.sparkSession)
+    thresholds = thresholds or {}
     any_model = next(iter(guesses.values()))
     k, dim = any_model.k, any_model.dim
     lo, hi = min(guesses), max(guesses)
@@ -293,13 +284,8 @@ def _batch_statistics_arrow(points, features, guesses, scales, thresholds, uncer
     taus = {int(b): float(t) for b, t in thresholds.items() if t > 0}
     n_parts = max(1, points.rdd.getNumPartitions())
     task_cap = max(100, uncertain_cap // n_parts)
-    narrow = [_is_narrow(points, f, s) for f, s in zip(features, scales)]
-    scaled = [
-        ((F.col(f) * F.lit(10**s)).cast("long") if s else F.col(f).cast("long")).alias(f"_x{i}")
-        if ok
-        else _scaled_text(points, f, s, f"_x{i}")
-        for i, (f, s, ok) in enumerate(zip(features, scales, narrow))
-    ]
+    parts = [_parts(points, f) for f in features]
+    scaled = [_exact_column(points, f).alias(f"_x{i}") for i, f in enumerate(features)]
     doubles = [F.col(f).cast("double").alias(f"_d{i}") for i, f in enumerate(features)]
     source = points.where(F.col("batch_id").between(lo, hi)).select("batch_id", "_n", *scaled, *doubles)
     source = source.where(reduce(lambda a, b: a & b, [F.col(f"_x{i}").isNotNull() for i in range(dim)]))
@@ -308,19 +294,6 @@ def _batch_statistics_arrow(points, features, guesses, scales, thresholds, uncer
         [f"_s{i} string" for i in range(dim)] + [f"_d{i} double" for i in range(dim)]
     )
 
-    def exact_dot(values, counts):
-        if values.dtype == object:
-            return str(int(np.dot(values, counts.astype(object))))
-        bound = float(np.abs(values).max(initial=0)) * float(counts.sum())
-        if bound < 9.0e18:
-            return str(int(np.dot(values, counts)))
-        return str(sum(int(v) * int(w) for v, w in zip(values, counts)))
-
-    def column(part, i):
-        if narrow[i]:
-            return part[f"_x{i}"].to_numpy(np.int64)
-        return np.array([int(v) for v in part[f"_x{i}"]], dtype=object)
-
     def partial(frames):
         budget = task_cap
         nan = [float("nan")] * dim
@@ -340,7 +313,7 @@ def _batch_statistics_arrow(points, features, guesses, scales, thresholds, uncer
                 near, second = np.sqrt(ordered[:, 0]), np.sqrt(ordered[:, min(1, k - 1)])
                 margin = second - near - 1e-9 * (1.0 + second)
                 n = part["_n"].to_numpy(np.int64)
-                xs = [column(part, i) for i in range(dim)]
+                xs = [whole_numbers(part[f"_x{i}"], parts[i]) for i in range(dim)]
                 unsure = margin < taus.get(int(b), 0.0)
                 count = int(unsure.sum())
                 if count:
@@ -360,28 +333,29 @@ def _batch_statistics_arrow(points, features, guesses, scales, thresholds, uncer
             if out:
                 yield pd.DataFrame(out, columns=names)
 
+    def combined(frames):
+        totals = {}
+        for pdf in frames:
+            single = pdf["_kind"].isin(["u", "o"])
+            yield pdf[single]
+            for row in pdf[~single].itertuples(index=False, name=None):
+                key, seen = row[:3], totals.get(row[:3])
+                if seen is not None:
+                    sums = [str(int(a or 0) + int(b or 0)) for a, b in zip(seen[5 : 5 + dim], row[5 : 5 + dim])]
+                    row = (*key, seen[3] + row[3], min(seen[4], row[4]), *sums, *row[5 + dim :])
+                totals[key] = row
+        yield pd.DataFrame(list(totals.values()), columns=names)
+
     partials = source.mapInPandas(partial, schema)
     if n_parts * (hi - lo + 1) * (k + 1) > PARTIALS_TO_DRIVER:
-        # Many tasks: combine the per-task rows in Spark first, so the driver
-        # receives one row per (batch, centre) plus the uncertain points.
-        point_id = F.when(F.col("_kind").isin("u", "o"), F.monotonically_increasing_id())
-        partials = (
-            partials.withColumn("_pid", point_id)
-            .groupBy("_kind", "batch_id", "_cluster", "_pid")
-            .agg(
-                F.sum("_m").alias("_m"),
-                F.min("_margin").alias("_margin"),
-                *[F.sum(F.col(f"_s{i}").try_cast("decimal(38,0)")).cast("string").alias(f"_s{i}") for i in range(dim)],
-                *[F.first(f"_d{i}").alias(f"_d{i}") for i in range(dim)],
-            )
-            .drop("_pid")
-        )
+        # Many tasks: the driver receives one row per (batch, centre) plus the uncertain points.
+        partials = partials.repartition("batch_id").mapInPandas(combined, schema)
     rows = partials.collect()
     out: dict[int, BatchStats] = {}
 
     def stats_of(b: int) -> BatchStats:
         if b not in out:
-            out[b] = BatchStats([0] * k, [[0] * dim for _ in range(k)], scales=list(scales))
+            out[b] = BatchStats([0] * k, [[0] * dim for _ in range(k)], parts=parts)
         return out[b]
 
     for row in rows:
@@ -402,56 +376,6 @@ def _batch_statistics_arrow(points, features, guesses, scales, thresholds, uncer
     return out
 
 
-def _batch_statistics_sql(
-    points: DataFrame,
-    features: list[str],
-    guesses: dict[int, KMeansModel],
-) -> dict[int, BatchStats]:
-    """Per batch and centre: count and exact vector sum of the points assigned
-    to the guessed model of their batch, and per batch the smallest margin
-    of any point: the gap between its second-nearest and nearest centre
-    distance, less a relative rounding allowance. One Spark job for all
-    batches."""
-    any_model = next(iter(guesses.values()))
-    k, dim = any_model.k, any_model.dim
-    lo, hi = min(guesses), max(guesses)
-    # One row per batch of a chunk of bounded length: safe to broadcast.
-    models = F.broadcast(models_frame(points.sparkSession, guesses))
-    feats = feature_doubles(features)
-    centres = centre_refs(k, dim)
-    label = nearest_centre(feats, centres)
-    ordered = F.sort_array(F.array(*[squared_distance(feats, c) for c in centres]))
-    near, second = F.sqrt(ordered[0]), F.sqrt(ordered[1])
-    margin = second - near - F.lit(1e-9) * (F.lit(1.0) + second)
-    exact = [exact_feature(points, f) for f in features]
-    weight = F.col("_n").cast(T.DecimalType(20, 0))
-    assigned = (
-        points.where(F.col("batch_id").between(lo, hi))
-        .join(models, "batch_id")
-        .select(
-            "batch_id",
-            label.alias("_cluster"),
-            "_n",
-            margin.alias("_margin"),
-            *[(e * weight).alias(f"_s{i}") for i, e in enumerate(exact)],
-        )
-    )
-    stats = assigned.groupBy("batch_id", "_cluster").agg(
-        F.sum("_n").alias("_m"),
-        F.min("_margin").alias("_margin"),
-        *[F.sum(f"_s{i}").alias(f"_s{i}") for i in range(dim)],
-    )
-    out: dict[int, BatchStats] = {}
-    for row in stats.collect():
-        b = row["batch_id"]
-        st = out.setdefault(b, BatchStats([0] * k, [[0.0] * dim for _ in range(k)]))
-        j = row["_cluster"]
-        st.counts[j] = int(row["_m"])
-        st.sums[j] = [float(Decimal(row[f"_s{i}"])) for i in range(dim)]
-        st.margin = min(st.margin, float(row["_margin"]))
-    return out
-
-
 def centre_shift(a: KMeansModel, b: KMeansModel) -> float:
     """Largest Euclidean distance between corresponding centres."""
     return max(
@@ -491,7 +415,7 @@ def solve_sequence(
             # ``current`` is the exact model before batch ``lo``.
             b = lo
             while b < chunk_hi:
-                st = stats.get(b) or BatchStats([0] * init.k, [[0] * init.dim for _ in range(init.k)])
+                st = stats.get(b) or BatchStats([0] * init.k, [[0] * init.dim for _ in range(init.k)], parts=[1] * init.dim)
                 if b > lo and current.centres != guesses[b].centres:
                     shift = centre_shift(current, guesses[b])
                     if st.overflow or not st.margin > 2.0 * shift * (1.0 + 1e-9):
@@ -539,7 +463,7 @@ def _reassign(st: BatchStats, model: KMeansModel) -> BatchStats:
             for i, v in enumerate(exact):
                 sums[guessed][i] -= v * n
                 sums[best][i] += v * n
-    return BatchStats(counts, sums, st.margin, [], False, st.scales)
+    return BatchStats(counts, sums, st.margin, [], False, st.parts)
 
 
 def label_with_models(rows: DataFrame, features: list[str], models: DataFrame, k: int, dim: int, label_col: str = "prediction") -> DataFrame:
@@ -582,7 +506,7 @@ def latest_version(history: DataFrame) -> KMeansModel | None:
     return KMeansModel(tuple(tuple(r["center"]) for r in rows), tuple(r["weight"] for r in rows))
 
 
-def _lloyd_round_arrow(points: DataFrame, features: list[str], scales: list[int], current: KMeansModel, previous: KMeansModel | None):
+def _lloyd_round_arrow(points: DataFrame, features: list[str], current: KMeansModel, previous: KMeansModel | None):
     """One batch k-means round in Arrow batches: per centre the count and
     exact scaled sums under ``current``, and how many points changed centre
     since ``previous``. Only k rows per task reach the driver."""
@@ -594,13 +518,8 @@ def _lloyd_round_arrow(points: DataFrame, features: list[str], scales: list[int]
     k, dim = current.k, current.dim
     cur = np.array(current.centres, dtype=np.float64)
     prev = None if previous is None else np.array(previous.centres, dtype=np.float64)
-    narrow = [_is_narrow(points, f, s) for f, s in zip(features, scales)]
-    scaled = [
-        ((F.col(f) * F.lit(10**s)).cast("long") if s else F.col(f).cast("long")).alias(f"_x{i}")
-        if ok
-        else _scaled_text(points, f, s, f"_x{i}")
-        for i, (f, s, ok) in enumerate(zip(features, scales, narrow))
-    ]
+    parts = [_parts(points, f) for f in features]
+    scaled = [_exact_column(points, f).alias(f"_x{i}") for i, f in enumerate(features)]
     doubles = [F.col(f).cast("double").alias(f"_d{i}") for i, f in enumerate(features)]
     source = points.select("_n", *scaled, *doubles).where(
         reduce(lambda a, b: a & b, [F.col(f"_x{i}").isNotNull() for i in range(dim)])
@@ -617,19 +536,6 @@ def _lloyd_round_arrow(points: DataFrame, features: list[str], scales: list[int]
             d[:, j] = acc
         return np.argmin(d, axis=1)
 
-    def exact_dot(values, counts):
-        if values.dtype == object:
-            return str(int(np.dot(values, counts.astype(object))))
-        bound = float(np.abs(values).max(initial=0)) * float(counts.sum())
-        if bound < 9.0e18:
-            return str(int(np.dot(values, counts)))
-        return str(sum(int(v) * int(w) for v, w in zip(values, counts)))
-
-    def column(pdf, i):
-        if narrow[i]:
-            return pdf[f"_x{i}"].to_numpy(np.int64)
-        return np.array([int(v) for v in pdf[f"_x{i}"]], dtype=object)
-
     def partial(frames):
         for pdf in frames:
             if not len(pdf):
@@ -638,7 +544,7 @@ def _lloyd_round_arrow(points: DataFrame, features: list[str], scales: list[int]
             n = pdf["_n"].to_numpy(np.int64)
             label = nearest(x, cur)
             moved = np.ones(len(x), dtype=bool) if prev is None else label != nearest(x, prev)
-            xs = [column(pdf, i) for i in range(dim)]
+            xs = [whole_numbers(pdf[f"_x{i}"], parts[i]) for i in range(dim)]
             out = []
             for j in np.unique(label):
                 sel = label == j
@@ -671,52 +577,14 @@ def lloyd_fit(
     counts and the number of rounds.
     """
     k, dim = init.k, init.dim
-    feats = feature_doubles(features)
-    exact = [exact_feature(points, f) for f in features]
-    weight = F.col("_n").cast(T.DecimalType(20, 0))
-    scales = [_integer_scale(points, f) for f in features]
-    centres = init
-    previous: KMeansModel | None = None
-    counts = [0] * k
-    rounds = 0
-    while rounds < max_rounds and all(sc is not None for sc in scales):
-        rounds += 1
-        counts, sums, changed = _lloyd_round_arrow(points, features, scales, centres, previous)
-        moved = [list(c) for c in centres.centres]
-        for j in range(k):
-            if counts[j]:
-                moved[j] = [float(Decimal(sums[j][i]).scaleb(-scales[i]) / Decimal(counts[j])) for i in range(dim)]
-        previous = centres
-        centres = KMeansModel(tuple(tuple(c) for c in moved), init.weights)
-        if previous is not None and rounds > 1 and changed == 0:
-            return centres, counts, rounds
-    if all(sc is not None for sc in scales):
-        return centres, counts, rounds
+    parts = [_parts(points, f) for f in features]
+    centres, previous = init, None
+    counts, rounds = [0] * k, 0
     while rounds < max_rounds:
         rounds += 1
-        label = nearest_centre(feats, literal_centres(centres))
-        if previous is None:
-            changed = F.lit(1)
-        else:
-            changed = (label != nearest_centre(feats, literal_centres(previous))).cast("long")
-        agg = (
-            points.select(label.alias("_cluster"), "_n", (changed * F.col("_n")).alias("_changed"), *[(e * weight).alias(f"_s{i}") for i, e in enumerate(exact)])
-            .groupBy("_cluster")
-            .agg(F.sum("_n").alias("_m"), F.sum("_changed").alias("_changed"), *[F.sum(f"_s{i}").alias(f"_s{i}") for i in range(dim)])
-            .collect()
-        )
-        counts = [0] * k
-        moved = [list(c) for c in centres.centres]
-        any_changed = previous is None
-        for row in agg:
-            j = row["_cluster"]
-            m = int(row["_m"])
-            counts[j] = m
-            if row["_changed"]:
-                any_changed = True
-            moved[j] = [float(Decimal(row[f"_s{i}"]) / Decimal(m)) for i in range(dim)]
-        previous = centres
-        centres = KMeansModel(tuple(tuple(c) for c in moved), init.weights)
-        if not any_changed:
+        counts, sums, changed = _lloyd_round_arrow(points, features, centres, previous)
+        moved = [[v / (p * n) for v, p in zip(row, parts)] if n else c for row, n, c in zip(sums, counts, centres.centres)]
+        previous, centres = centres, KMeansModel(tuple(tuple(c) for c in moved), init.weights)
+        if rounds > 1 and changed == 0:
             break
     return centres, counts, rounds
