@@ -16,7 +16,7 @@ from shopstream.plans.feed_sql import DECODED_FEED, REVENUE, SALES_COLUMNS
 from shopstream.schema import SALES_FIELDS
 from shopstream.session import new_run_dir
 from shopstream.sources.feed import distinct_records, read_feed, stream_feed
-from shopstream.streaming.segmentation import HOME_COLUMNS, OTHER_COLUMNS, SegmentationStream, StopPoint
+from shopstream.streaming.segmentation import HOME_COLUMNS, OTHER_COLUMNS, SegmentationStream, StopPoint, StopRequested
 from shopstream.streaming.sinks import read_in_ranges
 
 SERVING_HOME_COLUMNS = [*rec.KEY, *SALES_FIELDS[:-1], "prediction"]
@@ -50,8 +50,14 @@ def restart_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     first = SegmentationStream(spark, root, stop_at=stop, commit_every=group)
     try:
         first.run_to_end(stream_feed(spark, tables_dir))
-    except StreamingQueryException:
+    except StopRequested:
         pass
+    except StreamingQueryException as failure:
+        if StopRequested.__name__ not in str(failure):
+            raise
+    else:
+        if n_batches:
+            raise RuntimeError("the stream ended before its stop point")
     second = SegmentationStream(spark, root, commit_every=group)
     second.run_to_end(stream_feed(spark, tables_dir))
     return second.table("home").select(*HOME_COLUMNS)
