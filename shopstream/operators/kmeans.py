@@ -576,7 +576,19 @@ def lloyd_fit(
     assignment is detected exactly. Returns the model, the last round's
     counts and the number of rounds.
     """
-    k, dim = init.k, init.dim
+    _, centres, counts, rounds = _lloyd(points, features, init, max_rounds)
+    return centres, counts, rounds
+
+
+def last_assigning_model(points: DataFrame, features: list[str], init: KMeansModel, max_rounds: int = 100) -> KMeansModel:
+    """The centres that made the last assignment of ``lloyd_fit``."""
+    return _lloyd(points, features, init, max_rounds)[0]
+
+
+def _lloyd(
+    points: DataFrame, features: list[str], init: KMeansModel, max_rounds: int
+) -> tuple[KMeansModel, KMeansModel, list[int], int]:
+    k = init.k
     parts = [_parts(points, f) for f in features]
     centres, previous = init, None
     counts, rounds = [0] * k, 0
@@ -587,4 +599,4 @@ def lloyd_fit(
         previous, centres = centres, KMeansModel(tuple(tuple(c) for c in moved), init.weights)
         if rounds > 1 and changed == 0:
             break
-    return centres, counts, rounds
+    return previous or init, centres, counts, rounds

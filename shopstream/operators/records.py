@@ -71,8 +71,9 @@ def decode_text_column(
 def decode_records(records: DataFrame, keep: list[str | Column] = (), home: str = HOME_COUNTRY) -> DataFrame:
     """Strictly decode broker records.
 
-    Output: ``src_partition, src_offset``, the eight sales fields (NULL when
-    malformed), ``cause`` and ``state``, plus the ``keep`` columns.
+    Output: ``src_partition, src_offset``, the eight sales fields (of a
+    malformed record, those that could be read), ``cause`` and ``state``, plus
+    the ``keep`` columns.
     """
     text = F.col("value").cast("string")
     base = [F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"), *keep]

@@ -282,9 +282,12 @@ FROM decoded WHERE state IN ('home', 'other') GROUP BY Country
 
 def customer_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recency, frequency and monetary value per customer."""
-    rows = _with_description(decoded_feed(spark, tables_dir)).where(
-        F.col("CustomerID").isNotNull() & F.col("InvoiceDate").isNotNull()
-    )
+    return recency_frequency_monetary(_with_description(decoded_feed(spark, tables_dir)))
+
+
+def recency_frequency_monetary(lines: DataFrame) -> DataFrame:
+    """The three measures of every customer of the given sales lines."""
+    rows = lines.where(F.col("CustomerID").isNotNull() & F.col("InvoiceDate").isNotNull())
     per_customer = rows.groupBy("CustomerID").agg(
         F.max("InvoiceDate").alias("_last"),
         F.countDistinct(F.when(~F.col("InvoiceNo").startswith("C"), F.col("InvoiceNo"))).alias("frequency"),

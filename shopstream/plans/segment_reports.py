@@ -32,7 +32,13 @@ def batched_records(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, in
     return assign_batches(records, windows=windows, n_windows=n_batches), n_batches
 
 
-def segment_feed(spark: SparkSession, tables_dir: str, positional: bool = False) -> Segmentation:
+def segment_feed(
+    spark: SparkSession,
+    tables_dir: str,
+    positional: bool = False,
+    decay: float = KMEANS_DECAY,
+    time_unit: str = "batches",
+) -> Segmentation:
     """Label every home record of the feed with the model after its batch."""
     records, n_batches = batched_records(spark, tables_dir)
     if positional:
@@ -40,7 +46,7 @@ def segment_feed(spark: SparkSession, tables_dir: str, positional: bool = False)
         home = decoded.where(F.col("Description").isNotNull() & (F.col("Country") == F.lit(HOME_COUNTRY)))
     else:
         home = rec.route_home(rec.decode_records(records, keep=["batch_id"]))
-    return segment_batches(home, 0, n_batches)
+    return segment_batches(home, 0, n_batches, decay=decay, time_unit=time_unit)
 
 
 def home_points(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,6 +68,13 @@ def kmeans_model_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def kmeans_points_time_unit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The model after every micro-batch when weights decay per 1,000 training
+    points instead of per batch, so batch size does not decide how fast it forgets."""
+    history = segment_feed(spark, tables_dir, decay=KMEANS_DECAY ** (1 / 1000), time_unit="points").history
+    return history.select("batch_id", "cluster_id", F.col("center")[0].alias("x"), F.col("center")[1].alias("y"), "weight", "points")
+
+
 def kmeans_assign_seed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every home line labelled with its nearest seed centre."""
     home = rec.route_home(rec.decode_records(distinct_records(read_feed(spark, tables_dir), DECODE_COLUMNS)))
