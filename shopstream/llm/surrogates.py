@@ -18,8 +18,9 @@ Text outside entities is kept byte for byte; null stays null.
 from __future__ import annotations
 
 import hashlib
+import heapq
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -37,11 +38,27 @@ DIGITS, HEX = "0123456789", "0123456789abcdef"
 CLASS = {c: group for low in LETTERS for group in (low, low.upper()) for c in group if len(group) == len(low)} | dict.fromkeys(DIGITS, DIGITS)
 KEY_CLASS = dict.fromkeys("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567") | dict.fromkeys("0189", "0189")
 
+ADDRESS = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)"
+CARD = r"(?<!\w)\d{4}(?:\d{12}|(?: \d{4}){3}|(?:-\d{4}){3})(?!\w)"
+NATIONAL_PHONE = r"(?<![\w(])\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\w)"
+#: Digits after the country code, for countries whose numbers all have as many.
+PHONE_DIGITS = {"1|7|30|44|52|90|91": 10, "31|33|34|41|48|61|351|420": 9, "45|47": 8}
+#: Numbers of other lengths are groups of digits that end before an address, a card or another number.
+PHONE = "|".join([
+    *(rf"(?<![\w+])\+(?:{codes})(?:[ .()-]{{0,2}}\d){{{digits}}}(?!\w)" for codes, digits in PHONE_DIGITS.items()),
+    *(
+        rf"(?<![\w+])\+\d{{1,3}}[ .-]?\(?\d{{2,4}}\)?(?:[ .-]?(?!{stop})\d{{2,4}}){{2}}"
+        rf"(?:[ .-]?(?!{ADDRESS}|{CARD}|{NATIONAL_PHONE})\d{{2,4}}){{0,2}}(?!\w)"
+        for stop in (f"{ADDRESS}|{CARD}|{NATIONAL_PHONE}", ADDRESS)  # a number's own groups can look like a card
+    ),
+    NATIONAL_PHONE,
+])
+
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    "phone": r"(?<![\w+])\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\w)|(?<![\w(])\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\w)",
-    "address": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)",
-    "card": r"(?<!\w)\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?!\w)",
+    "phone": PHONE,
+    "address": ADDRESS,
+    "card": CARD,
     "access_key": r"(?<!\w)AKIA[A-Z0-9]{16}(?!\w)",
     "secret": r"(?i:(?<!\w)(?:password|passwd|secret|token|api_key))\s*[=:]\s*[\"']?[A-Za-z0-9_+/-]{8,}",
 }
@@ -115,8 +132,8 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
         last = (int(digits[-1]) - _luhn(digits[:-1]) + _luhn(body)) % 10
         fresh = iter(body + str(last))
         return re.sub(r"\d", lambda _: next(fresh), value)
-    if kind == "phone" and value.startswith("+"):
-        country = re.match(r"\+\d{1,3}(?=\D|$)|\+\d", value)[0]
+    if kind == "phone":
+        country = re.match(r"\+\d{1,3}(?=\D|$)|\+\d|", value)[0]
         return country + _by_class(value[len(country) :], CLASS, key, kind + country)
     if kind == "email":
         name, dot, top = value.rpartition(".")
@@ -129,6 +146,8 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
         return label + _by_class(body, dict.fromkeys(HEX, HEX) if set(body) <= set(HEX) else CLASS, key, kind)
     if kind == "name":
         return value if len(value) < 3 else _by_class(value[:-1], CLASS, key, kind + value[-1]) + value[-1]
+    if kind == "rest":
+        return _by_class(value, CLASS, key, kind)
     raise ValueError(f"unknown kind {kind}")
 
 
@@ -141,20 +160,43 @@ def replace_entities(text: str, stand_in: Callable[[str, str], str]) -> tuple[st
         return stand_in(kind, value)
 
     names = {part for m in NAME.finditer(text) for part in m[1].split(" ") if len(part) > 2}
-    spans = [(m.start(), m.end(), kind, m[0]) for kind, pattern in FINDERS.items() if _possible(kind, text) for m in pattern.finditer(text)]
+    finders = [(kind, pattern) for kind, pattern in FINDERS.items() if _possible(kind, text)]
     if names:  # later mentions without form of address are the same person
-        mention = re.compile(r"(?<!\w)(?:" + "|".join(map(re.escape, sorted(names))) + r")(?!\w)")
-        spans += [(m.start(), m.end(), "name", m[0]) for m in mention.finditer(text)]
-    if not spans:
-        return text, found
+        finders.append(("name", re.compile(r"(?<!\w)(?:" + "|".join(map(re.escape, sorted(names))) + r")(?!\w)")))
     out, at = [], 0
-    for start, end, kind, value in sorted(spans, key=lambda s: (s[0], -s[1])):
-        if start >= at:  # of overlapping entities the first and longest counts
-            out += [text[at:start], note(kind, value)]
-            at = end
+    for start, end, kind in _entities(text, finders):
+        out += [text[at:start], note(kind, text[start:end])]
+        at = end
     return "".join([*out, text[at:]]), found
 
 
+def _entities(text: str, finders: list[tuple[str, re.Pattern]]) -> Iterator[tuple[int, int, str]]:
+    """Start, end and kind of the entities in order. Of overlapping ones the first
+    and longest counts; the text after it is searched again, and what only the
+    others cover there is of the kind ``rest``."""
+    ahead: list[tuple[int, int, int]] = []
+
+    def search(finder: int, begin: int) -> None:
+        if match := finders[finder][1].search(text, begin):
+            heapq.heappush(ahead, (match.start(), -match.end(), finder))
+
+    for finder in range(len(finders)):
+        search(finder, 0)
+    at = covered = 0
+    while ahead:
+        start, end, finder = heapq.heappop(ahead)
+        if start < at:
+            covered = max(covered, -end)
+        else:
+            if any(c in CLASS for c in text[at : min(start, covered)]):
+                yield at, min(start, covered), "rest"
+            yield start, -end, finders[finder][0]
+            at = -end
+        search(finder, at)
+    if any(c in CLASS for c in text[at:covered]):
+        yield at, covered, "rest"
+
+
 def _possible(kind: str, text: str) -> bool:
     if kind == "email":
         return "@" in text
