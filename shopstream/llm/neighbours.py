@@ -4,10 +4,12 @@ A table hashes a vector by a few Gaussian (2-stable) projections, each cut into
 intervals; the intervals name its bucket. A near vector's projections scatter
 normally around the query's, so every bucket has an estimated chance of holding
 it. Each query visits the buckets in the order of that chance until their sum
-reaches the target, scores what they hold exactly, and merges the tables.
+reaches the target and they hold enough candidates for a full result, scores
+these exactly, and merges the tables.
 
 Largest inner product becomes smallest distance by one added coordinate that
-brings all candidates to one length. Equal vectors share a bucket whatever their
+brings candidates of similar length to one length; each range of lengths has a
+scale of its own, so a few long vectors don't make the others look alike. Equal vectors share a bucket whatever their
 number, so only as many copies as a result can show are kept, the smallest ids.
 
 Vectors that are null, zero, of another length than most, or hold null or
@@ -27,6 +29,8 @@ from shopstream.llm.common import stored, with_workers
 
 #: Vectors and queries that one task compares.
 VECTORS_PER_TASK, QUERIES_PER_TASK = 1 << 14, 1 << 12
+#: Ranges of lengths per doubling.
+RANGES = 4
 
 
 @dataclass(frozen=True)
@@ -52,8 +56,9 @@ class HashTables:
         interval = np.floor((vectors @ direction + shift) / self.width) + self.cuts // 2
         return np.clip(interval, 0, self.cuts - 1).astype(int) @ self.cuts ** np.arange(self.projections)
 
-    def visits(self, queries: np.ndarray, table: int) -> np.ndarray:
-        """Queries by buckets: whether the query visits the bucket."""
+    def visits(self, queries: np.ndarray, table: int, sizes: np.ndarray, count: int) -> np.ndarray:
+        """Queries by buckets: whether the query visits the bucket. The visited ones
+        hold more than ``count`` vectors, or all; ``sizes`` has those of each bucket."""
         direction, shift = self.projection(table, queries.shape[1])
         centre = self.nearness * (queries @ direction)[:, :, None]
         edges = (np.arange(self.cuts + 1) - self.cuts // 2) * self.width - shift[:, None]
@@ -66,7 +71,9 @@ class HashTables:
         order = np.argsort(-chance, axis=1)
         ranked = np.take_along_axis(chance, order, axis=1)
         chosen = np.zeros(chance.shape, bool)
-        np.put_along_axis(chosen, order, np.cumsum(ranked, axis=1) - ranked < self.target, axis=1)
+        held = sizes[order]
+        further = (np.cumsum(ranked, axis=1) - ranked < self.target) | (np.cumsum(held, axis=1) - held <= count)
+        np.put_along_axis(chosen, order, further, axis=1)
         return chosen
 
 
@@ -80,22 +87,41 @@ def _matrix(table: pa.Table, column: str) -> np.ndarray:
     return flat.reshape(table.num_rows, -1)
 
 
-def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, count: int, longest: float, tables: HashTables) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _directions(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors at length 1, and the binary logarithms of their lengths."""
+    peak = np.abs(vectors).max(axis=1, keepdims=True)
+    vectors = vectors / peak  # squares of the components as they are may leave the range of doubles
+    length = np.linalg.norm(vectors, axis=1, keepdims=True)
+    return vectors / length, (np.log2(peak) + np.log2(length))[:, 0]
+
+
+def levelled(vectors: np.ndarray) -> np.ndarray:
+    """Vectors scaled by the longest of their range of lengths, and brought to
+    length 1 by an added coordinate."""
+    unit, length = _directions(vectors)
+    span = np.floor(length * RANGES).astype(int)
+    span -= span.min()
+    longest = np.full(span.max() + 1, -np.inf)
+    np.maximum.at(longest, span, length)
+    share = np.exp2(length - longest[span])[:, None]
+    return np.hstack([unit * share, np.sqrt(1 - share**2)])
+
+
+def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, count: int, tables: HashTables) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Best ``count`` of the vectors for each query: query ids, ids and scores."""
     order = np.argsort(ids, kind="stable")
     ids, vectors = ids[order], vectors[order]
-    scaled = vectors / longest
-    missing = np.sqrt(np.maximum(0, 1 - np.einsum("ij,ij->i", scaled, scaled)))
-    level = np.hstack([scaled, missing[:, None]])
+    level = levelled(vectors)
     held = [tables.buckets(level, t) for t in range(tables.tables)]
+    sizes = [np.bincount(h, minlength=tables.cuts**tables.projections).astype(np.int32) for h in held]
     members = [np.split(np.argsort(h, kind="stable"), np.flatnonzero(np.diff(np.sort(h))) + 1) for h in held]
     found = []
     for begin in range(0, len(queries), 256):
         part, part_ids = queries[begin : begin + 256], query_ids[begin : begin + 256]
-        unit = np.hstack([part / np.linalg.norm(part, axis=1, keepdims=True), np.zeros((len(part), 1))])
+        unit = np.hstack([_directions(part)[0], np.zeros((len(part), 1))])
         score = np.full((len(part), len(ids)), -np.inf)
         for t in range(tables.tables):
-            visited = tables.visits(unit, t)
+            visited = tables.visits(unit, t, sizes[t], count)
             for rows in members[t]:
                 asking = np.flatnonzero(visited[:, held[t][rows[0]]])
                 if len(asking):
@@ -133,11 +159,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 20, tables: Has
     copies = Window.partitionBy("embedding").orderBy("vec_id")
     kept = good.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= count + 1).drop("copy")
     kept = stored(kept, "distinct-vectors")
-    size = kept.agg(F.count("*").alias("n"), F.max(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x)).alias("square")).first()
-    asked = usable(queries).where(F.size("embedding") == F.lit(len(kept.first()["embedding"]) if size["n"] else 0))
+    size = kept.count()
+    asked = usable(queries).where(F.size("embedding") == F.lit(len(kept.first()["embedding"]) if size else 0))
     asked = stored(asked, "queries")
-    parts, blocks = 1 + size["n"] // VECTORS_PER_TASK, 1 + asked.count() // QUERIES_PER_TASK
-    longest = float(np.sqrt(size["square"] or 1.0))
+    parts, blocks = 1 + size // VECTORS_PER_TASK, 1 + asked.count() // QUERIES_PER_TASK
 
     def each(n: int):
         return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
@@ -149,7 +174,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 20, tables: Has
         names = ["query_id", "vec_id", "score"]
         if not left.num_rows or not right.num_rows:
             return pa.table([pa.array([], pa.int64()), pa.array([], pa.int64()), pa.array([], pa.float64())], names)
-        found = search_block(left["vec_id"].to_numpy(), _matrix(left, "embedding"), right["vec_id"].to_numpy(), _matrix(right, "embedding"), count, longest, tables)
+        found = search_block(left["vec_id"].to_numpy(), _matrix(left, "embedding"), right["vec_id"].to_numpy(), _matrix(right, "embedding"), count, tables)
         return pa.table([pa.array(x) for x in found], names)
 
     partial = members.groupBy("part", "block").cogroup(asking.groupBy("part", "block")).applyInArrow(search, "query_id long, vec_id long, score double")

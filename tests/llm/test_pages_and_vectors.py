@@ -3,6 +3,7 @@
 import hashlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from shopstream.llm import archives, neighbours, url_rules
@@ -72,3 +73,20 @@ def test_nearest_vectors_reach_the_recall_and_take_odd_rows(spark):
     assert hits / (75 * 20) >= 0.9
     assert neighbours.nearest(table.where("false"), table).isEmpty()
     assert neighbours.nearest(table.where("vec_id < 4"), table.where("vec_id = 0")).count() == 3
+
+
+@pytest.mark.parametrize("size, longest", [(21, 1.0), (1500, 1e6), (1500, 1e200)])
+def test_every_query_gets_a_full_result(spark, size, longest):
+    vectors = np.random.default_rng(4).normal(size=(size, 24))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[7] *= longest
+    table = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(table, table.where("vec_id % 20 = 0")).toPandas()
+    hits = 0
+    for query in range(0, size, 20):
+        score = vectors @ vectors[query]
+        score[query] = -np.inf
+        own = set(found[found.query_id == query].vec_id)
+        assert len(own) == 20
+        hits += len(own & set(np.argsort(-score)[:20]))
+    assert hits / (20 * len(range(0, size, 20))) >= (1 if size == 21 else 0.9)
