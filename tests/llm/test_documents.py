@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -105,7 +106,10 @@ def test_links_join_crowded_cells(spark, block):
     assert {p: root.get(p, p) for p in prints} == want
 
 
-def test_passages_equal_brute_force(spark):
+@pytest.mark.parametrize("frequent", [passages.FREQUENT, 2, 40])
+def test_passages_equal_brute_force(spark, monkeypatch, frequent):
+    monkeypatch.setattr(passages, "FREQUENT", frequent)
+    monkeypatch.setattr(passages, "TEXT_GROUP", 4 << 10)
     rows = odd_texts()
     size, first, want = passages.LENGTH, {}, Counter()
     for doc, text in rows:
@@ -130,3 +134,13 @@ def test_empty_tables_give_empty_results(spark):
     assert simhash.keep_one_of_each(none).isEmpty()
     assert passages.remove_repeated_passages(none).isEmpty()
     assert phrases.contamination(documents(spark, [(1, "a b")]), items).first().n_words == 2
+
+
+def test_equal_strings_meet_as_one():
+    data = np.frombuffer(b"a" * 4000, np.uint8)
+    text, at, _, first, last = passages.anchors(data, np.array([0, 2000, 4000]))
+    owner = np.array([5, 3])[text]
+    _, columns, starts, links = passages.deal_out(data, at, first, last, owner, owner, np.array([0, 2000])[text])
+    size = 2000 - passages.LENGTH + 1
+    assert list(columns["owner"]) == [3] and len(links) == size - 1
+    assert np.count_nonzero(starts[owner == 5]) == size and not starts[owner == 3].any()
