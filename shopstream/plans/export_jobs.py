@@ -63,10 +63,11 @@ def replay_messages(lines: DataFrame, topic_partitions: int = 1) -> DataFrame:
 def replay_exports_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One keyless message per data line of every file, header skipped.
 
-    ``sources.feed.publish_to_kafka`` sends ``replay_messages`` to a topic.
+    ``sources.feed.publish_to_kafka`` sends ``replay_messages`` to a topic. Rows that
+    are only returned need no task per file, so ranges of lines share a large one.
     """
-    messages = replay_messages(read_export_lines(spark, tables_dir))
-    return messages.select(*LINE_KEY, F.col("value").cast("string").alias("value"))
+    messages = lines_to_messages(read_export_lines(spark, tables_dir).where(F.col("line_number") > 0).withColumn("partition", F.lit(0)))
+    return messages.repartitionByRange(*LINE_KEY).sortWithinPartitions(*LINE_KEY).select(*LINE_KEY, F.col("value").cast("string").alias("value"))
 
 
 REPLAY_EXPORTS_TO_TOPIC_SQL = "SELECT path, line_number, line || chr(10) AS value FROM export_lines WHERE line_number > 0"

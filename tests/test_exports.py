@@ -107,3 +107,14 @@ def test_dates_do_not_depend_on_the_session_zone(spark):
         assert row.select(encode_fields()[4]).first()[0] == "2025-03-30 01:30:00"
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_replayed_lines_of_one_file_share_tasks(spark, tmp_path):
+    lines = spark.range(2000).selectExpr("'a.csv' AS path", "id AS line_number", "concat('line ', id) AS line")
+    lines.write.parquet(str(tmp_path / "export_lines.parquet"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        parts = ej.replay_exports_to_topic(spark, str(tmp_path)).rdd.glom().map(len).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(parts) == 1999 and max(parts) < 1999
