@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.llm import archives, neighbours, passages, phrases, pieces, quality, simhash, surrogates, transducer, url_rules
+from shopstream.llm import archives, neighbours, packing, passages, phrases, pieces, quality, simhash, surrogates, transducer, url_rules
 from shopstream.llm.common import table, tokenizer_file
 from shopstream.session import new_run_dir
 
@@ -100,3 +100,9 @@ def scored_quality(spark: SparkSession, folder: str) -> DataFrame:
     score = quality.quality_score(learnt_quality(spark, folder), "text")
     scored = table(spark, folder, "documents").select("doc_id", held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= LEAST_QUALITY).cast("int"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of 2,048 tokens: where every piece lies."""
+    pieces = packing.packed(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
