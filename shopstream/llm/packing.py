@@ -72,7 +72,7 @@ class WordEncoder:
         words = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
         if self._characters > KEPT_CHARACTERS:
             self._ids, self._characters = {}, 0
-        new = list(set(words) - self._ids.keys())
+        new = [word for word in set(words) if word not in self._ids]
         for word, encoding in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self._ids[word] = np.array(encoding.ids, "<u4").tobytes()
         self._characters += sum(map(len, new))
