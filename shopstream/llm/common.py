@@ -70,3 +70,12 @@ def utf8_pieces(texts: pa.Array, limit: int = PIECE_BYTES) -> Iterator[tuple[np.
         last = min(max(last, first + 1), len(column))
         yield data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
         first = last
+
+
+def text_parts(text: str, characters: int = 1 << 20) -> Iterator[str]:
+    """A long text in parts of about so many characters, cut at spaces, which are left out."""
+    start = 0
+    while 0 <= (end := text.find(" ", start + characters)):
+        yield text[start:end]
+        start = end + 1
+    yield text[start:]

@@ -29,10 +29,10 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from shopstream.llm.common import with_workers
+from shopstream.llm.common import text_parts, with_workers
 
-#: Characters split into words at once, and characters of words that stay encoded.
-SPLIT_CHARACTERS, KEPT_CHARACTERS = 1 << 20, 1 << 23
+#: Characters of words that stay encoded.
+KEPT_CHARACTERS = 1 << 23
 
 PIECES = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
@@ -66,7 +66,7 @@ class WordEncoder:
         self._characters = 0
 
     def encode(self, text: str | None) -> bytes:
-        return b"".join(self._encode(part) for part in _parts(text or ""))
+        return b"".join(self._encode(part) for part in text_parts(text or ""))
 
     def _encode(self, text: str) -> bytes:
         words = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
@@ -79,15 +79,6 @@ class WordEncoder:
         return b"".join(map(self._ids.__getitem__, words))
 
 
-def _parts(text: str) -> Iterator[str]:
-    """A long text in parts that end at a space."""
-    start = 0
-    while 0 <= (end := text.find(" ", start + SPLIT_CHARACTERS)):
-        yield text[start:end]
-        start = end + 1
-    yield text[start:]
-
-
 @cache
 def word_encoder(path: str) -> WordEncoder:
     """One encoder for all tasks of a worker, as they share most words."""
