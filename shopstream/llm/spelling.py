@@ -34,7 +34,7 @@ from shopstream.llm.common import LOWER, UPPER, stored, text_parts, with_workers
 #: A word: letters of Western European languages (the range also holds two signs).
 LETTERS = "[A-Za-zÀ-ÿ]+"
 #: Distinct words a task counts before it hands them on.
-COUNTED = 1 << 19
+COUNTED = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -45,7 +45,7 @@ class Spelling:
     least_length: int = 6
     least_count: int = 5
     ratio: int = 5
-    index_words: int = 1 << 15
+    index_words: int = 1 << 14
 
 
 def word_counts(documents: DataFrame) -> DataFrame:
@@ -208,6 +208,8 @@ def near_words(words: DataFrame, spelling: Spelling = Spelling()) -> DataFrame:
     index = entries.select("word", "n", "side", "shelf", F.pmod(F.xxhash64("word"), F.col("parts")).alias("part"))
     both = [F.col(c).alias(c) for c in ("word", "side", "shelf")]  # columns of their own, as both tables meet again
     asked = entries.select(*both, F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+    tasks = 2 * indexes  # a search takes far longer than its input's size suggests
+    index, asked = index.repartition(tasks, *key), asked.repartition(tasks, *key)
     return index.groupBy(*key).cogroup(asked.groupBy(*key)).applyInArrow(_look_up, "word string, near string, near_n long")
 
 
