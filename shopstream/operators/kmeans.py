@@ -25,22 +25,25 @@ then replays the k-row recurrence on the driver. A batch's statistics are
 exact when its guess is exact (always true for the first pending batch), when
 the guessed centres equal the true ones, or when every point lies more than
 twice the largest centre shift away from its decision boundary. Points nearer
-than a per-batch threshold are returned with the statistics (a capped number)
-and reassigned exactly under the true model, so the replay usually covers
-every batch within two or three jobs. Sums are exact integers, so the result
-is bit-for-bit the sequential one whatever the partitioning. Only k rows per
-batch and the capped near-boundary points reach the driver, and batches are
-solved in chunks of bounded length.
+than a per-batch threshold stream through the driver in batch order and are
+reassigned exactly under the true model, so the replay usually covers every
+batch within two or three jobs. Sums are exact integers, so the result is
+bit-for-bit the sequential one whatever the partitioning. Points are laid out by
+batch, so a job reads only pending batches; batches are solved in chunks, and the
+driver holds the models of one chunk.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from fractions import Fraction
 from functools import reduce
+from itertools import chain, groupby
 from operator import add
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -182,11 +185,6 @@ def centre_refs(k: int, dim: int) -> list[list[Column]]:
     return [[F.col(f"_c{j}_{i}") for i in range(dim)] for j in range(k)]
 
 
-# Per-task partial rows are collected directly below this many; above it
-# they are combined in Spark first.
-PARTIALS_TO_DRIVER = 200_000
-
-
 #: Every finite double is a whole number of these parts of one.
 FLOAT_PARTS = 1 << 1126
 
@@ -232,40 +230,54 @@ def exact_dot(values: np.ndarray, counts: np.ndarray) -> str:
     return str(sum(int(v) * int(n) for v, n in zip(values, counts)))
 
 
+def _distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Squared distances of points (rows) from centres, summed in the order of :func:`squared_distance`."""
+    return np.stack([reduce(add, [(x[:, i] - c[i]) * (x[:, i] - c[i]) for i in range(x.shape[1])]) for c in centres], axis=1)
+
+
 @dataclass
 class BatchStats:
     """What one batch's points give under a guessed model.
 
-    ``sums`` are exact whole numbers of ``parts`` of one. ``uncertain`` lists the points whose
-    margin is below the threshold asked for: (guessed centre, count, exact
-    scaled coordinates, double coordinates); ``margin`` is the smallest margin
-    of the other points. ``overflow`` means some uncertain points were not
-    returned.
+    ``sums`` are exact whole numbers of ``parts`` of one. ``margin`` is the
+    smallest margin of the points that are certain to keep their centre.
     """
 
     counts: list[int]
     sums: list[list]
     margin: float = float("inf")
-    uncertain: list = field(default_factory=list)
-    overflow: bool = False
     parts: list[int] = field(default_factory=list)
 
     def float_sums(self) -> list[list[float]]:
         return [[v / p for v, p in zip(row, self.parts)] for row in self.sums]
 
 
-def batch_statistics(
-    points: DataFrame,
-    features: list[str],
-    guesses: dict[int, KMeansModel],
-    thresholds: dict[int, float] | None = None,
-    uncertain_cap: int = 200_000,
-) -> dict[int, BatchStats]:
-    """Per batch and centre: count and exact vector sum of the points assigned
-    to the guessed model of their batch, the smallest point margin (gap
-    between second-nearest and nearest centre distance, less a relative
-    rounding allowance) and the points whose margin is below the batch's
-    threshold. One Spark job for all batches.
+@dataclass
+class Uncertain:
+    """Points with the centre guessed for them, how often each occurs, and their
+    coordinates, exact (whole numbers as text) and as doubles."""
+
+    guessed: np.ndarray
+    counts: list[int]
+    exact: list[list[str]]
+    coordinates: np.ndarray
+
+
+#: Batches whose statistics reach the driver together.
+BATCHES_TOGETHER = 32
+
+
+def stream_statistics(
+    points: DataFrame, features: list[str], guesses: dict[int, KMeansModel], thresholds: dict[int, float]
+) -> Iterator[tuple[int, BatchStats, Iterator]]:
+    """Per batch, in order: its statistics under its guessed model, and its uncertain points.
+
+    Statistics are the count and exact vector sum of each centre's points and the
+    smallest point margin (gap between second-nearest and nearest centre distance,
+    less a relative rounding allowance). Points whose margin is below the batch's
+    threshold are uncertain; they come as :class:`Uncertain` blocks and are counted in
+    the statistics too. Take them before the next batch. One Spark job computes all
+    batches, and the driver holds a few batches' results at a time.
 
     Features are summed as exact whole numbers inside Arrow batches, with the
     guesses shipped in the task closure. Values that are not finite have no
@@ -276,38 +288,27 @@ def batch_statistics(
     from shopstream.session import ship_package
 
     ship_package(points.sparkSession)
-    thresholds = thresholds or {}
     any_model = next(iter(guesses.values()))
     k, dim = any_model.k, any_model.dim
     lo, hi = min(guesses), max(guesses)
     table = {int(b): np.array(m.centres, dtype=np.float64) for b, m in guesses.items()}
     taus = {int(b): float(t) for b, t in thresholds.items() if t > 0}
-    n_parts = max(1, points.rdd.getNumPartitions())
-    task_cap = max(100, uncertain_cap // n_parts)
     parts = [_parts(points, f) for f in features]
     scaled = [_exact_column(points, f).alias(f"_x{i}") for i, f in enumerate(features)]
     doubles = [F.col(f).cast("double").alias(f"_d{i}") for i, f in enumerate(features)]
     source = points.where(F.col("batch_id").between(lo, hi)).select("batch_id", "_n", *scaled, *doubles)
     source = source.where(reduce(lambda a, b: a & b, [F.col(f"_x{i}").isNotNull() for i in range(dim)]))
-    names = ["_kind", "batch_id", "_cluster", "_m", "_margin"] + [f"_s{i}" for i in range(dim)] + [f"_d{i}" for i in range(dim)]
-    schema = "_kind string, batch_id long, _cluster int, _m long, _margin double, " + ", ".join(
-        [f"_s{i} string" for i in range(dim)] + [f"_d{i} double" for i in range(dim)]
-    )
+    # Kinds in the order they are read: 0 for statistics, 1 for uncertain points. Exact values are by coordinate.
+    names = ["batch_id", "_kind", "_margin", "_clusters", "_counts", "_exact", "_coordinates"]
+    schema = "batch_id long, _kind int, _margin double, _clusters array<int>, _counts array<long>, _exact array<array<string>>, _coordinates array<array<double>>"
 
     def partial(frames):
-        budget = task_cap
-        nan = [float("nan")] * dim
         for pdf in frames:
             out = []
-            for b, part in sorted(pdf.groupby("batch_id", sort=False), key=lambda t: t[0]):
+            for b, part in pdf.groupby("batch_id", sort=False):
                 c = table[int(b)]
                 x = np.stack([part[f"_d{i}"].to_numpy(np.float64) for i in range(dim)], axis=1)
-                d = np.zeros((len(part), k))
-                for j in range(k):
-                    acc = (x[:, 0] - c[j, 0]) * (x[:, 0] - c[j, 0])
-                    for i in range(1, dim):
-                        acc = acc + (x[:, i] - c[j, i]) * (x[:, i] - c[j, i])
-                    d[:, j] = acc
+                d = _distances(x, c)
                 label = np.argmin(d, axis=1)
                 ordered = np.sort(d, axis=1)
                 near, second = np.sqrt(ordered[:, 0]), np.sqrt(ordered[:, min(1, k - 1)])
@@ -315,65 +316,36 @@ def batch_statistics(
                 n = part["_n"].to_numpy(np.int64)
                 xs = [whole_numbers(part[f"_x{i}"], parts[i]) for i in range(dim)]
                 unsure = margin < taus.get(int(b), 0.0)
-                count = int(unsure.sum())
-                if count:
-                    if count <= budget:
-                        budget -= count
-                        for r in np.nonzero(unsure)[0]:
-                            out.append(("u", int(b), int(label[r]), int(n[r]), float("nan"), *[str(int(xi[r])) for xi in xs], *[float(x[r, i]) for i in range(dim)]))
-                    else:
-                        budget = 0
-                        out.append(("o", int(b), 0, 0, float("nan"), *[""] * dim, *nan))
-                sure_margin = margin[~unsure]
-                low = float(sure_margin.min()) if len(sure_margin) else float("inf")
-                out.append(("m", int(b), 0, 0, low, *[""] * dim, *nan))
-                for j in np.unique(label):
-                    sel = label == j
-                    out.append(("s", int(b), int(j), int(n[sel].sum()), float("nan"), *[exact_dot(xi[sel], n[sel]) for xi in xs], *nan))
+                low = float(margin[~unsure].min(initial=np.inf))
+                held = np.unique(label)
+                sums = [[exact_dot(xi[label == j], n[label == j]) for j in held] for xi in xs]
+                out.append((int(b), 0, low, held, [int(n[label == j].sum()) for j in held], sums, None))
+                if unsure.any():
+                    exact = [[str(v) for v in xi[unsure].tolist()] for xi in xs]
+                    out.append((int(b), 1, low, label[unsure], n[unsure], exact, list(x[unsure].T)))
             if out:
                 yield pd.DataFrame(out, columns=names)
 
-    def combined(frames):
-        totals = {}
-        for pdf in frames:
-            single = pdf["_kind"].isin(["u", "o"])
-            yield pdf[single]
-            for row in pdf[~single].itertuples(index=False, name=None):
-                key, seen = row[:3], totals.get(row[:3])
-                if seen is not None:
-                    sums = [str(int(a or 0) + int(b or 0)) for a, b in zip(seen[5 : 5 + dim], row[5 : 5 + dim])]
-                    row = (*key, seen[3] + row[3], min(seen[4], row[4]), *sums, *row[5 + dim :])
-                totals[key] = row
-        yield pd.DataFrame(list(totals.values()), columns=names)
-
-    partials = source.mapInPandas(partial, schema)
-    if n_parts * (hi - lo + 1) * (k + 1) > PARTIALS_TO_DRIVER:
-        # Many tasks: the driver receives one row per (batch, centre) plus the uncertain points.
-        partials = partials.repartition("batch_id").mapInPandas(combined, schema)
-    rows = partials.collect()
-    out: dict[int, BatchStats] = {}
-
-    def stats_of(b: int) -> BatchStats:
-        if b not in out:
-            out[b] = BatchStats([0] * k, [[0] * dim for _ in range(k)], parts=parts)
-        return out[b]
-
-    for row in rows:
-        st = stats_of(row["batch_id"])
-        kind = row["_kind"]
-        if kind == "s":
-            j = row["_cluster"]
-            st.counts[j] += row["_m"]
-            st.sums[j] = [a + int(row[f"_s{i}"]) for i, a in enumerate(st.sums[j])]
-        elif kind == "m":
-            st.margin = min(st.margin, row["_margin"])
-        elif kind == "u":
-            st.uncertain.append(
-                (row["_cluster"], row["_m"], [int(row[f"_s{i}"]) for i in range(dim)], [row[f"_d{i}"] for i in range(dim)])
-            )
-        else:
-            st.overflow = True
-    return out
+    together = ((F.col("batch_id") - lo) / BATCHES_TOGETHER).cast("int")
+    rows = source.mapInPandas(partial, schema).repartitionById(1 + (hi - lo) // BATCHES_TOGETHER, together)
+    rows = rows.sortWithinPartitions("batch_id", "_kind").toLocalIterator(prefetchPartitions=True)
+    for b, own in groupby(rows, key=lambda row: row["batch_id"]):
+        stats = BatchStats([0] * k, [[0] * dim for _ in range(k)], parts=parts)
+        uncertain = iter(())
+        for row in own:
+            if row["_kind"] == 1:
+                uncertain = chain([row], own)
+                break
+            stats.margin = min(stats.margin, row["_margin"])
+            for at, (j, m) in enumerate(zip(row["_clusters"], row["_counts"])):
+                stats.counts[j] += m
+                stats.sums[j] = [a + int(exact[at]) for a, exact in zip(stats.sums[j], row["_exact"])]
+        yield b, stats, (Uncertain(np.array(r["_clusters"]), r["_counts"], r["_exact"], np.array(r["_coordinates"]).T) for r in uncertain)
+
+
+def batch_statistics(points: DataFrame, features: list[str], guesses: dict[int, KMeansModel]) -> dict[int, BatchStats]:
+    """The statistics of every batch that has points, under the model given for it."""
+    return {b: stats for b, stats, _ in stream_statistics(points, features, guesses, {})}
 
 
 def centre_shift(a: KMeansModel, b: KMeansModel) -> float:
@@ -391,79 +363,88 @@ def solve_sequence(
     init: KMeansModel,
     decay: float = KMEANS_DECAY,
     time_unit: str = "batches",
-    chunk: int = 2048,
-    on_job=None,
 ) -> list[BatchResult]:
-    """Exact model sequence for batches ``first_batch .. first_batch + n - 1``.
+    """All results of :func:`solve_in_chunks`."""
+    return [r for part in solve_in_chunks(points, features, first_batch, n_batches, init, decay, time_unit) for r in part]
+
+
+def solve_in_chunks(
+    points: DataFrame,
+    features: list[str],
+    first_batch: int,
+    n_batches: int,
+    init: KMeansModel,
+    decay: float = KMEANS_DECAY,
+    time_unit: str = "batches",
+    chunk: int = 2048,
+) -> Iterator[list[BatchResult]]:
+    """Exact model sequence for batches ``first_batch .. first_batch + n - 1``, a chunk at a time.
 
     ``points`` holds (batch_id, features..., _n) as from :func:`training_points`.
     Batches without points still decay the weights.
     """
+    laid_out = points.repartitionByRange("batch_id", *features).sortWithinPartitions("batch_id").persist(StorageLevel.MEMORY_AND_DISK)
+    model, end = init, first_batch + n_batches
+    try:
+        for low in range(first_batch, end, chunk):
+            results = _solve_chunk(laid_out, features, low, min(low + chunk, end), model, decay, time_unit)
+            model = results[-1].model
+            yield results
+    finally:
+        laid_out.unpersist()
+
+
+def _solve_chunk(
+    points: DataFrame, features: list[str], first: int, end: int, current: KMeansModel, decay: float, time_unit: str
+) -> list[BatchResult]:
     results: list[BatchResult] = []
-    model = init
-    end = first_batch + n_batches
-    for chunk_lo in range(first_batch, end, chunk):
-        chunk_hi = min(chunk_lo + chunk, end)
-        guesses = {b: model for b in range(chunk_lo, chunk_hi)}
-        thresholds: dict[int, float] = {}
-        current = model
-        lo = chunk_lo
-        while lo < chunk_hi:
-            stats = batch_statistics(points, features, {b: guesses[b] for b in range(lo, chunk_hi)}, thresholds)
-            if on_job:
-                on_job(lo, chunk_hi)
-            # ``current`` is the exact model before batch ``lo``.
-            b = lo
-            while b < chunk_hi:
-                st = stats.get(b) or BatchStats([0] * init.k, [[0] * init.dim for _ in range(init.k)], parts=[1] * init.dim)
-                if b > lo and current.centres != guesses[b].centres:
-                    shift = centre_shift(current, guesses[b])
-                    if st.overflow or not st.margin > 2.0 * shift * (1.0 + 1e-9):
-                        break
-                    st = _reassign(st, current)
-                sums = st.float_sums()
-                current, split = apply_update(current, st.counts, sums, decay, time_unit)
-                results.append(BatchResult(b, current, st.counts, split, sums))
-                b += 1
-            lo = b
-            # Better guesses for the rest: replay the recurrence on the
-            # statistics just computed, starting from the exact model; the
-            # next job returns the points whose assignment the change in the
-            # guesses could still flip.
-            guess = current
-            for later in range(lo, chunk_hi):
-                if later in guesses and later > lo:
-                    thresholds[later] = 8.0 * centre_shift(guess, guesses[later])
-                guesses[later] = guess
-                st = stats.get(later)
-                if st is None:
-                    guess, _ = apply_update(guess, [0] * init.k, [[0.0] * init.dim for _ in range(init.k)], decay, time_unit)
-                else:
-                    guess, _ = apply_update(guess, st.counts, st.float_sums(), decay, time_unit)
-        model = current
+    guesses, thresholds = {b: current for b in range(first, end)}, {}
+    while first < end:
+        # ``current`` is the exact model before batch ``first``. Once a batch cannot be settled, the
+        # recurrence goes on with the statistics at hand: that gives better guesses for the next job.
+        pending = {b: guesses[b] for b in range(first, end)}
+        found, exact, guess = stream_statistics(points, features, pending, thresholds), True, current
+        b, stats, uncertain = next(found, (end, None, ()))
+        thresholds, start = {}, first
+        for batch in range(first, end):
+            own = stats if b == batch else BatchStats([0] * current.k, [[0] * current.dim for _ in range(current.k)], parts=[1] * current.dim)
+            shift = centre_shift(guess, guesses[batch])
+            if exact and batch > start and shift > 0 and not own.margin > 2.0 * shift * (1.0 + 1e-9):
+                exact = False
+            if not exact:
+                if batch > first:
+                    thresholds[batch] = 8.0 * shift
+                guesses[batch] = guess
+            elif shift > 0 and b == batch:
+                _reassign(own, uncertain, guess)
+            sums = own.float_sums()
+            guess, split = apply_update(guess, own.counts, sums, decay, time_unit)
+            if exact:
+                results.append(BatchResult(batch, guess, own.counts, split, sums))
+                current, first = guess, batch + 1
+            if b == batch:
+                b, stats, uncertain = next(found, (end, None, ()))
     return results
 
 
-def _reassign(st: BatchStats, model: KMeansModel) -> BatchStats:
+def _reassign(stats: BatchStats, uncertain: Iterator[Uncertain], model: KMeansModel) -> None:
     """Move the uncertain points to their nearest centre under ``model``,
     adjusting counts and exact sums."""
-    counts = list(st.counts)
-    sums = [list(r) for r in st.sums]
-    for guessed, n, exact, coords in st.uncertain:
-        best, best_d = 0, None
-        for j, c in enumerate(model.centres):
-            d = (coords[0] - c[0]) * (coords[0] - c[0])
-            for i in range(1, len(coords)):
-                d = d + (coords[i] - c[i]) * (coords[i] - c[i])
-            if best_d is None or d < best_d:
-                best, best_d = j, d
-        if best != guessed:
-            counts[guessed] -= n
-            counts[best] += n
-            for i, v in enumerate(exact):
-                sums[guessed][i] -= v * n
-                sums[best][i] += v * n
-    return BatchStats(counts, sums, st.margin, [], False, st.parts)
+    for points in uncertain:
+        label = np.argmin(_distances(points.coordinates, np.array(model.centres)), axis=1)
+        for r in np.flatnonzero(label != points.guessed):
+            guessed, best, n = points.guessed[r], label[r], points.counts[r]
+            stats.counts[guessed] -= n
+            stats.counts[best] += n
+            for i, exact in enumerate(points.exact):
+                stats.sums[guessed][i] -= int(exact[r]) * n
+                stats.sums[best][i] += int(exact[r]) * n
+
+
+def models_of(history: DataFrame, k: int, dim: int) -> DataFrame:
+    """A stored history (see :func:`history_frame`) as one row per batch, for :func:`label_with_models`."""
+    centres = [F.max(F.when(F.col("cluster_id") == j, F.col("center")[i])).alias(f"_c{j}_{i}") for j in range(k) for i in range(dim)]
+    return history.groupBy("batch_id").agg(*centres)
 
 
 def label_with_models(rows: DataFrame, features: list[str], models: DataFrame, k: int, dim: int, label_col: str = "prediction") -> DataFrame:
@@ -528,13 +509,7 @@ def _lloyd_round_arrow(points: DataFrame, features: list[str], current: KMeansMo
     schema = "_cluster int, _m long, _changed long, " + ", ".join(f"_s{i} string" for i in range(dim))
 
     def nearest(x, c):
-        d = np.zeros((len(x), len(c)))
-        for j in range(len(c)):
-            acc = (x[:, 0] - c[j, 0]) * (x[:, 0] - c[j, 0])
-            for i in range(1, x.shape[1]):
-                acc = acc + (x[:, i] - c[j, i]) * (x[:, i] - c[j, i])
-            d[:, j] = acc
-        return np.argmin(d, axis=1)
+        return np.argmin(_distances(x, c), axis=1)
 
     def partial(frames):
         for pdf in frames:

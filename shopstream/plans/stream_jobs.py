@@ -7,16 +7,16 @@ available is consumed, and returns a serving table.
 
 from __future__ import annotations
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import StreamingQueryException
+from pyspark.sql import functions as F
 
 from shopstream.operators import records as rec
-from shopstream.operators.batches import number_windows
 from shopstream.plans.feed_sql import DECODED_FEED, REVENUE, SALES_COLUMNS
-from shopstream.schema import SALES_FIELDS
+from shopstream.schema import BATCH_SECONDS, SALES_FIELDS
 from shopstream.session import new_run_dir
-from shopstream.sources.feed import distinct_records, read_feed, stream_feed
-from shopstream.streaming.segmentation import HOME_COLUMNS, OTHER_COLUMNS, SegmentationStream, StopPoint, StopRequested
+from shopstream.sources.feed import read_feed, stream_feed, stream_files
+from shopstream.streaming.segmentation import HOME_COLUMNS, NOT_NULL, OTHER_COLUMNS, SegmentationStream
 from shopstream.streaming.sinks import read_in_ranges
 
 SERVING_HOME_COLUMNS = [*rec.KEY, *SALES_FIELDS[:-1], "prediction"]
@@ -28,62 +28,91 @@ def run_segmentation(spark: SparkSession, tables_dir: str, name: str, **options)
     return job
 
 
+def as_declared(table: DataFrame, columns: list[str]) -> DataFrame:
+    """Columns of a serving table; the sales topic numbers its partitions by INT."""
+    return table.select(*[F.col(c).cast("int").alias(c) if c == "src_partition" else F.col(c) for c in columns])
+
+
 def segment_sales_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The home table after streaming the whole topic: labelled UK lines."""
-    return run_segmentation(spark, tables_dir, "segment-sales").table("home").select(*HOME_COLUMNS)
+    return as_declared(run_segmentation(spark, tables_dir, "segment-sales").table("home"), HOME_COLUMNS)
 
 
 def route_other_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The other-market table after streaming the whole topic."""
-    return run_segmentation(spark, tables_dir, "route-other").table("other").select(*OTHER_COLUMNS)
+    return as_declared(run_segmentation(spark, tables_dir, "route-other").table("other"), OTHER_COLUMNS)
 
 
-def restart_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stop the stream three quarters through, between two table writes of a
-    batch, restart it on the same checkpoint and stores, and return the home
-    table. Commit groups are small here so the restart resumes the model from
-    a stored version and skips the groups already committed."""
-    n_batches = number_windows(distinct_records(read_feed(spark, tables_dir), ["partition", "offset", "timestamp"])).count()
-    root = new_run_dir(spark, "restart")
-    stop = StopPoint(batch_id=(3 * n_batches) // 4, step="home")
-    group = max(1, (n_batches + 1) // 2)
-    first = SegmentationStream(spark, root, stop_at=stop, commit_every=group)
+class StopRequested(RuntimeError):
+    """Ends a run on purpose."""
+
+
+class InterruptedStream(SegmentationStream):
+    """A run that stops before its micro-batch ``epoch`` writes ``table``."""
+
+    def __init__(self, spark: SparkSession, root: str, epoch: int, table: str, **options):
+        super().__init__(spark, root, **options)
+        self.stop = epoch, table
+
+    def _write(self, table: str, step: int, rows: DataFrame) -> None:
+        if self.stop == (self.ledger.manifest().epoch + 1, table):
+            raise StopRequested(f"stopped before writing {table}")
+        super()._write(table, step, rows)
+
+
+def run_until_stop(job: InterruptedStream, source: DataFrame) -> None:
+    """Run a job to its stop; fails if it ends otherwise."""
     try:
-        first.run_to_end(stream_feed(spark, tables_dir))
-    except StopRequested:
-        pass
+        job.run_to_end(source)
     except StreamingQueryException as failure:
         if StopRequested.__name__ not in str(failure):
             raise
     else:
-        if n_batches:
-            raise RuntimeError("the stream ended before its stop point")
-    second = SegmentationStream(spark, root, commit_every=group)
-    second.run_to_end(stream_feed(spark, tables_dir))
-    return second.table("home").select(*HOME_COLUMNS)
+        raise RuntimeError("the stream ended before its stop")
+
+
+def restart_after_stop(spark: SparkSession, tables_dir: str, share: float = 0.75) -> DataFrame:
+    """Land the topic in two files, cut between two batches after a ``share`` of its
+    time. Stop the stream while it writes the second one's tables, start it again on
+    the same state, and return the home table."""
+    root = new_run_dir(spark, "restart")
+    feed = read_feed(spark, tables_dir)
+    first, last = feed.agg(F.min(F.unix_seconds("timestamp")), F.max(F.unix_seconds("timestamp"))).first()
+    cut = BATCH_SECONDS * int((first + share * (last - first)) // BATCH_SECONDS) if first is not None else 0
+    early = F.unix_seconds("timestamp") < cut
+    landing = f"{root}/landing"
+    feed.where(early).coalesce(1).write.parquet(f"{landing}/part=0")
+    if first is None:
+        return segment_sales_stream(spark, tables_dir)
+    SegmentationStream(spark, root).run_to_end(stream_files(spark, landing))
+    feed.where(~early).coalesce(1).write.parquet(f"{landing}/part=1")
+    run_until_stop(InterruptedStream(spark, root, 1, "records"), stream_files(spark, landing))
+    again = SegmentationStream(spark, root)
+    again.run_to_end(stream_files(spark, landing))
+    return as_declared(again.table("home"), HOME_COLUMNS)
 
 
 def serving_snapshot_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The replaced system's write mode: every batch replaces the tables."""
-    return run_segmentation(spark, tables_dir, "snapshot", mode="snapshot").table("home").select(*HOME_COLUMNS)
+    """The replaced system's write mode: the tables hold the newest batch only."""
+    job = run_segmentation(spark, tables_dir, "snapshot")
+    return as_declared(job.table("home").where(F.col("batch_id") == job.ledger.manifest().batches - 1), HOME_COLUMNS)
 
 
 def jdbc_upsert_home(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The home table kept by a keyed merge of every batch."""
-    job = run_segmentation(spark, tables_dir, "merge", mode="merge")
-    return job.table("home").select(*SERVING_HOME_COLUMNS)
+    """The home table as a relational table holds it: one row per key, and rows
+    without invoice or product number among the rejects."""
+    return as_declared(run_segmentation(spark, tables_dir, "merge", limits=NOT_NULL).table("home"), SERVING_HOME_COLUMNS)
 
 
 def serving_read_home(spark: SparkSession, tables_dir: str, ranges: int = 4) -> DataFrame:
-    """The merged home table read back as parallel ranges of src_offset."""
-    job = run_segmentation(spark, tables_dir, "serving-read", mode="merge")
-    return read_in_ranges(job.table("home"), "src_offset", ranges).select(*SERVING_HOME_COLUMNS)
+    """The keyed home table read back as parallel ranges of src_offset."""
+    job = run_segmentation(spark, tables_dir, "serving-read", limits=NOT_NULL)
+    return as_declared(read_in_ranges(job.table("home"), "src_offset", ranges), SERVING_HOME_COLUMNS)
 
 
 def stream_decoded_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every decodable record appended once, with its batch."""
-    job = run_segmentation(spark, tables_dir, "decoded-sales", segment=False, write_sales=True)
-    return job.table("sales").select(*OTHER_COLUMNS)
+    return as_declared(run_segmentation(spark, tables_dir, "decoded-sales", segment=False).table("sales"), OTHER_COLUMNS)
 
 
 def stream_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -36,6 +36,12 @@ def stream_feed(spark: SparkSession, tables_dir: str, max_files_per_trigger: int
     return reader.parquet(glob)
 
 
+def stream_files(spark: SparkSession, folder: str, files_per_trigger: int = 1000) -> DataFrame:
+    """Broker records landed as Parquet files under a folder, a bounded number of files at a time."""
+    reader = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
+    return reader.option("recursiveFileLookup", True).parquet(folder)
+
+
 def kafka_stream(
     spark: SparkSession,
     bootstrap_servers: str,

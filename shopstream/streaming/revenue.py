@@ -1,12 +1,11 @@
 """Streaming daily revenue per route with a seven-day lateness rule.
 
-The watermark of batch ``n`` is the latest invoice date of the routed rows in
-batches before ``n`` minus the allowed lateness; rows of batch ``n`` older
-than it are dropped. Within an epoch the per-batch maxima form a small table
-whose running maximum gives every batch its watermark; the maximum after the
-epoch is kept as state for the next one. Running totals per (day, route) are
-stored as one version per epoch, so a retried epoch recomputes its version
-from the previous one and a restart continues from the newest.
+The watermark of a batch is the latest invoice date of the routed rows in earlier
+batches minus the allowed lateness; rows older than that are dropped. A record may
+arrive after those of later batches, and then changes their watermarks. So the stored
+running totals are kept per batch and invoice date, each micro-batch only adds to
+them, and the rule is applied when they are read. The result depends on the records
+that have arrived, not on their order or on restarts.
 """
 
 from __future__ import annotations
@@ -14,106 +13,68 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopstream.operators import records as rec
-from shopstream.schema import BATCH_SECONDS, HOME_COUNTRY
-from shopstream.streaming.batching import WindowRelease, number_epoch_windows
-from shopstream.streaming.sinks import overwrite_partitions, path_exists
+from shopstream.operators.batches import window_start
+from shopstream.operators.reports import running_max_before
+from shopstream.schema import BATCH_SECONDS, RECORD_KEY
+from shopstream.sources.feed import STREAM_COLUMNS
+from shopstream.streaming.ledger import Ledger
+
+#: Here a step's number takes the place of ``batch_id``: steps only add rows.
+TABLES = {
+    "totals": "batch_id long, window long, route string, InvoiceDate timestamp_ntz, lines long, revenue decimal(38,2)",
+    "counted": "batch_id long, topic string, partition long, offset long, window long",
+}
 
 
 class DailyRevenueStream:
     def __init__(self, spark: SparkSession, root: str, lateness: dt.timedelta = dt.timedelta(days=7), batch_seconds: int = BATCH_SECONDS):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.lateness = lateness
-        self.batch_seconds = batch_seconds
-        self._release = WindowRelease(spark, self.path("windows"), batch_seconds)
-
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        self.spark, self.root = spark, root.rstrip("/")
+        self.lateness, self.batch_seconds = lateness, batch_seconds
+        self.ledger = Ledger(spark, f"{self.root}/tables", TABLES)
 
     def start(self, source: DataFrame, trigger: dict | None = None) -> StreamingQuery:
-        writer = source.writeStream.foreachBatch(self.process).option("checkpointLocation", self.path("_checkpoint"))
+        self.ledger.declare()
+        writer = source.writeStream.foreachBatch(self.process).option("checkpointLocation", f"{self.root}/_checkpoint")
         return writer.trigger(**(trigger or {"availableNow": True})).start()
 
     def run_to_end(self, source: DataFrame) -> None:
         self.start(source).awaitTermination()
-        self.finish()
-
-    def finish(self) -> None:
-        """Count the window held back at the end, as no more records follow."""
-        step = self._release.remaining_step()
-        if step is not None:
-            self._step(self._release.release(None, step), step)
-
-    def _previous(self, epoch_id: int) -> tuple[DataFrame | None, object]:
-        """Totals and carried maximum date after the newest earlier epoch."""
-        if not path_exists(self.spark, self.path("state")):
-            return None, None
-        state = self.spark.read.parquet(self.path("state")).where(F.col("epoch_id") < epoch_id)
-        newest = state.agg(F.max("epoch_id")).first()[0]
-        if newest is None:
-            return None, None
-        carried = state.where(F.col("epoch_id") == newest).first()["max_date"]
-        totals = self.spark.read.parquet(self.path("totals")).where(F.col("epoch_id") == newest).drop("epoch_id")
-        return totals, carried
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
-        if self._release.interrupted():
-            self.finish()
-        self._step(self._release.release(batch, 2 * epoch_id), 2 * epoch_id)
-
-    def _step(self, records: DataFrame, step: int) -> None:
-        records = records.persist(StorageLevel.MEMORY_AND_DISK)
+        known = self.ledger.manifest()
+        if epoch_id <= known.epoch:
+            return
+        window = F.floor(F.unix_seconds(window_start(F.col("timestamp"), self.batch_seconds)) / self.batch_seconds)
+        new = batch.select(*STREAM_COLUMNS).withColumn("window", window).where("window is not null").drop("timestamp").distinct()
+        if known.batches:
+            # Copies of a record have equal timestamps, so only these windows can hold them.
+            first = new.agg(F.min("window")).first()[0]
+            counted = self.ledger.read("counted").where(F.col("window") >= F.lit(first))
+            new = new.join(counted.select(*RECORD_KEY), RECORD_KEY, "left_anti")
+        new = new.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            self._process(records, step)
-            self._release.done(step)
-        finally:
-            records.unpersist()
-
-    def _process(self, records: DataFrame, epoch_id: int) -> None:
-        numbered, _, _ = number_epoch_windows(records, self.path("batch_log"), epoch_id, self.batch_seconds)
-        decoded = rec.decode_records(numbered.where(F.col("batch_id").isNotNull()), keep=["batch_id"])
-        rows = decoded.where(F.col("state").isin("home", "other") & F.col("InvoiceDate").isNotNull()).select(
-            "batch_id",
-            "InvoiceDate",
-            F.when(F.col("Country") == F.lit(HOME_COUNTRY), F.lit("home")).otherwise(F.lit("other")).alias("route"),
-            "Quantity",
-            "UnitPrice",
-        )
-        totals, carried = self._previous(epoch_id)
-        per_batch = rows.groupBy("batch_id").agg(F.max("InvoiceDate").alias("_bmax"))
-        earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-        seen = F.max("_bmax").over(earlier)
-        if carried is not None:
-            seen = F.greatest(seen, F.lit(carried).cast("timestamp_ntz"))
-        # One row per batch of the epoch.
-        marks = per_batch.select("batch_id", (seen - F.lit(self.lateness)).alias("_wm"))
-        kept = rows.join(marks, "batch_id", "left").where(F.col("_wm").isNull() | (F.col("InvoiceDate") >= F.col("_wm")))
-        fresh = kept.groupBy(F.to_date("InvoiceDate").alias("day"), "route").agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.coalesce(F.sum(F.col("Quantity") * F.col("UnitPrice")), F.lit(0)).cast("decimal(38,2)").alias("revenue"),
-        )
-        if totals is not None:
-            merged = (
-                totals.unionByName(fresh)
-                .groupBy("day", "route")
-                .agg(F.sum("lines").alias("lines"), F.sum("revenue").cast("decimal(38,2)").alias("revenue"))
+            step, number = self.ledger.next_step(), F.lit(known.batches)
+            rows = rec.decode_records(new, keep=["window"]).where(F.col("state").isin("home", "other") & F.col("InvoiceDate").isNotNull())
+            totals = rows.groupBy("window", F.col("state").alias("route"), "InvoiceDate").agg(
+                F.count(F.lit(1)).alias("lines"), F.sum(F.col("Quantity") * F.col("UnitPrice")).alias("revenue")
             )
-        else:
-            merged = fresh
-        overwrite_partitions(merged.withColumn("epoch_id", F.lit(epoch_id).cast("long")), self.path("totals"), ["epoch_id"])
-        new_max = rows.agg(F.max("InvoiceDate")).first()[0]
-        if carried is not None and (new_max is None or carried > new_max):
-            new_max = carried
-        state = self.spark.createDataFrame([(epoch_id, new_max)], "epoch_id long, max_date timestamp_ntz")
-        overwrite_partitions(state, self.path("state"), ["epoch_id"])
+            self.ledger.write("totals", step, totals.withColumn("batch_id", number))
+            self.ledger.write("counted", step, new.withColumn("batch_id", number))
+            self.ledger.publish(epoch_id, step, known.batches, known.batches + 1)
+        finally:
+            new.unpersist()
 
     def totals(self) -> DataFrame:
-        """Totals after the newest epoch."""
-        state = self.spark.read.parquet(self.path("state"))
-        newest = state.agg(F.max("epoch_id")).first()[0]
-        return self.spark.read.parquet(self.path("totals")).where(F.col("epoch_id") == newest).drop("epoch_id")
+        """``day, route, lines, revenue`` of the rows that were not too late."""
+        rows = self.ledger.read("totals")
+        latest = rows.groupBy("window").agg(F.max("InvoiceDate").alias("latest")).withColumn("stream", F.lit(0))
+        seen = running_max_before(latest, "stream", "window", "latest", "seen").select("window", (F.col("seen") - F.lit(self.lateness)).alias("mark"))
+        kept = rows.join(seen, "window").where(F.col("mark").isNull() | (F.col("InvoiceDate") >= F.col("mark")))
+        return kept.groupBy(F.to_date("InvoiceDate").alias("day"), "route").agg(
+            F.sum("lines").alias("lines"), F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(38,2)").alias("revenue")
+        )

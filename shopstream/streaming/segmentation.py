@@ -1,82 +1,68 @@
 """The segmentation stream: decode, route, segment and serve the sales topic.
 
-A Structured Streaming query whose ``foreachBatch`` handler does, for each
-micro-batch (epoch) of broker records:
-
-1. collapse repeated landed rows, hold back the newest 15-second window, which
-   the next epoch may continue, and number the others as the next model
-   batches; the numbering and its commit groups are logged, so a retried epoch
-   gets the same ones;
-2. decode every record once and keep it (persisted) for all writes;
-3. in commit groups of consecutive batches: train the model from the newest
-   stored version, then write the labelled home rows, the other-market rows,
-   the quarantine and finally the model versions of the group. The model
-   write marks the group as committed.
-
-Every write replaces exactly the partition (epoch, first batch of the group)
-it owns, with dynamic partition overwrite, so a retried epoch or a restart in
-the middle of a group rewrites the same rows instead of adding copies, and a
-committed group is skipped. Records of a window that is already committed are
-routed like others and labelled with that window's stored model, which they
-don't change. The checkpoint, the batch log, the model store
-and the tables live under one root, because batch ids mean nothing without
-their checkpoint.
-
-The model never leaves the driver except as k rows per batch, and only those
-k rows per batch are collected.
+A Structured Streaming query whose ``foreachBatch`` handler absorbs each
+micro-batch of broker records:
+
+1. every record gets the model batch it belongs to: the 15-second window of its
+   timestamp, the file it was landed in, or the micro-batch itself;
+2. records served before are dropped, the others decoded;
+3. the model is solved from the first batch that got records on, from the stored
+   version before that batch;
+4. these batches' rows are labelled and written with the model and a count of what
+   became of every record, and all tables are published together (see ``ledger``).
+
+A record that arrives late therefore reopens its batch: that batch, and the later
+ones, whose models follow from it, are solved again. The tables depend only on the
+records that have arrived, not on their order, on micro-batches, or on stops. Records
+usually arrive for the newest batches, and then only these are written again.
+
+Batches are numbered in order without gaps. A record landed several times belongs to
+the earliest of these batches. Records without timestamp form a batch before all others.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shopstream.functions.decode import feed_text
 from shopstream.operators import kmeans as km
 from shopstream.operators import records as rec
-from shopstream.plans.segmentation import require_features
-from shopstream.schema import BATCH_SECONDS, HOME_COUNTRY, KMEANS_DECAY, KMEANS_FEATURES, SALES_FIELDS, SALES_TYPES
-from shopstream.sources.feed import STREAM_COLUMNS, distinct_records
-from shopstream.streaming.batching import WindowRelease, number_epoch_windows
-from shopstream.streaming.sinks import newest_rows, overwrite_partitions, path_exists, replace_table
+from shopstream.operators.batches import MAX_BROADCAST_WINDOWS, window_start
+from shopstream.operators.indexing import dense_index
+from shopstream.schema import BATCH_SECONDS, HOME_COUNTRY, KMEANS_DECAY, KMEANS_FEATURES, RECORD_KEY, SALES_FIELDS, SALES_TYPES
+from shopstream.streaming.ledger import Ledger
 
 HOME_COLUMNS = ["batch_id", *rec.KEY, *SALES_FIELDS[:-1], "prediction"]
 OTHER_COLUMNS = ["batch_id", *rec.KEY, *SALES_FIELDS]
 REJECT_COLUMNS = ["batch_id", *rec.KEY, "value", "reason"]
-WRITE_STEPS = ["home", "other", "rejects", "sales", "model"]
-
-
-class StopRequested(RuntimeError):
-    """Raised on purpose to stop a run at a chosen point (fault drills)."""
 
+FIELDS = ", ".join(f"{f} {t.simpleString()}" for f, t in SALES_TYPES.items())
+TABLES = {
+    "records": "topic string, src_partition long, src_offset long, batch string, batch_id long, "
+    f"{FIELDS}, prediction int, state string, reason string, value string, route string",
+    "model": "batch_id long, cluster_id int, center array<double>, weight double, points long, split boolean",
+    "batches": "batch_id long, batch string, lines long, malformed long, filtered long, unroutable long, home long, other long, labelled long",
+}
+KEYS = {"records": ["topic", *rec.KEY], "model": ["batch_id", "cluster_id"], "batches": ["batch_id"]}
 
-@dataclass(frozen=True)
-class StopPoint:
-    """Stop after ``step`` of the commit group that holds ``batch_id``."""
-
-    batch_id: int
-    step: str = "model"
+#: Rules a relational table with a key enforces at least.
+NOT_NULL = ("invoice_null", "stock_null")
+ALL_LIMITS = (*NOT_NULL, "invoice_long", "stock_long", "description_long", "customer_long", "country_long")
 
 
 class SegmentationStream:
     """Runs the segmentation over a stream of broker records.
 
-    With ``serving_limits`` rows that break a declared column limit of the
-    serving tables go to the quarantine with the rule as reason instead of a
-    serving table.
-
-    ``batching`` is ``window`` (the record timestamps' 15-second windows are
-    the model batches: replayable, for landed dumps and backfills) or
-    ``epoch`` (each micro-batch is one model batch: for a live topic read on
-    a processing-time trigger).
+    ``batching`` says what a model batch is: ``window`` (15 seconds of the
+    records' timestamps), ``file`` (the file named in a column ``path``, in order
+    of the paths) or ``epoch`` (each micro-batch, for a live topic).
 
-    ``mode`` is ``accumulate`` (every batch adds its rows, idempotently),
-    ``snapshot`` (every batch replaces the home and other tables, as the
-    replaced system did) or ``merge`` (as ``accumulate``, and readers see only
-    the newest row of each ``(src_partition, src_offset)``).
+    ``limits`` lists the rules of the serving tables that are enforced: a row that
+    breaks one goes to the rejects with the rule as its reason. It still counts as
+    a home line for the model. Without ``segment`` rows get no label.
     """
 
     def __init__(
@@ -90,252 +76,150 @@ class SegmentationStream:
         init: km.KMeansModel | None = None,
         home_country: str = HOME_COUNTRY,
         batch_seconds: int = BATCH_SECONDS,
-        commit_every: int = 256,
-        mode: str = "accumulate",
-        segment: bool = True,
-        write_sales: bool = False,
-        serving_limits: bool = False,
         batching: str = "window",
-        stop_at: StopPoint | None = None,
+        limits: tuple[str, ...] = (),
+        segment: bool = True,
     ):
-        if mode not in ("accumulate", "snapshot", "merge"):
-            raise ValueError(f"unknown write mode {mode}")
-        if batching not in ("window", "epoch"):
+        if batching not in ("window", "file", "epoch"):
             raise ValueError(f"unknown batching {batching}")
-        if stop_at is not None and stop_at.step not in WRITE_STEPS:
-            raise ValueError(f"a stop point follows one of {WRITE_STEPS}")
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.features = list(features)
         if time_unit not in ("batches", "points"):
             raise ValueError(f"unknown time unit {time_unit}")
-        self.decay = decay
-        self.time_unit = time_unit
+        missing = [f for f in features if f not in SALES_FIELDS]
+        if missing:
+            raise ValueError(f"feature columns missing from the input: {missing}")
+        self.spark, self.root, self.batching, self.segment = spark, root.rstrip("/"), batching, segment
+        self.features, self.decay, self.time_unit = list(features), decay, time_unit
         self.init = init or km.seed_model(dim=len(features))
-        self.home_country = home_country
-        self.batch_seconds = batch_seconds
-        self.commit_every = commit_every
-        self.mode = mode
-        self.segment = segment
-        self.write_sales = write_sales
-        self.serving_limits = serving_limits
-        self.batching = batching
-        self.stop_at = stop_at
-        self._release = WindowRelease(spark, self.path("windows"), batch_seconds)
-
-    # --- locations ----------------------------------------------------------
-    def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
-
-    @property
-    def checkpoint(self) -> str:
-        return self.path("_checkpoint")
+        self.home_country, self.batch_seconds, self.limits = home_country, batch_seconds, limits
+        self.ledger = Ledger(spark, f"{self.root}/tables", TABLES, {"records": ["route"]}, KEYS)
 
     # --- running ------------------------------------------------------------
     def start(self, source: DataFrame, trigger: dict | None = None, query_name: str | None = None) -> StreamingQuery:
-        """Start the query on a stream with the broker record schema.
-
-        Refuses to start when a feature is not a decoded sales column.
-        """
-        require_features(self.spark.createDataFrame([], _decoded_schema()), self.features)
-        writer = source.writeStream.foreachBatch(self.process).option("checkpointLocation", self.checkpoint)
+        """Start the query on a stream of broker records; the tables exist from then on."""
+        self.ledger.declare()
+        writer = source.writeStream.foreachBatch(self.process).option("checkpointLocation", f"{self.root}/_checkpoint")
         if query_name:
             writer = writer.queryName(query_name)
-        writer = writer.trigger(**(trigger or {"availableNow": True}))
-        return writer.start()
+        return writer.trigger(**(trigger or {"availableNow": True})).start()
 
     def run_to_end(self, source: DataFrame) -> None:
         """Consume everything available, then stop (backfills and tests)."""
-        query = self.start(source, {"availableNow": True})
-        query.awaitTermination()
-        self.finish()
-
-    def finish(self) -> None:
-        """Process the window held back at the end, as no more records follow."""
-        step = self._release.remaining_step()
-        if self.batching == "window" and step is not None:
-            self._step(self._release.release(None, step), step)
+        self.start(source).awaitTermination()
 
     # --- tables -------------------------------------------------------------
-    def _read(self, table: str) -> DataFrame | None:
-        path = self.path(table)
-        if not path_exists(self.spark, path):
-            return None
-        return self.spark.read.parquet(path)
+    def table(self, name: str) -> DataFrame:
+        """``home``, ``other``, ``rejects``, ``sales`` (all that decodes), ``model``
+        or ``batches`` (what became of every batch's records)."""
+        if name in ("model", "batches"):
+            return self.ledger.read(name)
+        rows = self.ledger.read("records")
+        if name == "sales":
+            return rows.where(F.col("state") != "malformed")
+        if name not in ("home", "other", "rejects"):
+            raise ValueError(f"unknown table {name}")
+        return rows.where(F.col("route") == name)
 
-    def table(self, table: str) -> DataFrame:
-        """A serving table without its bookkeeping partition columns."""
-        df = self._read(table)
-        if df is None:
-            raise FileNotFoundError(self.path(table))
-        if self.mode == "merge" and table in ("home", "other"):
-            df = newest_rows(df, rec.KEY, ["epoch_id", "batch_group"])
-        return df.drop("epoch_id", "batch_group")
+    def latest_model(self) -> km.KMeansModel:
+        """The newest stored model (the seed before any batch), for labelling other data with it."""
+        return self._model_before(self.ledger.manifest().batches)
+
+    def _model_before(self, batch_id: int) -> km.KMeansModel:
+        return km.latest_version(self.ledger.read("model").where(F.col("batch_id") == batch_id - 1)) or self.init
 
     # --- the micro-batch handler ----------------------------------------------
     def process(self, batch: DataFrame, epoch_id: int) -> None:
+        """Absorb a micro-batch, unless it was published before."""
+        if epoch_id > self.ledger.manifest().epoch:
+            self.absorb(batch.withColumn("batch", self._batch_of(epoch_id)), epoch_id)
+
+    def _batch_of(self, epoch_id: int) -> Column:
+        """The batch of a record, as text that sorts like the batches."""
+        if self.batching == "file":
+            return F.col("path")
         if self.batching == "epoch":
-            self._step(distinct_records(batch, STREAM_COLUMNS), 2 * epoch_id)
-            return
-        if self._release.interrupted():
-            self.finish()
-        self._step(self._release.release(batch, 2 * epoch_id), 2 * epoch_id)
+            return F.lit(f"{epoch_id:020d}")
+        seconds = F.unix_seconds(window_start(F.col("timestamp"), self.batch_seconds))
+        utc = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+        return F.coalesce(utc.cast("string"), F.lit(""))
 
-    def _step(self, records: DataFrame, step: int) -> None:
-        # Both the window numbering and the decoding read the records.
-        records = records.persist(StorageLevel.MEMORY_AND_DISK)
-        numbered, base, groups = number_epoch_windows(
-            records, self.path("batch_log"), step, self.batch_seconds, per_window=self.batching == "window", commit_every=self.commit_every
-        )
-        decoded = rec.decode_records(numbered, keep=["batch_id", "value"], home=self.home_country).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
+    def absorb(self, records: DataFrame, epoch_id: int, batches: DataFrame | None = None) -> None:
+        """Add records (broker records with their ``batch``) to the tables.
+
+        ``batches`` names the batches (``batch``) that exist, when some may have no record.
+        """
+        known = self.ledger.manifest()
+        names = (batches if batches is not None else records).select("batch").distinct()
+        decoded = self._decoded(self._new(records, known.batches > 0)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            self._serve_late(decoded.where(F.coalesce(F.col("batch_id") < base, F.lit(True))), step)
-            done = self._committed(base, groups[-1][1] - base if groups else 0)
-            model = self._model_before(base)
-            for g0, g1 in groups:
-                if (g1 - 1) in done:
-                    model = self._stored_model(g1 - 1)
-                    continue
-                model = self._run_group(decoded, step, g0, g1, model)
-            self._release.done(step)
+            first = 0
+            if known.batches:
+                stored = self.ledger.read("batches")
+                unseen = names.join(stored.select("batch"), "batch", "left_anti")
+                start = decoded.select("batch").unionByName(unseen).agg(F.min("batch")).first()[0]
+                first = known.batches if start is None else stored.where(F.col("batch") < start).count()
+                names = names.where(F.col("batch") >= F.lit(start)).unionByName(stored.where(F.col("batch_id") >= first).select("batch")).distinct()
+                if start is None:
+                    names = names.limit(0)
+            numbered = dense_index(names, ["batch"], "_i", partitions=8).select("batch", (F.col("_i") + first).alias("batch_id"))
+            self._serve(decoded, numbered, first, numbered.count(), known.batches > first, epoch_id)
         finally:
             decoded.unpersist()
-            records.unpersist()
 
-    def _serve_late(self, rows: DataFrame, step: int) -> None:
-        """Write records of windows committed before, and those without a window."""
-        if rows.isEmpty():
-            return
-        home = rec.route_home(rows)
-        model = self._read("model")
-        if self.segment and model is not None:
-            centre = [F.max(F.when(F.col("cluster_id") == j, F.col("center")[i])).alias(f"_c{j}_{i}") for j in range(self.init.k) for i in range(self.init.dim)]
-            labelled = km.label_with_models(home, self.features, model.groupBy("batch_id").agg(*centre), self.init.k, self.init.dim)
+    def _new(self, records: DataFrame, any_known: bool) -> DataFrame:
+        """Distinct records that no batch, or only a later one, holds so far."""
+        new = records.select(*RECORD_KEY, "value", "batch").distinct()
+        if self.batching != "window":  # else copies have equal timestamps, thus equal batches
+            landings = Window.partitionBy(*RECORD_KEY).orderBy("batch", "value")
+            new = new.withColumn("_landing", F.row_number().over(landings)).where(F.col("_landing") == 1).drop("_landing")
+        if not any_known:
+            return new.withColumn("moved", F.lit(False))
+        low, high = records.agg(F.min("offset"), F.max("offset")).first()  # reach the scan of the stored records
+        served = self.ledger.read("records").where(F.col("src_offset").between(low, high))
+        served = served.select("topic", F.col("src_partition").alias("partition"), F.col("src_offset").alias("offset"), F.col("batch").alias("_served"))
+        new = new.join(served, RECORD_KEY, "left").where(F.col("_served").isNull() | (F.col("_served") > F.col("batch")))
+        return new.withColumn("moved", F.col("_served").isNotNull()).drop("_served")
+
+    def _decoded(self, records: DataFrame) -> DataFrame:
+        """Typed rows with their state, reason of rejection and route."""
+        rows = rec.decode_records(records, keep=["topic", "batch", "moved", "value"], home=self.home_country)
+        broken = F.filter(rec.broken_rules(F.col("state")), lambda rule: rule.isin(*self.limits)) if self.limits else F.array()
+        served = F.col("state").isin("home", "other")
+        reason = F.when(F.col("state").isin("malformed", "unroutable"), F.col("state")).when(served, F.get(broken, F.lit(0)))
+        rows = rows.withColumn("reason", reason).withColumn("route", F.when(F.col("reason").isNotNull(), F.lit("rejects")).otherwise(F.col("state")))
+        return rows.withColumn("value", F.when(F.col("route") == "rejects", feed_text(F.col("value")))).drop("cause")
+
+    def _serve(self, new: DataFrame, numbered: DataFrame, first: int, n_batches: int, reopened: bool, epoch_id: int) -> None:
+        """Solve, label, write and publish the ``numbered`` batches, the ``first`` on."""
+        columns = [c for c in new.columns if c != "moved"]
+        rows = new.select(*columns)
+        if reopened:
+            moved = new.where("moved").select("topic", *rec.KEY)
+            old = self.ledger.read("records").where(F.col("batch_id") >= first).join(moved, ["topic", *rec.KEY], "left_anti")
+            rows = rows.unionByName(old.select(*columns))
+        rows = rows.join(F.broadcast(numbered) if n_batches <= MAX_BROADCAST_WINDOWS else numbered, "batch")
+        step = self.ledger.next_step()
+        label = F.lit(None).cast("int")
+        if self.segment and n_batches:
+            points = km.training_points(rows.where(F.col("state") == "home"), self.features)
+            for results in km.solve_in_chunks(points, self.features, first, n_batches, self._model_before(first), self.decay, self.time_unit):
+                self.ledger.write("model", step, km.history_frame(self.spark, results), mode="append")
+            models = km.models_of(self.ledger.unpublished("model", step), self.init.k, self.init.dim)
+            rows = km.label_with_models(rows, self.features, models, self.init.k, self.init.dim)
+            label = F.when(F.col("state") == "home", F.col("prediction"))
         else:
-            labelled = home.withColumn("prediction", F.lit(None).cast("int"))
-        self._serve(rows, labelled, step, -1, -1)
-
-    def latest_model(self) -> km.KMeansModel:
-        """The newest stored model version (the seed before any batch), read
-        without changing the store: for labelling other data with it."""
-        model = self._read("model")
-        if model is None:
-            return self.init
-        return km.latest_version(model) or self.init
-
-    def _committed(self, base: int, n: int) -> set[int]:
-        model = self._read("model")
-        if model is None or n == 0:
-            return set()
-        rows = model.where(F.col("batch_id").between(base, base + n - 1)).select("batch_id").distinct().collect()
-        return {r[0] for r in rows}
-
-    def _stored_model(self, batch_id: int) -> km.KMeansModel:
-        rows = self._read("model").where(F.col("batch_id") == batch_id).orderBy("cluster_id").collect()
-        return km.KMeansModel(tuple(tuple(r["center"]) for r in rows), tuple(r["weight"] for r in rows))
-
-    def _model_before(self, batch_id: int) -> km.KMeansModel:
-        """The newest stored version below ``batch_id``, else the seed."""
-        model = self._read("model")
-        if model is None:
-            return self.init
-        newest = model.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
-        return self.init if newest is None else self._stored_model(newest)
-
-    def _run_group(self, decoded: DataFrame, epoch_id: int, g0: int, g1: int, model: km.KMeansModel) -> km.KMeansModel:
-        spark = self.spark
-        rows = decoded.where(F.col("batch_id").between(g0, g1 - 1))
-        home = rec.route_home(rows)
-        if self.segment:
-            points = km.training_points(home, self.features).persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                results = km.solve_sequence(
-                    km.right_sized(points), self.features, g0, g1 - g0, model, self.decay, self.time_unit
-                )
-            finally:
-                points.unpersist()
-            after = km.models_frame(spark, {r.batch_id: r.model for r in results})
-            labelled = km.label_with_models(home, self.features, after, model.k, model.dim)
-            last_model = results[-1].model
-        else:
-            results, labelled, last_model = [], home.withColumn("prediction", F.lit(None).cast("int")), model
-
-        self._serve(rows, labelled, epoch_id, g0, g1)
-        if results:
-            history = km.history_frame(spark, results)
-        else:
-            history = km.history_frame(spark, [km.BatchResult(b, model, [0] * model.k) for b in range(g0, g1)])
-        self._write("model", history, epoch_id, g0)
-        self._maybe_stop(g0, g1, "model")
-        return last_model
-
-    def _serve(self, rows: DataFrame, labelled: DataFrame, epoch_id: int, g0: int, g1: int) -> None:
-        """Write the rows of the batches ``g0`` to ``g1 - 1`` to the tables they belong in."""
-        last_batch = g1 - 1
-        home_rows = _typed(labelled.select(*HOME_COLUMNS))
-        other_rows = _typed(rec.route_other(rows).select(*OTHER_COLUMNS))
-        breaches = None
-        if self.serving_limits:
-            home_rows, home_bad = _split_on_limits(home_rows, "home", rows)
-            other_rows, other_bad = _split_on_limits(other_rows, "other", rows)
-            breaches = home_bad.unionByName(other_bad)
-        if self.segment:
-            self._write("home", home_rows, epoch_id, g0, last_batch)
-            self._maybe_stop(g0, g1, "home")
-            self._write("other", other_rows, epoch_id, g0, last_batch)
-            self._maybe_stop(g0, g1, "other")
-        quarantine = rec.rejects(rows, keep=["batch_id"]).select(*REJECT_COLUMNS)
-        if not self.segment:  # every decodable row has its place in the sales table
-            quarantine = quarantine.where(F.col("reason") == "malformed")
-        if breaches is not None:
-            quarantine = quarantine.unionByName(breaches)
-        self._write("rejects", quarantine, epoch_id, g0)
-        self._maybe_stop(g0, g1, "rejects")
-        if self.write_sales:
-            self._write("sales", _typed(rec.sales_rows(rows).select(*OTHER_COLUMNS)), epoch_id, g0)
-            self._maybe_stop(g0, g1, "sales")
-
-    def _write(self, table: str, df: DataFrame, epoch_id: int, group: int, last_batch: int | None = None) -> None:
-        path = self.path(table)
-        if self.mode == "snapshot" and table in ("home", "other"):
-            if group < 0:
-                return  # a snapshot shows the newest batch only
-            replace_table(df.where(F.col("batch_id") == last_batch), path)
-        else:
-            tagged = df.withColumn("epoch_id", F.lit(epoch_id).cast("long")).withColumn(
-                "batch_group", F.lit(group).cast("long")
-            )
-            overwrite_partitions(tagged, path, ["epoch_id", "batch_group"])
-
-    def _maybe_stop(self, g0: int, g1: int, step: str) -> None:
-        stop = self.stop_at
-        if stop is not None and g0 <= stop.batch_id < g1 and stop.step == step:
-            raise StopRequested(f"stopped after {step} of batches {g0}..{g1 - 1}")
-
-
-def _split_on_limits(df: DataFrame, route: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rows that fit the serving table, and quarantine rows for the others
-    (reason: the first rule broken)."""
-    broken = rec.broken_rules(F.lit(route), with_country=route == "other")
-    checked = df.withColumn("_broken", broken)
-    fits = checked.where(F.size("_broken") == 0).drop("_broken")
-    bad = (
-        checked.where(F.size("_broken") > 0)
-        .select("batch_id", *rec.KEY, F.col("_broken")[0].alias("reason"))
-        .join(rows.select(*rec.KEY, rec.feed_text(F.col("value")).alias("value")), rec.KEY)
-        .select(*REJECT_COLUMNS)
-    )
-    return fits, bad
-
-
-def _typed(df: DataFrame) -> DataFrame:
-    """Cast sales columns to the serving tables' declared types."""
-    return df.select(*[F.col(c).cast(SALES_TYPES[c]).alias(c) if c in SALES_TYPES else F.col(c) for c in df.columns])
-
-
-def _decoded_schema():
-    from pyspark.sql import types as T
-
-    return T.StructType([T.StructField(f, SALES_TYPES[f]) for f in SALES_FIELDS])
+            self.ledger.write("model", step, self.spark.createDataFrame([], TABLES["model"]))
+        self._write("records", step, rows.withColumn("prediction", label))
+        self._write("batches", step, self._accounts(self.ledger.unpublished("records", step), numbered))
+        self.ledger.publish(epoch_id, step, first, first + n_batches)
+
+    def _write(self, table: str, step: int, rows: DataFrame) -> None:
+        self.ledger.write(table, step, rows)
+
+    @staticmethod
+    def _accounts(rows: DataFrame, numbered: DataFrame) -> DataFrame:
+        """How many records of every batch went where."""
+        states = ["malformed", "filtered", "unroutable", "home", "other"]
+        counts = rows.groupBy("batch_id").agg(
+            F.count(F.lit(1)).alias("lines"), *[F.count_if(F.col("state") == s).alias(s) for s in states], F.count("prediction").alias("labelled")
+        )
+        return numbered.join(counts, "batch_id", "left").fillna(0, ["lines", *states, "labelled"])

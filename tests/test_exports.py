@@ -79,10 +79,10 @@ def test_serving_limits_keep_breaches_out(spark, data_root):
     from shopstream.plans import feed_reports as fr
     from shopstream.session import new_run_dir
     from shopstream.sources.feed import stream_feed
-    from shopstream.streaming.segmentation import SegmentationStream
+    from shopstream.streaming.segmentation import ALL_LIMITS, SegmentationStream
 
     tables = f"{data_root}/odd"
-    job = SegmentationStream(spark, new_run_dir(spark, "limits"), serving_limits=True)
+    job = SegmentationStream(spark, new_run_dir(spark, "limits"), limits=ALL_LIMITS)
     job.run_to_end(stream_feed(spark, tables))
     breaches = fr.serving_contract_violations(spark, tables).select("src_partition", "src_offset").distinct()
     served = job.table("home").select("src_partition", "src_offset").unionByName(

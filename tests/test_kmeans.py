@@ -157,3 +157,16 @@ def test_points_time_unit_decays_by_the_batch_size():
     init = km.KMeansModel(((0.0, 0.0), (10.0, 0.0)), (1.0, 1.0))
     model, _ = km.apply_update(init, [3, 0], [[3.0, 0.0], [0.0, 0.0]], decay=0.9, time_unit="points")
     assert model.weights == pytest.approx((0.9**3 + 3, 0.9**3))
+
+
+def test_many_points_near_the_borders_equal_the_sequential_result(spark):
+    """Half of every batch lies between two centres, wherever these move."""
+    frame = spark.range(60_000).selectExpr(
+        "id % 12 AS batch_id", "CAST(pmod(xxhash64(id), 2001) - 1000 AS INT) AS Quantity", "CAST(id % 2 * pmod(hash(id), 500) / 100 AS DECIMAL(10,2)) AS UnitPrice"
+    )
+    init = km.KMeansModel(((-1.0, 0.0), (1.0, 0.0), (0.0, 3.0)), (1.0, 1.0, 1.0))
+    points = km.training_points(frame, ["Quantity", "UnitPrice"])
+    fast = km.solve_sequence(points, ["Quantity", "UnitPrice"], 0, 12, init)
+    assert [(r.model, r.counts, r.split) for r in fast] == _sequential(spark, frame, 12, init)
+    parts = list(km.solve_in_chunks(points, ["Quantity", "UnitPrice"], 0, 12, init, chunk=5))
+    assert [len(p) for p in parts] == [5, 5, 2] and [r.model for p in parts for r in p] == [r.model for r in fast]

@@ -24,17 +24,14 @@ def plain_sequence(batches: list[list[tuple]]) -> list[km.KMeansModel]:
     return out
 
 
-@pytest.mark.parametrize("combine_in_spark", [False, True])
 @pytest.mark.parametrize("price_type", ["double", "decimal(38,12)"])
-def test_sums_are_exact_at_every_magnitude(spark, monkeypatch, price_type, combine_in_spark):
+def test_sums_are_exact_at_every_magnitude(spark, price_type):
     # Made-up prices, from the smallest to far beyond any real one.
     prices = [1e-12, 0.1, 2.55, 1e25, 7.0, 1e30, 5e-324, 0.3] if price_type == "double" else ["0.000000000001", "0.1", "99999999999999999999999999.5", "7"]
     batches = [[(i % 5 - b, prices[(i * 3 + b) % len(prices)]) for i in range(40)] for b in range(6)]
     rows = [(b, q, str(p)) for b, points in enumerate(batches) for q, p in points]
     frame = spark.createDataFrame(rows, "batch_id long, Quantity int, price string")
     frame = frame.selectExpr("batch_id", "Quantity", f"cast(price as {price_type}) as UnitPrice")
-    if combine_in_spark:
-        monkeypatch.setattr(km, "PARTIALS_TO_DRIVER", 0)
     results = km.solve_sequence(km.training_points(frame, FEATURES), FEATURES, 0, len(batches), km.seed_model())
     assert [r.model for r in results] == plain_sequence(batches)
     assert all(sum(r.counts) == 40 for r in results)

@@ -1,9 +1,19 @@
 """Streaming jobs: equal to the batch plan, to SQL, and across restarts."""
 
+import datetime as dt
+import os
+
 import pytest
+from pyspark.sql import functions as F
 
 from shopstream.plans import segment_reports as sr
 from shopstream.plans import stream_jobs as sj
+from shopstream.schema import FEED_SCHEMA
+from shopstream.session import new_run_dir
+from shopstream.sources.feed import read_feed, stream_feed, stream_files
+from shopstream.streaming.ledger import SEGMENTS, Ledger
+from shopstream.streaming.revenue import DailyRevenueStream
+from shopstream.streaming.segmentation import HOME_COLUMNS, NOT_NULL, OTHER_COLUMNS, REJECT_COLUMNS, SegmentationStream
 from tests.compare import assert_same, duck, spark_rows
 
 
@@ -29,8 +39,6 @@ def test_stream_equals_batch_plan_and_survives_a_restart(spark, data_root):
 
 
 def test_snapshot_holds_only_the_last_batch(spark, data_root):
-    from pyspark.sql import functions as F
-
     tables = f"{data_root}/sf0.001"
     snap = sj.serving_snapshot_load(spark, tables)
     full = sr.segment_sales(spark, tables)
@@ -46,57 +54,7 @@ def test_merge_and_range_read_keep_one_row_per_key(spark, data_root):
     assert spark_rows(sj.serving_read_home(spark, tables)) == spark_rows(full)
 
 
-def test_many_micro_batches_equal_one(spark, data_root, tmp_path):
-    """A landing folder read one file per trigger gives the same tables."""
-    from pyspark.sql import functions as F
-
-    from shopstream.schema import FEED_SCHEMA
-    from shopstream.session import new_run_dir
-    from shopstream.sources.feed import read_feed
-    from shopstream.streaming.segmentation import HOME_COLUMNS, SegmentationStream
-
-    tables = f"{data_root}/odd"
-    feed = read_feed(spark, tables)
-    lo, hi = [v.timestamp() for v in feed.agg(F.min("timestamp"), F.max("timestamp")).first()]
-    # Cut the dump at 15-second window borders into four files, landed in time order.
-    step = (hi - lo) / 4
-    cuts = [lo + step * i - ((lo + step * i) % 15) for i in range(1, 4)]
-    bounds = [None, *cuts, None]
-    landing = tmp_path / "landing"
-    for i in range(4):
-        part = feed
-        if bounds[i] is not None:
-            part = part.where(F.unix_timestamp("timestamp") >= bounds[i])
-        if bounds[i + 1] is not None:
-            part = part.where(F.unix_timestamp("timestamp") < bounds[i + 1])
-        part.coalesce(1).write.parquet(str(landing / f"part={i:02d}"))
-    files = sorted(str(p) for p in landing.glob("part=*/*.parquet"))
-    target = tmp_path / "files"
-    target.mkdir()
-    import os
-
-    for i, f in enumerate(files):
-        landed = target / f"{i:02d}.parquet"
-        landed.write_bytes(open(f, "rb").read())
-        # The file source takes files in modification-time order.
-        os.utime(landed, (1_700_000_000 + 60 * i, 1_700_000_000 + 60 * i))
-    source = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", 1).parquet(str(target))
-    job = SegmentationStream(spark, new_run_dir(spark, "multi"), commit_every=16)
-    job.run_to_end(source)
-    streamed = spark_rows(job.table("home").select(*HOME_COLUMNS), places=9)
-    assert streamed == spark_rows(sr.segment_sales(spark, tables), places=9)
-    log = spark.read.parquet(job.path("batch_log"))
-    # Two steps may belong to one epoch: its own, and the release of what it held back.
-    assert log.select(F.floor(F.col("epoch_id") / 2)).distinct().count() == 4
-
-
 def test_epoch_batching_makes_each_micro_batch_one_batch(spark, data_root):
-    from pyspark.sql import functions as F
-
-    from shopstream.session import new_run_dir
-    from shopstream.sources.feed import stream_feed
-    from shopstream.streaming.segmentation import SegmentationStream
-
     tables = f"{data_root}/sf0.001"
     job = SegmentationStream(spark, new_run_dir(spark, "epochs"), batching="epoch")
     job.run_to_end(stream_feed(spark, tables))
@@ -109,10 +67,6 @@ def test_epoch_batching_makes_each_micro_batch_one_batch(spark, data_root):
 
 
 def test_latest_stored_model_is_the_last_batch(spark, data_root):
-    from shopstream.session import new_run_dir
-    from shopstream.sources.feed import stream_feed
-    from shopstream.streaming.segmentation import SegmentationStream
-
     tables = f"{data_root}/sf0.001"
     job = SegmentationStream(spark, new_run_dir(spark, "latest"))
     assert job.latest_model() == job.init
@@ -120,81 +74,87 @@ def test_latest_stored_model_is_the_last_batch(spark, data_root):
     assert job.latest_model() == sr.segment_feed(spark, tables).results[-1].model
 
 
-def _land(feed, folder, bounds):
-    """Write the records between neighbouring bounds (epoch seconds) as files landed in that order."""
-    import os
+TABLES = {"home": HOME_COLUMNS, "other": OTHER_COLUMNS, "rejects": REJECT_COLUMNS, "model": None, "batches": None}
+
+
+def _tables(job):
+    return {name: spark_rows(job.table(name).select(*(columns or ["*"])), 9) for name, columns in TABLES.items()}
 
-    from pyspark.sql import functions as F
 
+def _land(parts, folder):
+    """Write each part as a file; the file source takes them in this order."""
     folder.mkdir()
-    seconds = F.unix_micros("timestamp") / 1_000_000
-    for i, (lo, hi) in enumerate(zip([float("-inf"), *bounds], [*bounds, float("inf")])):
+    for i, part in enumerate(parts):
         staged = folder.parent / f"{folder.name}-{i}"
-        feed.where((seconds >= lo) & (seconds < hi)).coalesce(1).write.parquet(str(staged))
+        part.coalesce(1).write.parquet(str(staged))
         landed = folder / f"{i:02d}.parquet"
         landed.write_bytes(next(staged.glob("*.parquet")).read_bytes())
         os.utime(landed, (1_700_000_000 + 60 * i, 1_700_000_000 + 60 * i))
     return str(folder)
 
 
-def test_files_cut_inside_windows_and_a_restart_with_other_groups_change_nothing(spark, data_root, tmp_path):
-    from pyspark.errors import StreamingQueryException
-    from pyspark.sql import functions as F
+@pytest.fixture(scope="module")
+def whole(spark, data_root):
+    job = SegmentationStream(spark, new_run_dir(spark, "whole"))
+    job.run_to_end(stream_feed(spark, f"{data_root}/sf0.001"))
+    return _tables(job)
 
-    from shopstream.schema import FEED_SCHEMA
-    from shopstream.session import new_run_dir
-    from shopstream.sources.feed import read_feed, stream_feed
-    from shopstream.streaming.segmentation import HOME_COLUMNS, OTHER_COLUMNS, REJECT_COLUMNS, SegmentationStream, StopPoint
 
+def test_one_file_per_partition_newest_first_equals_one_file(spark, data_root, tmp_path, whole):
+    """Every file reopens windows of those before; the last one brings known records again."""
     tables = f"{data_root}/sf0.001"
-    whole = SegmentationStream(spark, new_run_dir(spark, "whole"))
-    whole.run_to_end(stream_feed(spark, tables))
-
     feed = read_feed(spark, tables)
-    lo, hi = [v.timestamp() for v in feed.agg(F.min("timestamp"), F.max("timestamp")).first()]
-    cut = lo - lo % 15 + 15 * int((hi - lo) / 30) + 7.3  # inside a window
-    folder = _land(feed, tmp_path / "cut", [cut])
-    root = new_run_dir(spark, "cut")
-
-    def source():
-        return spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", 1).parquet(folder)
-
-    with pytest.raises(StreamingQueryException):
-        SegmentationStream(spark, root, commit_every=50, stop_at=StopPoint(60, "home")).run_to_end(source())
-    parts = SegmentationStream(spark, root)
-    parts.run_to_end(source())
-    for table, columns in (("home", HOME_COLUMNS), ("other", OTHER_COLUMNS), ("rejects", REJECT_COLUMNS)):
-        assert spark_rows(parts.table(table).select(*columns), 9) == spark_rows(whole.table(table).select(*columns), 9), table
-
-
-def test_late_records_reach_their_table_once(spark, data_root, tmp_path):
-    """Files landed newest first, the first one twice: every record is served once."""
-    from pyspark.sql import functions as F
-
-    from shopstream.operators.records import KEY
-    from shopstream.schema import FEED_SCHEMA
-    from shopstream.session import new_run_dir
-    from shopstream.sources.feed import read_feed
-    from shopstream.plans import feed_reports as fr
-    from shopstream.streaming.segmentation import SegmentationStream
-
-    tables = f"{data_root}/sf0.001"
-    feed = read_feed(spark, tables)
-    # Both files hold records of every window.
-    odd = F.pmod("offset", F.lit(2)) == 1
-    folder = tmp_path / "late"
-    folder.mkdir()
-    import os
-
-    for i, part in enumerate([feed.where(odd), feed.where(~odd), feed.where(odd)]):
-        staged = tmp_path / f"late-{i}"
-        part.coalesce(1).write.parquet(str(staged))
-        (folder / f"{i}.parquet").write_bytes(next(staged.glob("*.parquet")).read_bytes())
-        os.utime(folder / f"{i}.parquet", (1_700_000_000 + 60 * i, 1_700_000_000 + 60 * i))
-    job = SegmentationStream(spark, new_run_dir(spark, "late"))
-    job.run_to_end(spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", 1).parquet(str(folder)))
-    assert spark_rows(job.table("home").select(*KEY)) == spark_rows(fr.route_home(spark, tables).select(*KEY))
-    assert spark_rows(job.table("other").select(*KEY)) == spark_rows(fr.route_other(spark, tables).select(*KEY))
-    assert job.table("home").where("prediction is null").count() == sum(
-        r[0] for r in fr.route_home(spark, tables).where("Quantity is null or UnitPrice is null").groupBy().count().collect()
-    )
+    numbers = sorted((r[0] for r in feed.select("partition").distinct().collect()), reverse=True)
+    parts = [feed.where(F.col("partition") == n) for n in numbers]
+    folder = _land([*parts, parts[0]], tmp_path / "partitions")
+    job = SegmentationStream(spark, new_run_dir(spark, "partitions"))
+    job.run_to_end(stream_files(spark, folder, 1))
+    assert _tables(job) == whole
+
+    sums = DailyRevenueStream(spark, new_run_dir(spark, "partition-sums"))
+    sums.run_to_end(stream_files(spark, folder, 1))
+    assert_same(sums.totals(), duck(tables), sj.STREAM_DAILY_REVENUE_SQL)
+
+
+@pytest.mark.parametrize("table", ["records", "batches"])
+def test_a_stop_inside_a_window_changes_nothing(spark, data_root, tmp_path, whole, table):
+    """Stopped between two writes, readers see the state before; a later run completes it."""
+    feed = read_feed(spark, f"{data_root}/sf0.001")
+    low, high = [v.timestamp() for v in feed.agg(F.min("timestamp"), F.max("timestamp")).first()]
+    early = F.unix_micros("timestamp") / 1e6 < low - low % 15 + 15 * int((high - low) / 30) + 7.3
+    folder, root = _land([feed.where(early), feed.where(~early)], tmp_path / "cut"), new_run_dir(spark, "cut")
+    first = sj.InterruptedStream(spark, root, 1, table)
+    sj.run_until_stop(first, stream_files(spark, folder, 1))
+    served = sum(first.table(name).count() for name in ("home", "other"))
+    assert served == sum(r["home"] + r["other"] for r in first.table("batches").collect()) < len(whole["home"]) + len(whole["other"])
+    again = SegmentationStream(spark, root)
+    again.run_to_end(stream_files(spark, folder, 1))
+    assert _tables(again) == whole
+
+
+def test_many_small_steps_stay_few_segments(spark):
+    ledger = Ledger(spark, new_run_dir(spark, "ledger"), {"t": "batch_id long, step int"})
+    assert ledger.read("t").count() == 0
+    ledger.declare()
+    wanted = {}
+    for i in range(30):
+        first = max(0, i - i % 3)  # every third step only adds, the others replace a batch or two
+        rows = [(b, i) for b in range(first, i + 1)]
+        step = ledger.next_step()
+        ledger.write("t", step, spark.createDataFrame(rows, "batch_id long, step int"))
+        assert dict(map(tuple, ledger.read("t").collect())) == wanted
+        ledger.publish(i, step, first, i + 1)
+        wanted = {b: s for b, s in wanted.items() if b < first} | dict(rows)
+        assert len(ledger.manifest().segments) <= SEGMENTS
+    assert dict(map(tuple, ledger.read("t").collect())) == wanted
+
+
+def test_rows_that_a_keyed_table_cannot_hold_are_rejected(spark, tmp_path):
+    """Made-up lines, one without an invoice number."""
+    lines = ["0,1,A,Mug,2,2025-01-06 10:00:00,1.5,,United Kingdom\n", "1,,A,Mug,2,2025-01-06 10:00:00,1.5,,United Kingdom\n"]
+    rows = [(None, bytearray(v, "utf-8"), "t", 0, i, dt.datetime(2026, 3, 2, 9), 0) for i, v in enumerate(lines)]
+    spark.createDataFrame(rows, FEED_SCHEMA).write.parquet(str(tmp_path / "feed_messages.parquet"))
+    job = sj.run_segmentation(spark, str(tmp_path), "keyed", limits=NOT_NULL)
+    assert [r.src_offset for r in job.table("home").collect()] == [0]
+    assert [(r.src_offset, r.reason) for r in job.table("rejects").collect()] == [(1, "invoice_null")]
+    assert [r.src_offset for r in sj.jdbc_upsert_home(spark, str(tmp_path)).collect()] == [0]
