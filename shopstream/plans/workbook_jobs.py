@@ -140,7 +140,11 @@ def workbook_to_indexed_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def workbook_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each workbook's first sheet as the lines of an indexed CSV export."""
-    cells = workbook_cells(spark, tables_dir)
+    return export_lines(workbook_cells(spark, tables_dir))
+
+
+def export_lines(cells: DataFrame) -> DataFrame:
+    """``path, line_number, line``: the header and the numbered data rows of every sheet."""
     cells = cells.where(F.col("row_pos") >= 0)
     header = cells.where(F.col("row_pos") == 0).select(
         "path",

@@ -15,6 +15,11 @@ FEED_SCHEMA = T.StructType(
     ]
 )
 
+# Records of a topic landed as files over time: one row per record, with the file's path.
+LANDED_SCHEMA = T.StructType(
+    [T.StructField("path", T.StringType()), *[f for f in FEED_SCHEMA if f.name != "partition"], T.StructField("partition", T.LongType())]
+)
+
 # A landed broker record is identified by these columns.
 RECORD_KEY = ["topic", "partition", "offset"]
 

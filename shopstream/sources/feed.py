@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopstream.functions.decode import feed_text
 from shopstream.schema import FEED_SCHEMA, RECORD_KEY
 
 
+# Files a stream takes up in one micro-batch.
+FILES_PER_TRIGGER = 1000
+
 # Columns the streaming jobs use from a broker record.
 STREAM_COLUMNS = ["topic", "partition", "offset", "value", "timestamp"]
 
@@ -22,24 +26,26 @@ def read_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMA).parquet(table_path(tables_dir, "feed_messages"))
 
 
-def stream_feed(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The landed topic as a file stream with the broker record schema.
+def stream_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed topic as a stream with the broker record schema."""
+    return stream_table(spark, tables_dir, "feed_messages", FEED_SCHEMA)
+
+
+def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType) -> DataFrame:
+    """A Parquet table as a file stream.
 
     The path is given as a one-file glob so the file source accepts a single
     Parquet file as well as a folder of landed files.
     """
-    path = table_path(tables_dir, "feed_messages")
-    glob = path[:-1] + "[" + path[-1] + "]"
-    reader = spark.readStream.schema(FEED_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(glob)
+    path = table_path(tables_dir, name)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_TRIGGER).parquet(path[:-1] + "[" + path[-1] + "]")
 
 
-def stream_files(spark: SparkSession, folder: str, files_per_trigger: int = 1000) -> DataFrame:
-    """Broker records landed as Parquet files under a folder, a bounded number of files at a time."""
+def stream_files(spark: SparkSession, folder: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """Broker records landed as Parquet files under a folder, with the ``path`` of
+    their file, a bounded number of files at a time."""
     reader = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-    return reader.option("recursiveFileLookup", True).parquet(folder)
+    return reader.option("recursiveFileLookup", True).parquet(folder).withColumn("path", F.col("_metadata.file_path"))
 
 
 def kafka_stream(

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["feed_messages", "export_lines", "sheet_files"]
+TABLES = ["feed_messages", "export_lines", "sheet_files", "landed_files"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
