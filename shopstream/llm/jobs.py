@@ -6,6 +6,8 @@ Each job takes a session and the folder that holds ``documents``, ``pages``,
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,6 @@ from shopstream.llm import archives, neighbours, packing, passages, phrases, pie
 from shopstream.llm.common import table, tokenizer_file
 from shopstream.session import new_run_dir
 
-#: Key of the stand-ins for personal data; pass another to make them differ.
-SURROGATE_KEY = b"shopstream"
 #: Texts with more tokens exceed a model's window.
 TOKEN_LIMIT = 1024
 #: Documents scoring below are rejected.
@@ -62,10 +62,13 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return encode_pieces(table(spark, folder, "documents"))
 
 
-def replaced_personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with stand-ins for personal data, and what was replaced."""
+def replaced_personal_data(spark: SparkSession, folder: str, key: bytes | None = None) -> DataFrame:
+    """Every document with stand-ins for personal data, and what was replaced.
+
+    Without a secret ``key`` of the caller's, one is made and forgotten: nobody can
+    undo the change, and another run gives other stand-ins."""
     documents = table(spark, folder, "documents")
-    replaced = documents.select("doc_id", surrogates.with_surrogates(documents, SURROGATE_KEY).alias("clean"))
+    replaced = documents.select("doc_id", surrogates.with_surrogates(documents, key or secrets.token_bytes(32)).alias("clean"))
     return replaced.select("doc_id", "clean.text", "clean.entities")
 
 

@@ -1,15 +1,17 @@
 """Personal data replaced by keyed stand-ins of the same kind and format.
 
-Found are e-mail addresses, phone numbers, IPv4 addresses, card numbers,
-access keys, passwords and tokens after their label, and names after a form of
-address. Each replaceable character changes within its own class (vowel,
+Found are e-mail addresses, phone numbers, IP addresses, card, bank account (IBAN)
+and social security numbers, access keys, passwords and tokens after their label,
+and names after a form of address with all their other mentions in the text. Each replaceable character changes within its own class (vowel,
 consonant or digit, upper or lower case, of its script), so a stand-in keeps
-length, punctuation, script and case; card numbers keep their checksum, and a
-name keeps its form of address and last letter, which carry the gender.
+length, punctuation, script and case; card and account numbers keep valid checksums,
+and a name keeps its form of address and last letter, which carry the gender.
 
 The change is a keyed permutation of all values of one format without fixed
 points: equal values get equal stand-ins in every document, different values
-different ones, and no value stands for itself. ``clashes`` checks that on the
+different ones, and no value stands for itself. A phone number's stand-in has the
+same digits however it is written. Whoever holds the key can undo the change, so it
+must be secret; a key made for one run cannot be used again. ``clashes`` checks that on the
 entities of a corpus.
 
 Text outside entities is kept byte for byte; null stays null.
@@ -59,11 +61,14 @@ PATTERNS = {
     "phone": PHONE,
     "address": ADDRESS,
     "card": CARD,
+    "network_address": r"(?i:(?<![\w:.])(?:(?:[0-9a-f]{1,4}:){7}[0-9a-f]{1,4}|(?:[23][0-9a-f]{3}|f[cde][0-9a-f]{2})(?::[0-9a-f]{1,4}){0,5}::(?:[0-9a-f]{1,4}(?::[0-9a-f]{1,4}){0,5})?)(?![\w:]))",
+    "account": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
+    "social_security": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "access_key": r"(?<!\w)AKIA[A-Z0-9]{16}(?!\w)",
     "secret": r"(?i:(?<!\w)(?:password|passwd|secret|token|api_key))\s*[=:]\s*[\"']?[A-Za-z0-9_+/-]{8,}",
 }
 FINDERS = {kind: re.compile(pattern) for kind, pattern in PATTERNS.items()}
-NAME = re.compile(r"(?<!\w)(?:Mr|Mrs|Ms|Miss|Dr|Herr|Frau|Monsieur|Madame|Señora?|Господин|Госпожа)\.? ((?:[^\W\d_a-z][^\W\d_]+)(?: [^\W\d_a-z][^\W\d_]+)?)")
+NAME = re.compile(r"(?<!\w)(?:Mr|Mrs|Ms|Miss|Dr|Herr|Frau|Monsieur|Madame|Señora?|Господин|Госпожа)\.? ([^\W\d_a-z](?:['’-]?[^\W\d_])+(?: [^\W\d_a-z](?:['’-]?[^\W\d_])+)?)")
 SECRET_LABEL = re.compile(r"(?i)^\w+\s*[=:]\s*[\"']?")
 
 
@@ -122,6 +127,11 @@ def _luhn(digits: str) -> int:
     return -sum(d // 10 + d % 10 for d in doubled) % 10
 
 
+def _account_check(country: str, body: str) -> int:
+    """The two digits that complete an account number."""
+    return 98 - int("".join(str(int(c, 36)) for c in f"{body}{country}00")) % 97
+
+
 def surrogate(kind: str, value: str, key: bytes) -> str:
     """The stand-in of one value."""
     if kind == "address":
@@ -134,7 +144,18 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
         return re.sub(r"\d", lambda _: next(fresh), value)
     if kind == "phone":
         country = re.match(r"\+\d{1,3}(?=\D|$)|\+\d|", value)[0]
-        return country + _by_class(value[len(country) :], CLASS, key, kind + country)
+        fresh = iter(_by_class(re.sub(r"\D", "", value[len(country) :]), CLASS, key, kind))
+        return country + re.sub(r"\d", lambda _: next(fresh), value[len(country) :])
+    if kind == "network_address":
+        first, rest = value[:4], value[4:].lower()
+        fresh = _by_class(rest, dict.fromkeys(HEX, HEX), key, kind + first.lower())
+        return first + (fresh.upper() if value.isupper() else fresh)
+    if kind == "account":
+        plain = value.replace(" ", "")
+        body = _by_class(plain[4:], CLASS, key, kind + plain[:2])
+        check = (int(plain[2:4]) - _account_check(plain[:2], plain[4:]) + _account_check(plain[:2], body) - 2) % 97 + 2
+        fresh = iter(f"{plain[:2]}{check:02d}{body}")
+        return re.sub(r"\w", lambda _: next(fresh), value)
     if kind == "email":
         name, dot, top = value.rpartition(".")
         return _by_class(name, CLASS, key, kind + top) + dot + top
@@ -145,8 +166,10 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
         body = value[len(label) :]
         return label + _by_class(body, dict.fromkeys(HEX, HEX) if set(body) <= set(HEX) else CLASS, key, kind)
     if kind == "name":
-        return value if len(value) < 3 else _by_class(value[:-1], CLASS, key, kind + value[-1]) + value[-1]
-    if kind == "rest":
+        if value.isupper():  # the same person as in mixed case
+            return surrogate(kind, value.title(), key).upper()
+        return _by_class(value[:-1], CLASS, key, kind + value[-1]) + value[-1]
+    if kind in ("social_security", "rest"):
         return _by_class(value, CLASS, key, kind)
     raise ValueError(f"unknown kind {kind}")
 
@@ -159,7 +182,8 @@ def replace_entities(text: str, stand_in: Callable[[str, str], str]) -> tuple[st
         found.append((kind, value))
         return stand_in(kind, value)
 
-    names = {part for m in NAME.finditer(text) for part in m[1].split(" ") if len(part) > 2}
+    names = {part for m in NAME.finditer(text) for part in m[1].split(" ")}
+    names |= {name.upper() for name in names}
     finders = [(kind, pattern) for kind, pattern in FINDERS.items() if _possible(kind, text)]
     if names:  # later mentions without form of address are the same person
         finders.append(("name", re.compile(r"(?<!\w)(?:" + "|".join(map(re.escape, sorted(names))) + r")(?!\w)")))
