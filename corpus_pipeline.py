@@ -6,6 +6,8 @@ Each stage gets the documents its predecessor kept and returns the columns of
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,8 +32,8 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Put stand-ins in the place of personal data."""
-    clean = docs.withColumn("text", surrogates.with_surrogates(docs, jobs.SURROGATE_KEY)["text"])
+    """Put stand-ins in the place of personal data, under a key that is not kept."""
+    clean = docs.withColumn("text", surrogates.with_surrogates(docs, secrets.token_bytes(32))["text"])
     return clean.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else clean
 
 
