@@ -13,7 +13,6 @@ from shopstream.operators.indexing import dense_index
 from shopstream.plans.feed_reports import decode_feed
 from shopstream.plans.feed_sql import DECODED_EXPORTS, DECODED_FEED, SALES_COLUMNS
 from shopstream.plans.segment_reports import segment_feed
-from shopstream.plans.segmentation import segment_batches
 from shopstream.schema import EXPORT_HEADER, HOME_COUNTRY, KMEANS_FEATURES, SALES_FIELDS
 from shopstream.session import new_run_dir, shared_root
 from shopstream.sources.feed import lines_to_messages, table_path
@@ -121,24 +120,6 @@ SELECT f.path, g.original, f.lines FROM f JOIN g USING (body, lines) WHERE g.fil
 """
 
 
-def _file_batches(lines: DataFrame) -> tuple[DataFrame, int]:
-    """Every file as one batch, numbered in ascending path order."""
-    paths = dense_index(lines.select("path").distinct(), ["path"], "batch_id")
-    return paths, paths.count()
-
-
-def segment_export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The home segmentation with one export file per batch, in path order."""
-    lines = read_export_lines(spark, tables_dir)
-    paths, n_files = _file_batches(lines)
-    decoded = decoded_export_lines(lines).join(paths, "path")
-    home = decoded.where(
-        F.col("cause").isNull() & F.col("Description").isNotNull() & (F.col("Country") == F.lit(HOME_COUNTRY))
-    )
-    labelled = segment_batches(home, 0, n_files).labelled
-    return labelled.select("batch_id", *LINE_KEY, *SALES_FIELDS[:-1], "prediction")
-
-
 def label_with_stored_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Home export lines labelled with the latest stored version of the feed's model."""
     store = new_run_dir(spark, "model")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.operators import records as rec
-from shopstream.plans.export_jobs import write_exports_by_file
+from shopstream.plans.export_jobs import read_export_lines, write_exports_by_file
 from shopstream.plans.feed_sql import decoded_sql
 from shopstream.plans.workbook_jobs import export_lines
 from shopstream.schema import LANDED_SCHEMA, SALES_FIELDS
@@ -59,24 +61,44 @@ FROM landings
 """
 
 
-class WorkbookStream(SegmentationStream):
-    """Serves workbooks: each is written as an indexed CSV export, whose data lines,
-    in order, are the messages of one model batch. A workbook's messages form a
-    topic partition of their own, named by its path."""
+class ExportStream(SegmentationStream):
+    """Serves indexed CSV exports (``path, line_number, line``): the data lines of
+    each, in order, are the messages of one model batch and form a topic partition of
+    their own, named by its path."""
 
     def __init__(self, spark: SparkSession, root: str, **options):
         super().__init__(spark, root, batching="file", **options)
 
+    def process(self, batch: DataFrame, epoch_id: int) -> None:
+        if epoch_id > self.ledger.manifest().epoch:
+            self.absorb_exports(batch, batch, epoch_id)
+
+    def absorb_exports(self, lines: DataFrame, files: DataFrame, epoch_id: int) -> None:
+        data = lines.where((F.col("line_number") > 0) & (F.col("line") != ""))
+        messages = lines_to_messages(data).select(
+            F.col("path").alias("topic"), F.lit(0).alias("partition"), F.col("line_number").alias("offset"), "value", F.col("path").alias("batch")
+        )
+        self.absorb(messages, epoch_id, files.select(F.col("path").alias("batch")))
+
+
+def segment_export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The home segmentation as a stream of export files, one file per model batch in path order."""
+    job = ExportStream(spark, new_run_dir(spark, "export-files"))
+    job.run_to_end(stream_table(spark, tables_dir, "export_lines", read_export_lines(spark, tables_dir).schema))
+    names = [F.col("topic").alias("path"), F.col("src_offset").alias("line_number")]
+    return job.table("home").select("batch_id", *names, *SALES_FIELDS[:-1], "prediction")
+
+
+class WorkbookStream(ExportStream):
+    """Serves workbooks, each written as an indexed CSV export first."""
+
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         if epoch_id <= self.ledger.manifest().epoch:
             return
         lines = export_lines(sheet_cells(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            write_exports_by_file(lines, f"{self.root}/exports/step={self.ledger.next_step()}-{epoch_id}")
-            messages = lines_to_messages(lines.where(F.col("line_number") > 0)).select(
-                F.col("path").alias("topic"), F.lit(0).alias("partition"), (F.col("line_number") - 1).alias("offset"), "value", F.col("path").alias("batch")
-            )
-            self.absorb(messages, epoch_id, batch.select(F.col("path").alias("batch")))
+            write_exports_by_file(lines, f"{self.root}/exports/{uuid.uuid4().hex}")
+            self.absorb_exports(lines, batch, epoch_id)
         finally:
             lines.unpersist()
 

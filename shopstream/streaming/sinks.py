@@ -103,37 +103,30 @@ def execute_jdbc(spark: SparkSession, url: str, properties: dict[str, str], sql:
         conn.close()
 
 
-def range_predicates(column: str, lower: int, upper: int, parts: int) -> list[str]:
-    """``parts`` half-open ranges of ``column`` covering every value exactly
-    once; the first and last are open-ended so no row falls outside."""
-    parts = max(1, parts)
-    step = max(1, (upper - lower + parts) // parts)
-    bounds = [lower + i * step for i in range(1, parts)]
-    preds = []
-    for i in range(parts):
-        lo = bounds[i - 1] if i > 0 else None
-        hi = bounds[i] if i < len(bounds) else None
-        cond = []
-        if lo is not None:
-            cond.append(f"{column} >= {lo}")
-        if hi is not None:
-            cond.append(f"{column} < {hi}")
-        preds.append(" AND ".join(cond) if cond else "1 = 1")
-    return preds
+def range_predicates(column: str, bounds: list[int]) -> list[str]:
+    """Half-open ranges of ``column`` between neighbouring ``bounds``; the first and
+    last are open-ended, so together they cover every value exactly once."""
+    edges = [None, *sorted(set(bounds)), None]
+    ranges = []
+    for low, high in zip(edges, edges[1:]):
+        limits = [f"{column} >= {low}"] * (low is not None) + [f"{column} < {high}"] * (high is not None)
+        ranges.append(" AND ".join(limits) or f"{column} IS NOT NULL")
+    return ranges
 
 
 def read_in_ranges(table: DataFrame, column: str, parts: int) -> DataFrame:
     """Read a table as several scans of disjoint ranges of ``column``.
 
-    Rows whose ``column`` is NULL come in one more range of their own. For a
-    JDBC table pass the same predicates to ``spark.read.jdbc(predicates=...)``.
+    The ranges are cut at quantiles, so they hold about equally many rows however
+    the values are spread. Rows whose ``column`` is NULL come in one more range of
+    their own. For a JDBC table pass the same predicates to
+    ``spark.read.jdbc(predicates=...)``.
     """
-    bounds = table.agg(F.min(column), F.max(column)).first()
-    if bounds[0] is None:
+    shares = [i / parts for i in range(1, parts)]
+    bounds = table.agg(F.percentile_approx(column, shares, 10_000)).first()[0] if shares else []
+    if bounds is None:
         return table
-    scans = [table.where(p) for p in range_predicates(column, int(bounds[0]), int(bounds[1]), parts)]
-    scans.append(table.where(F.col(column).isNull()))
-    out = scans[0]
-    for s in scans[1:]:
-        out = out.unionByName(s)
+    out = table.where(F.col(column).isNull())
+    for part in range_predicates(column, [int(b) for b in bounds]):
+        out = out.unionByName(table.where(part))
     return out

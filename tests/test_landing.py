@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 
 from shopstream.operators import records as rec
 from shopstream.plans import landing_jobs as lj
+from shopstream.plans.export_jobs import decoded_export_lines, read_export_lines
 from shopstream.plans.segmentation import segment_batches
 from shopstream.plans.stream_jobs import InterruptedStream, run_until_stop
 from shopstream.plans.workbook_jobs import workbook_lines
-from shopstream.schema import LANDED_SCHEMA, RECORD_KEY
+from shopstream.schema import LANDED_SCHEMA, RECORD_KEY, SALES_FIELDS
 from shopstream.session import new_run_dir
 from shopstream.streaming.segmentation import SegmentationStream
 from shopstream.streaming.serving import ServingLoad
@@ -77,3 +78,13 @@ def test_workbook_chain_accounts_for_every_line(spark, data_root, tmp_path, arri
         job.run_to_end(source)
     assert spark_rows(job.table("batches").select("batch", "lines", *states, "labelled")) == spark_rows(wanted)
     assert job.table("home").count() == sum(r[0] for r in job.table("batches").select("home").collect())
+
+
+def test_export_files_segment_like_one_batch_per_file(spark, data_root):
+    tables = f"{data_root}/odd"
+    lines = read_export_lines(spark, tables)
+    paths = {r[0]: i for i, r in enumerate(lines.select("path").distinct().orderBy("path").collect())}
+    number = F.create_map(*[F.lit(x) for pair in paths.items() for x in pair])
+    home = decoded_export_lines(lines).where("state = 'home'").withColumn("batch_id", number[F.col("path")].cast("long"))
+    wanted = segment_batches(home, 0, len(paths)).labelled.select("batch_id", "path", "line_number", *SALES_FIELDS[:-1], "prediction")
+    assert spark_rows(lj.segment_export_files(spark, tables), 9) == spark_rows(wanted, 9)

@@ -78,3 +78,39 @@ def test_bucketed_index_matches_sorting(spark):
     df = spark.createDataFrame(rows, "g int, o long")
     got = {(r.g, r.o): r.i for r in dense_index_by_buckets(df, "o", "i", bucket_size=97, group_cols=["g"]).collect()}
     assert got == {key: i for i, key in enumerate(sorted(rows))}
+
+
+def test_read_ranges_hold_similar_numbers_of_rows_and_all_of_them(spark):
+    from shopstream.streaming.sinks import range_predicates, read_in_ranges
+
+    skewed = spark.range(1000).selectExpr("CASE WHEN id < 990 THEN id ELSE id * 1000000 END AS k").unionByName(spark.sql("SELECT CAST(NULL AS BIGINT) AS k"))
+    assert read_in_ranges(skewed, "k", 4).count() == read_in_ranges(skewed, "k", 1).count() == 1001
+    bounds = [int(b) for b in skewed.selectExpr("percentile_approx(k, array(0.25, 0.5, 0.75), 10000)").first()[0]]
+    sizes = [skewed.where(p).count() for p in range_predicates("k", bounds)]
+    assert sum(sizes) == 1000 and max(sizes) < 260
+    assert read_in_ranges(skewed.where("k is null"), "k", 4).count() == 1
+
+
+def test_envelope_labels_and_missing_features(spark):
+    import pytest
+
+    from shopstream.operators.records import attach_labels
+    from shopstream.plans.segmentation import segment_batches
+    from shopstream.sources.feed import envelope_columns
+    from shopstream.streaming.segmentation import SegmentationStream
+
+    feed = spark.sql(
+        "SELECT * FROM VALUES ('t', 3, 7L, X'41FF', timestamp'2026-03-02 09:00:00', 0), (CAST(NULL AS STRING), 3, 8L, NULL, NULL, 0) "
+        "AS v(topic, partition, offset, value, timestamp, timestampType)"
+    )
+    rows = envelope_columns(feed).collect()
+    assert [(r.topic_partition, r.offset, r.value) for r in rows] == [("t:3", 7, "A\ufffd"), (None, 8, None)]
+
+    keyed = spark.createDataFrame([(0, 1, "a"), (0, 2, "b"), (1, 1, "c")], "src_partition int, src_offset long, x string")
+    labels = spark.createDataFrame([(0, 1, 4), (1, 1, 2), (9, 9, 0)], "src_partition int, src_offset long, prediction int")
+    assert sorted((r.x, r.prediction) for r in attach_labels(keyed, labels).collect()) == [("a", 4), ("c", 2)]
+
+    with pytest.raises(ValueError, match="Weight"):
+        SegmentationStream(spark, "unused", features=["Quantity", "Weight"])
+    with pytest.raises(ValueError, match="UnitPrice"):
+        segment_batches(spark.createDataFrame([(0, 1)], "batch_id long, Quantity int"), 0, 1)
