@@ -436,10 +436,14 @@ FROM per GROUP BY StockCode HAVING count(*) >= 2
 """
 
 
+#: Runs of Unicode white space, no-break spaces included.
+WHITE_SPACE = r"[\t-\r\x85\p{Z}]+"
+
+
 def country_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Country texts that miss the home route only by case or white space."""
     rows = _routed(decoded_feed(spark, tables_dir))
-    folded = F.lower(F.trim(F.regexp_replace(F.col("Country"), r"[\t\n\f\r ]+", " ")))
+    folded = F.lower(F.trim(F.regexp_replace(F.col("Country"), WHITE_SPACE, " ")))
     return (
         rows.where((folded == F.lit(HOME_COUNTRY.lower())) & (F.col("Country") != F.lit(HOME_COUNTRY)))
         .groupBy(F.col("Country").alias("country"))
@@ -450,7 +454,7 @@ def country_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame
 COUNTRY_SPELLING_VARIANTS_SQL = DECODED_FEED + """
 SELECT Country AS country, count(*) AS lines FROM decoded
 WHERE state IN ('home', 'other') AND Country <> 'United Kingdom'
-  AND lower(trim(regexp_replace(Country, '[\\t\\n\\f\\r ]+', ' ', 'g'))) = 'united kingdom'
+  AND lower(trim(regexp_replace(Country, '[\\t-\\r\\x85\\p{Z}]+', ' ', 'g'))) = 'united kingdom'
 GROUP BY Country
 """
 

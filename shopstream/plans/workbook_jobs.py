@@ -106,10 +106,10 @@ def workbook_cell_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
         *ROW_KEY, F.lit("file").alias("field"), F.col("A_raw").alias("cell_text")
     )
     data = cells.where(F.col("row_pos") > 0)
-    quantity_ok = _whole_quantity().isNotNull()
+    whole = _number("Quantity") % 1 == 0  # also beyond the range of the typed column
     date_text_ok = _raw("InvoiceDate").rlike(DATE_TEXT) & _raw("InvoiceDate").try_cast("timestamp_ntz").isNotNull()
     checks = [
-        ("Quantity", _kind("Quantity").isNotNull() & ~quantity_ok),
+        ("Quantity", _kind("Quantity").isNotNull() & ~F.coalesce(whole, F.lit(False))),
         ("InvoiceDate", _kind("InvoiceDate").isNotNull() & ~_is_number("InvoiceDate") & ~F.coalesce(date_text_ok, F.lit(False))),
         ("UnitPrice", _kind("UnitPrice").isNotNull() & ~_is_number("UnitPrice")),
         ("InvoiceNo", _kind("InvoiceNo").isNull()),
@@ -145,22 +145,11 @@ def workbook_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_lines(cells: DataFrame) -> DataFrame:
     """``path, line_number, line``: the header and the numbered data rows of every sheet."""
-    cells = cells.where(F.col("row_pos") >= 0)
-    header = cells.where(F.col("row_pos") == 0).select(
-        "path",
-        F.lit(0).cast("long").alias("line_number"),
-        F.concat_ws(",", F.lit(""), *[F.coalesce(csv_text(F.col(f"{c}_text")), F.lit("")) for c in COLUMNS]).alias("line"),
-    )
-    data = dense_index(cells.where(F.col("row_pos") > 0).select("path", "row_pos", *[F.col(f"{c}_{p}") for c in COLUMNS for p in ("kind", "raw", "text")]), ["path", "row_pos"], "_i")
-    first = data.groupBy("path").agg(F.min("_i").alias("_first"))
-    fields = [csv_text(F.col(f"{c}_text")) if c != "G" else csv_text(_customer_text()) for c in COLUMNS]
-    numbered = data.join(first, "path").withColumn("_n", F.col("_i") - F.col("_first"))
-    body = numbered.select(
-        "path",
-        (F.col("_n") + 1).cast("long").alias("line_number"),
-        F.concat_ws(",", F.col("_n").cast("string"), *fields).alias("line"),
-    )
-    return header.unionByName(body)
+    texts = [csv_text(F.col(f"{c}_text")) for c in COLUMNS]
+    header = F.concat_ws(",", F.lit(""), *texts)
+    fields = [csv_text(_customer_text()) if c == FIELD_COLUMN["CustomerID"] else text for c, text in zip(COLUMNS, texts)]
+    data = F.concat_ws(",", (F.col("line_number") - 1).cast("string"), *fields)
+    return cells.where(F.col("row_pos") >= 0).select("path", "line_number", F.when(F.col("row_pos") == 0, header).otherwise(data).alias("line"))
 
 
 def segment_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:

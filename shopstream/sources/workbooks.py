@@ -1,13 +1,19 @@
 """Workbook (xlsx) ingest: the first sheet of every file as raw cells.
 
 A workbook is a zip of XML parts. The executors open each file's bytes with
-``zipfile`` and ``xml.etree`` inside ``mapInPandas``: the first sheet in
+``zipfile`` and ``xml.etree`` inside ``mapInArrow``: the first sheet in
 workbook order is found through the workbook relationships, shared strings
 are resolved, and each cell is reported with its kind (text, number,
 date-formatted number, boolean, error), the text stored in the file and the
 text a pandas CSV export would write for it. Typing and validation happen
 afterwards in Spark expressions. Work is spread by file, one workbook per
 task at most.
+
+Sheets are read row by row, so memory does not grow with them: shared strings
+and finished rows lie in unnamed scratch files of the task once they exceed
+``IN_MEMORY`` bytes. Rows leave the task only after the whole sheet has been
+read. A workbook that cannot be read gives one row with ``row_pos`` -1 and the
+reason, and none of its cells.
 """
 
 from __future__ import annotations
@@ -16,15 +22,25 @@ import datetime as dt
 import math
 import re
 import zipfile
-from io import BytesIO
+import zlib
+from array import array
+from collections.abc import Iterator
+from itertools import islice
+from tempfile import SpooledTemporaryFile
+from typing import IO
 from xml.etree import ElementTree
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.schema import SALES_FIELDS
 from shopstream.session import ship_package
 
+#: Bytes of shared strings, and of finished rows, that a task holds in memory.
+IN_MEMORY = 16 << 20
+#: Sheet rows that leave a task together.
+ROWS_PER_BATCH = 5000
+
 COLUMNS = "ABCDEFGH"
 
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
@@ -37,9 +53,16 @@ BUILTIN_DATE_FORMATS = {14, 15, 16, 17, 18, 19, 20, 21, 22, 27, 28, 29, 30, 31,
 EXCEL_EPOCH = dt.datetime(1899, 12, 30)
 
 
+CELLS = pa.schema(
+    [("path", pa.string()), ("sheet_row", pa.int32()), ("row_pos", pa.int32()), ("line_number", pa.int64())]
+    + [(f"{c}_{part}", pa.string()) for c in COLUMNS for part in ("kind", "raw", "text")]
+)
+UNREADABLE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, ValueError, RuntimeError)
+
+
 def cell_schema() -> str:
     cols = ", ".join(f"{c}_kind string, {c}_raw string, {c}_text string" for c in COLUMNS)
-    return f"path string, sheet_row int, row_pos int, {cols}"
+    return f"path string, sheet_row int, row_pos int, line_number long, {cols}"
 
 
 def _is_date_format(code: str) -> bool:
@@ -78,61 +101,96 @@ def _date_text(value: float) -> str | None:
 
 
 def _column_index(ref: str) -> int:
-    letters = re.match(r"[A-Z]+", ref).group(0)
+    letters = re.match(r"[A-Z]+", ref)
+    if letters is None:
+        raise ValueError(f"cell reference {ref}")
     n = 0
-    for ch in letters:
+    for ch in letters.group(0):
         n = n * 26 + (ord(ch) - 64)
     return n - 1
 
 
-def parse_first_sheet(path: str, content: bytes):
-    """Yield one dict per sheet row that holds at least one cell."""
-    with zipfile.ZipFile(BytesIO(content)) as zf:
-        names = set(zf.namelist())
-        book = ElementTree.fromstring(zf.read("xl/workbook.xml"))
-        first = book.find(f"{_MAIN}sheets/{_MAIN}sheet")
-        rel_id = first.get(_REL + "id")
-        rels = ElementTree.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
-        target = next(r.get("Target") for r in rels.iter(_PKG + "Relationship") if r.get("Id") == rel_id)
-        sheet_part = target.lstrip("/") if target.startswith("/") else "xl/" + target
-        shared = []
-        if "xl/sharedStrings.xml" in names:
-            sst = ElementTree.fromstring(zf.read("xl/sharedStrings.xml"))
-            shared = [_text_of(si) for si in sst.iter(_MAIN + "si")]
-        date_styles = set()
-        if "xl/styles.xml" in names:
-            styles = ElementTree.fromstring(zf.read("xl/styles.xml"))
-            custom = {int(n.get("numFmtId")): n.get("formatCode", "") for n in styles.iter(_MAIN + "numFmt")}
-            xfs = styles.find(_MAIN + "cellXfs")
-            if xfs is not None:
-                for i, xf in enumerate(xfs.findall(_MAIN + "xf")):
-                    fmt = int(xf.get("numFmtId", "0"))
-                    if fmt in BUILTIN_DATE_FORMATS or (fmt in custom and _is_date_format(custom[fmt])):
-                        date_styles.add(i)
-        sheet = ElementTree.fromstring(zf.read(sheet_part))
-    data = sheet.find(_MAIN + "sheetData")
-    pos = 0
-    for row in data.iter(_MAIN + "row") if data is not None else []:
-        out = {"path": path, "sheet_row": int(row.get("r", pos + 1)), "row_pos": pos}
-        any_cell = False
-        col = -1
-        for c in row.iter(_MAIN + "c"):
-            # A cell without a reference follows the previous one.
-            col = _column_index(c.get("r")) if c.get("r") else col + 1
-            if col >= len(COLUMNS):
-                continue
-            kind, raw, text = _cell(c, shared, date_styles)
-            if kind is None:
-                continue
-            any_cell = True
+def _elements(part: IO[bytes], tag: str) -> Iterator[ElementTree.Element]:
+    """Every element of that name once it is complete; earlier ones are let go."""
+    parents = []
+    for event, node in ElementTree.iterparse(part, ("start", "end")):
+        if event == "start":
+            parents.append(node)
+            continue
+        parents.pop()
+        if node.tag == tag:
+            yield node
+            if parents:
+                parents[-1].clear()
+
+
+class SharedStrings:
+    """The texts that a workbook's cells refer to by number."""
+
+    def __init__(self, part: IO[bytes] | None = None):
+        self._texts = SpooledTemporaryFile(IN_MEMORY)
+        self._ends = array("q", [0])
+        for item in _elements(part, _MAIN + "si") if part else ():
+            self._ends.append(self._ends[-1] + self._texts.write(_text_of(item).encode()))
+
+    def __len__(self) -> int:
+        return len(self._ends) - 1
+
+    def __getitem__(self, index: int) -> str:
+        self._texts.seek(self._ends[index])
+        return self._texts.read(self._ends[index + 1] - self._ends[index]).decode()
+
+
+def _first_sheet_part(book: zipfile.ZipFile) -> str:
+    first = ElementTree.fromstring(book.read("xl/workbook.xml")).find(f"{_MAIN}sheets/{_MAIN}sheet")
+    if first is None:
+        raise ValueError("no sheet")
+    links = ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels")).iter(_PKG + "Relationship")
+    target = {link.get("Id"): link.get("Target") for link in links}[first.get(_REL + "id")]
+    return target.lstrip("/") if target.startswith("/") else "xl/" + target
+
+
+def _date_styles(styles: ElementTree.Element) -> set[int]:
+    """Numbers of the cell styles that show a date or time."""
+    custom = {int(n.get("numFmtId")): n.get("formatCode", "") for n in styles.iter(_MAIN + "numFmt")}
+    formats = [int(xf.get("numFmtId", "0")) for xf in styles.iterfind(f"{_MAIN}cellXfs/{_MAIN}xf")]
+    return {i for i, f in enumerate(formats) if f in BUILTIN_DATE_FORMATS or (f in custom and _is_date_format(custom[f]))}
+
+
+def parse_first_sheet(path: str, content: pa.Buffer) -> Iterator[dict]:
+    """Yield one dict per sheet row that holds at least one cell.
+
+    ``row_pos`` counts all rows of the sheet; ``line_number`` those with cells
+    after the header, which has number 0.
+    """
+    with zipfile.ZipFile(pa.BufferReader(content)) as book:
+        names = set(book.namelist())
+        shared = SharedStrings(book.open("xl/sharedStrings.xml") if "xl/sharedStrings.xml" in names else None)
+        date_styles = _date_styles(ElementTree.fromstring(book.read("xl/styles.xml"))) if "xl/styles.xml" in names else set()
+        line = 0
+        for pos, row in enumerate(_elements(book.open(_first_sheet_part(book)), _MAIN + "row")):
+            cells = _row_cells(row, shared, date_styles)
+            if cells:
+                line += pos > 0
+                yield {"path": path, "sheet_row": int(row.get("r", pos + 1)), "row_pos": pos, "line_number": line, **cells}
+
+
+def _row_cells(row: ElementTree.Element, shared: SharedStrings, date_styles: set[int]) -> dict[str, str | None]:
+    out = {}
+    col = -1
+    for c in row.iter(_MAIN + "c"):
+        # A cell without a reference follows the previous one.
+        col = _column_index(c.get("r")) if c.get("r") else col + 1
+        if col >= len(COLUMNS):
+            continue
+        kind, raw, text = _cell(c, shared, date_styles)
+        if kind is not None:
             letter = COLUMNS[col]
             out[f"{letter}_kind"], out[f"{letter}_raw"], out[f"{letter}_text"] = kind, raw, text
-        pos += 1
-        if any_cell:
-            yield out
+    return out
 
 
-def _cell(c, shared: list[str], date_styles: set[int]):
+def _cell(c, shared: SharedStrings, date_styles: set[int]):
     t = c.get("t", "n")
     v = c.find(_MAIN + "v")
     if t == "inlineStr":
@@ -165,23 +223,21 @@ def _cell(c, shared: list[str], date_styles: set[int]):
     return "number", raw, _shortest(number)
 
 
-def _parse_files(frames):
-    for pdf in frames:
-        rows = []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            try:
-                rows.extend(parse_first_sheet(path, bytes(content)))
-            except (zipfile.BadZipFile, KeyError, ElementTree.ParseError, ValueError, StopIteration) as err:
-                # An unreadable workbook becomes one error row (row_pos -1)
-                # instead of failing the job.
-                rows.append({"path": path, "sheet_row": 0, "row_pos": -1, "A_kind": "file", "A_raw": f"{type(err).__name__}: {err}"[:500]})
-        cols = ["path", "sheet_row", "row_pos"] + [f"{c}_{p}" for c in COLUMNS for p in ("kind", "raw", "text")]
-        # Missing cells are None in object columns, so an all-empty column
-        # still converts to strings.
-        data = {c: pd.Series([r.get(c) for r in rows], dtype=object) for c in cols}
-        data["sheet_row"] = pd.Series([r["sheet_row"] for r in rows], dtype="int32")
-        data["row_pos"] = pd.Series([r["row_pos"] for r in rows], dtype="int32")
-        yield pd.DataFrame(data, columns=cols)
+def _parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+            with SpooledTemporaryFile(IN_MEMORY) as held:
+                try:
+                    rows = parse_first_sheet(path, content.as_buffer() or pa.py_buffer(b""))
+                    with pa.ipc.new_stream(held, CELLS) as finished:
+                        while part := list(islice(rows, ROWS_PER_BATCH)):
+                            finished.write_batch(pa.RecordBatch.from_pylist(part, CELLS))
+                except UNREADABLE as err:
+                    reason = {"path": path, "sheet_row": 0, "row_pos": -1, "A_kind": "file", "A_raw": f"{type(err).__name__}: {err}"}
+                    yield pa.RecordBatch.from_pylist([reason], CELLS)
+                    continue
+                held.seek(0)
+                yield from pa.ipc.open_stream(held)
 
 
 def read_sheet_files(spark: SparkSession, path: str) -> DataFrame:
@@ -199,7 +255,7 @@ def sheet_cells(files: DataFrame) -> DataFrame:
     ship_package(spark)
     n = max(1, files.rdd.getNumPartitions())
     spread = files.select("path", "content").repartition(max(n, spark.sparkContext.defaultParallelism), "path")
-    return spread.mapInPandas(_parse_files, cell_schema())
+    return spread.mapInArrow(_parse_files, cell_schema())
 
 
 FIELD_COLUMN = dict(zip(SALES_FIELDS, COLUMNS))

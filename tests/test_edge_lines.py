@@ -22,11 +22,11 @@ LINES = [
 ]
 
 
-def _records(spark):
+def _records(spark, lines=LINES):
     import datetime as dt
 
     ts = dt.datetime(2026, 3, 2, 9, 0)
-    rows = [(None, None if v is None else bytearray(v.encode()), "t", 0, i, ts, 0) for i, v in enumerate(LINES)]
+    rows = [(None, None if v is None else bytearray(v.encode()), "t", 0, i, ts, 0) for i, v in enumerate(lines)]
     return spark.createDataFrame(rows, FEED_SCHEMA)
 
 
@@ -83,3 +83,20 @@ def test_partitioning_changes_no_label(spark, data_root):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert before == after
+
+
+def test_any_white_space_makes_a_spelling_variant(spark, tmp_path):
+    import duckdb
+
+    from shopstream.plans import feed_reports as fr
+
+    variants = ["United\u00a0Kingdom", "united\x0b\u2003kingdom", "\u3000UNITED KINGDOM\x85"]
+    countries = [*variants, "United Kingdom", "UnitedKingdom", "UK", "France"]
+    lines = [f"{i},500001,10001,CUP,6,2011-01-02 03:04:00,2.5,12001,{c}\n" for i, c in enumerate(countries)]
+    path = str(tmp_path / "feed_messages.parquet")
+    _records(spark, lines).write.parquet(path)
+    found = {tuple(r) for r in fr.country_spelling_variants(spark, str(tmp_path)).collect()}
+    assert found == {(c, 1) for c in variants}
+    with duckdb.connect() as con:
+        con.sql(f"CREATE VIEW feed_messages AS SELECT * FROM '{path}/*.parquet'")
+        assert set(con.sql(fr.COUNTRY_SPELLING_VARIANTS_SQL).fetchall()) == found
