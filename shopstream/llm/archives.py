@@ -1,15 +1,16 @@
 """Web pages written to WARC archives and read back.
 
-Pages are sorted by id into ranges; a task writes its range to one or more
-files, each closed once its compressed size passes the limit. Every record is
+Pages are sorted by id into ranges whose borders follow from the pages alone; a
+task writes its range to one or more files, each closed once its compressed size
+passes the limit. Every record is
 its own gzip member with newly made headers and SHA-256 digests. Of pages with
 equal payloads the first is stored and the others refer to it.
 
 A task writes under a temporary name that holds its attempt; names without it
 appear by renaming, and a manifest written last lists them. Readers follow the
 manifest only, so files of lost or repeated attempts never count. File names,
-dates and record ids derive from the content, so the same pages give the same
-bytes.
+dates and record ids derive from the content, so the same pages in the same
+number of ranges give the same files, byte by byte.
 
 A null page is an empty payload. Rows that repeat a page id are all written;
 the smallest (id, url) holds a shared payload.
@@ -70,6 +71,22 @@ def mark_repeats(pages: DataFrame) -> DataFrame:
     )
 
 
+def range_number(pages: DataFrame, ranges: int, sample: int = 100) -> Column:
+    """Number of the range, in order of (id, url), that a page falls into.
+
+    The borders divide the ``sample`` places per range with the smallest hashes, which
+    are the same in every run; Spark's own range borders are not. Every page gets a range.
+    """
+    place = F.struct(F.col("page_id").isNull().alias("unnamed"), F.coalesce("page_id", F.lit(0)).alias("id"), F.coalesce("url", F.lit("")).alias("url"))
+    places = pages.select(place.alias("place")).distinct()
+    drawn = sorted(tuple(r.place) for r in places.orderBy(F.xxhash64("place"), "place").limit(sample * ranges).collect())
+    borders = sorted({drawn[len(drawn) * i // ranges] for i in range(1, ranges)}) if drawn else []
+    if not borders:
+        return F.lit(0)
+    upper = F.array(*(F.struct(F.lit(a).alias("unnamed"), F.lit(b).cast("long").alias("id"), F.lit(c).alias("url")) for a, b, c in borders))
+    return F.size(F.filter(upper, lambda border: border <= place))
+
+
 def _record_id(page_id: int | None) -> str:
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'page:{page_id}')}>"
 
@@ -148,7 +165,8 @@ def write_archives(pages: DataFrame, folder: str, max_bytes: int = 256 << 20, le
                     target.move(f"{root}/{row['temporary']}", f"{root}/{row['shard']}")
             yield batch
 
-    ordered = mark_repeats(pages).repartitionByRange(tasks, "page_id", "url").sortWithinPartitions("page_id", "url", "payload_digest")
+    ranged = mark_repeats(pages).repartitionById(tasks, range_number(pages, tasks))
+    ordered = ranged.sortWithinPartitions(F.col("page_id").asc_nulls_last(), "url", "payload_digest", "record_type")
     written = stored(ordered.mapInArrow(write, SHARD), "shards")
     written.mapInArrow(publish, SHARD).select("shard", "records", "compressed_bytes").write.parquet(f"{folder}/manifest")
     return spark.read.parquet(f"{folder}/manifest")

@@ -27,8 +27,6 @@ from shopstream.llm.common import utf8_pieces, with_workers
 RATIOS = 8
 #: Chains are cut into windows of this many lines while learning, never while scoring.
 WINDOW = 32
-#: Windows of a very long document that take part in learning, evenly spaced.
-WINDOWS_PER_DOCUMENT = 16
 
 _OTHER, _UPPER, _MARK, _EXCLAIM, _BAR, _DIGIT, _SPACE = range(7)
 _KIND = np.zeros(256, np.uint8)
@@ -190,12 +188,7 @@ def _packed_ratios(texts: pa.Array) -> pa.Array:
     for data, offsets in utf8_pieces(texts):
         ratios, length, first = line_features(data, offsets)
         rows = np.hstack([ratios, length[:, None].astype(np.float32)])
-        for begin, end in zip(first, np.append(first[1:], len(rows))):
-            if end - begin > WINDOW * WINDOWS_PER_DOCUMENT:
-                starts = np.linspace(begin, end - WINDOW, WINDOWS_PER_DOCUMENT).astype(int)
-                out.append(np.concatenate([rows[s : s + WINDOW] for s in starts]).tobytes())
-            else:
-                out.append(rows[begin:end].tobytes())
+        out += [rows[begin:end].tobytes() for begin, end in zip(first, np.append(first[1:], len(rows)))]
     return pa.array(out, pa.binary())
 
 
@@ -203,7 +196,7 @@ def fit_line_crf(documents: DataFrame, labels: DataFrame, max_documents: int = 6
     """Learn from labelled documents (``labels``: doc_id, quality 0 or 1).
 
     At most ``max_documents`` labelled rows take part, chosen by a hash of
-    their id; rows without id or label take none. Every line starts from its
+    their id, with their whole texts; rows without id or label take none. Every line starts from its
     document's label. With labels of one kind only, or none, every document
     scores as that kind (good if there is none).
     """

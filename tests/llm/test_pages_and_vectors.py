@@ -1,6 +1,9 @@
 """Archives, URL rules and nearest vectors on small made-up rows."""
 
 import hashlib
+import random
+from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -29,6 +32,21 @@ def test_archives_give_pages_back(spark):
     assert archives.write_archives(pages, again, max_bytes=200).exceptAll(manifest).isEmpty()
 
 
+def test_the_same_pages_give_the_same_archives(spark, tmp_path):
+    rows = [(i * i % 7919 if i % 9 else None, f"http://a/{i}", "x" * (i % 300)) for i in range(3000)]
+    written = []
+    for parts in (3, 11):
+        folder = tmp_path / str(parts)
+        pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(parts)
+        manifest = archives.write_archives(pages, str(folder), max_bytes=20_000)
+        sizes = Counter()
+        for r in manifest.collect():
+            sizes[r.shard.rsplit("-", 1)[0]] += r.records
+        assert len(sizes) == 8 and max(sizes.values()) < 3000 / 8 * 2
+        written.append({f.name: f.read_bytes() for f in folder.glob("*.warc.gz")})
+    assert written[0] == written[1]
+
+
 def test_archives_of_no_pages(spark):
     folder = new_run_dir(spark, "archives")
     archives.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), folder)
@@ -47,13 +65,40 @@ def test_urls_follow_the_longest_rule_then_mined_ones(spark):
         (None, "", "", None, None),
     ]
     pages = spark.createDataFrame([(i, r[0], "t") for i, r in enumerate(rows)], "page_id long, url string, tokens string")
-    got = {r.page_id: r for r in url_rules.judge(pages).collect()}
+    got = {r.page_id: r for r in url_rules.judge(pages, least_pages=1).collect()}
     for i, (_, host, path, rule, verdict) in enumerate(rows):
         assert (got[i].host, got[i].path, got[i].rule) == (host, path, rule)
         assert verdict in (None, got[i].verdict) and got[i].verdict in ("allow", "block")
     assert url_rules.judge(pages.where("false")).isEmpty()
 
 
+def test_mined_rules_equal_brute_force(spark):
+    rng = random.Random(2)
+    names = "abcdef"
+    # "a" always blocks, "b" mostly; the others carry no signal.
+    made = [sorted(rng.sample(names, rng.randint(1, 4))) for _ in range(400)]
+    labelled = [(t, "block" if "a" in t or ("b" in t and rng.random() < 0.9) or rng.random() < 0.5 else "allow") for t in made]
+
+    def sets(tokens):
+        return [c for n in range(1, len(tokens) + 1) for c in combinations(tokens, n)]
+
+    held, agreed, share = Counter(), Counter(), Counter(v for _, v in labelled)
+    for tokens, verdict in labelled:
+        held.update(sets(tokens))
+        agreed.update((c, verdict) for c in sets(tokens))
+    sure = {}
+    for (combination, verdict), pages in agreed.items():
+        confidence, base = pages / held[combination], share[verdict] / 400
+        if pages >= 20 and (confidence - base) / (1 - base) >= 0.5:
+            sure[combination] = (confidence, -len(combination), pages / 400, verdict)
+    want = {tuple(t): max(found)[3] for t in made if (found := [sure[c] for c in sets(t) if c in sure])}
+    rules = url_rules.mine_rules(spark.createDataFrame(labelled, "tokens array<string>, verdict string"))
+    kept = {tuple(r.antecedent) for r in rules.collect()}
+    assert ("a",) in kept and not any("a" in c and len(c) > 1 for c in kept) and kept <= set(sure)
+    baskets = spark.createDataFrame([(t,) for t in made], "tokens array<string>").distinct()
+    assert {tuple(r.tokens): r.mined for r in url_rules.surest_rule(baskets, rules).collect()} == want
+
+
 def test_nearest_vectors_reach_the_recall_and_take_odd_rows(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(1500, 24)) * rng.uniform(0.5, 1.5, (1500, 1))
