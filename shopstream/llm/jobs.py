@@ -22,8 +22,8 @@ LEAST_QUALITY = 0.3
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """Which documents hold benchmark passages, and how much of them?"""
-    return phrases.contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark")).drop("text_key")
+    """Which documents hold benchmark passages, exactly or reworded, and how much of them?"""
+    return phrases.contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"), near=True).drop("text_key")
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -131,6 +131,14 @@ def proximity_matches(items: DataFrame, index: DataFrame, window: int = 13, slac
     return near.withColumn("close", other & (gap <= slack)).where("close").select("doc_id", "text_key", "item_id").distinct()
 
 
+def reworded_items(items: DataFrame, index: DataFrame, matches: DataFrame, window: int = 13) -> DataFrame:
+    """``doc_id, text_key, n_near``: how many items a document holds reworded, but nowhere exactly."""
+    pair = ["doc_id", "text_key", "item_id"]
+    near = proximity_matches(items, index, window).select(*pair, F.lit(False).alias("exact"))
+    found = near.union(matches.select(*pair, F.lit(True))).groupBy(*pair).agg(F.max("exact").alias("exact"))
+    return found.where("not exact").groupBy("doc_id", "text_key").agg(F.count("*").alias("n_near"))
+
+
 def without_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that ``contamination`` does not flag, all columns kept."""
     flagged = contamination(documents, benchmark).where("contaminated").select(F.col("doc_id").alias("flagged_id"), F.col("text_key").alias("flagged_text")).distinct()
@@ -139,12 +147,13 @@ def without_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFram
     return documents.join(flagged, same, "left_anti")
 
 
-def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 13, share: int = 20) -> DataFrame:
+def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 13, share: int = 20, near: bool = False) -> DataFrame:
     """Judge every document by the words that lie inside benchmark windows.
 
     Returns ``doc_id, text_key, n_words, n_hit, n_items, items_sha256,
     contaminated`` for every row, where contaminated means that at least one in
-    ``share`` words was hit.
+    ``share`` words was hit. With ``near``, a further column ``n_near`` counts the
+    items that are only reworded; these do not make a document contaminated.
     """
     items = stored(benchmark_words(benchmark), "items")
     index = build_index(documents, items)
@@ -162,12 +171,18 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 13,
         F.lit(0).cast("long").alias("n_hit"), F.countDistinct("item_id").alias("n_items"), F.array_join(listed, ",").alias("ids")
     )
     sizes = index.where(F.col("word") == END).select("doc_id", "text_key", F.col("position").cast("long").alias("n_words"), F.lit(1).alias("copies"))
-    return (
+    parts = (
         sizes.select("*", F.lit(0).cast("long").alias("n_hit"), F.lit(0).cast("long").alias("n_items"), F.lit(None).cast("string").alias("ids"))
         .unionByName(hits.withColumns({"n_words": F.lit(0).cast("long"), "copies": F.lit(0)}))
         .unionByName(found.withColumns({"n_words": F.lit(0).cast("long"), "copies": F.lit(0)}))
-        .groupBy("doc_id", "text_key")
-        .agg(F.max("n_words").alias("n_words"), F.sum("copies").cast("int").alias("copies"), F.sum("n_hit").alias("n_hit"), F.sum("n_items").alias("n_items"), F.max("ids").alias("ids"))
+    )
+    further = []
+    if near:
+        parts = parts.unionByName(reworded_items(items, index, matches, window), allowMissingColumns=True)
+        further = [F.coalesce(F.sum("n_near"), F.lit(0)).alias("n_near")]
+    return (
+        parts.groupBy("doc_id", "text_key")
+        .agg(F.max("n_words").alias("n_words"), F.sum("copies").cast("int").alias("copies"), F.sum("n_hit").alias("n_hit"), F.sum("n_items").alias("n_items"), F.max("ids").alias("ids"), *further)
         .select(
             "doc_id",
             "text_key",
@@ -176,6 +191,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 13,
             "n_items",
             F.sha2(F.coalesce("ids", F.lit("")), 256).alias("items_sha256"),
             ((F.col("n_hit") > 0) & (share * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"),
+            *(["n_near"] if near else []),
             F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"),
         )
         .drop("copy")

@@ -68,6 +68,19 @@ def test_proximity_finds_a_reworded_passage(spark):
     assert {r.doc_id for r in phrases.proximity_matches(items, index).collect()} == {1}
 
 
+def test_reworded_items_are_counted_beside_exact_ones(spark):
+    item = "alpha the of beta the of"
+    reworded = (1, "alpha the quite of beta")
+    texts = [reworded, reworded, (2, f"so {item}"), (3, "the of " * 20), (4, None), (None, "beta x alpha")]
+    rows = documents(spark, texts)
+    items = spark.createDataFrame([(7, item), (8, "other words"), (None, "beta alpha the of the of")], "item_id long, text string")
+    got = phrases.contamination(rows, items, near=True)
+    assert sorted((r.doc_id or 0, r.n_items, r.n_near, r.contaminated) for r in got.collect()) == [
+        (0, 0, 1, False), (1, 0, 1, False), (1, 0, 1, False), (2, 1, 0, True), (3, 0, 0, False), (4, 0, 0, False)
+    ]
+    assert got.drop("n_near").exceptAll(phrases.contamination(rows, items)).isEmpty()
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rows = odd_texts()
     got = simhash.near_duplicates(documents(spark, rows)).collect()
