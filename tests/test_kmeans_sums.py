@@ -2,6 +2,8 @@
 
 from fractions import Fraction
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from shopstream.operators import kmeans as km
@@ -41,3 +43,13 @@ def test_values_that_are_not_finite_do_not_train(spark):
     frame = spark.sql("SELECT 0L batch_id, 1 Quantity, explode(array(double('NaN'), double('Infinity'), 2.0D)) UnitPrice")
     result = km.solve_sequence(km.training_points(frame, FEATURES), FEATURES, 0, 1, km.seed_model())[0]
     assert sum(result.counts) == 1
+
+
+@pytest.mark.parametrize("times", [1, 1 << 40])
+def test_sums_of_floats_are_exact_without_a_number_per_value(times):
+    values = np.array([0.1, -0.1, 5e-324, 1e300, -7.25, 0.0, 0.3])
+    counts = np.arange(1, 8) * times
+    wanted = sum(Fraction(v) * int(n) for v, n in zip(values.tolist(), counts)) * km.FLOAT_PARTS
+    assert km.whole_numbers(pd.Series(values), km.FLOAT_PARTS).dtype == np.float64
+    assert int(km.exact_dot(values, counts)) == wanted
+    assert [int(v) for v in km.as_texts(values)] == [Fraction(v) * km.FLOAT_PARTS for v in values.tolist()]
