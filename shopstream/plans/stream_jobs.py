@@ -72,7 +72,7 @@ def run_until_stop(job: InterruptedStream, source: DataFrame) -> None:
 
 
 def restart_after_stop(spark: SparkSession, tables_dir: str, share: float = 0.75) -> DataFrame:
-    """Land the topic in two files, cut between two batches after a ``share`` of its
+    """Land the topic in two parts, cut between two batches after a ``share`` of its
     time. Stop the stream while it writes the second one's tables, start it again on
     the same state, and return the home table."""
     root = new_run_dir(spark, "restart")
@@ -81,12 +81,13 @@ def restart_after_stop(spark: SparkSession, tables_dir: str, share: float = 0.75
     cut = BATCH_SECONDS * int((first + share * (last - first)) // BATCH_SECONDS) if first is not None else 0
     early = F.unix_seconds("timestamp") < cut
     landing = f"{root}/landing"
-    feed.where(early).coalesce(1).write.parquet(f"{landing}/part=0")
+    feed.where(early).write.parquet(f"{landing}/part=0")
     if first is None:
         return segment_sales_stream(spark, tables_dir)
-    SegmentationStream(spark, root).run_to_end(stream_files(spark, landing))
-    feed.where(~early).coalesce(1).write.parquet(f"{landing}/part=1")
-    run_until_stop(InterruptedStream(spark, root, 1, "records"), stream_files(spark, landing))
+    before = SegmentationStream(spark, root)
+    before.run_to_end(stream_files(spark, landing))
+    feed.where(~early).write.parquet(f"{landing}/part=1")
+    run_until_stop(InterruptedStream(spark, root, before.ledger.manifest().epoch + 1, "records"), stream_files(spark, landing))
     again = SegmentationStream(spark, root)
     again.run_to_end(stream_files(spark, landing))
     return as_declared(again.table("home"), HOME_COLUMNS)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,6 +39,20 @@ def test_stream_equals_batch_plan_and_survives_a_restart(spark, data_root):
     assert spark_rows(sj.restart_after_stop(spark, tables), places=9) == batch
 
 
+def test_a_topic_of_several_files_lands_in_several_files(spark, tmp_path):
+    """Made-up lines, one every five seconds."""
+    start = dt.datetime(2026, 3, 2, 9)
+    lines = [f"{i},{i},A,Mug,{i % 7},2025-01-06 10:00:00,{i % 5}.5,,United Kingdom\n" for i in range(80)]
+    rows = [(None, bytearray(v, "utf-8"), "t", 0, i, start + dt.timedelta(seconds=5 * i), 0) for i, v in enumerate(lines)]
+    spark.createDataFrame(rows, FEED_SCHEMA).repartition(4).write.parquet(str(tmp_path / "feed_messages.parquet"))
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(folder.glob("restart-*"))
+    found = spark_rows(sj.restart_after_stop(spark, str(tmp_path)), places=9)
+    assert found == spark_rows(sr.segment_sales(spark, str(tmp_path)), places=9) and len(found) == 80
+    (root,) = set(folder.glob("restart-*")) - before
+    assert len(list(root.glob("landing/part=0/*.parquet"))) > 1
+
+
 def test_snapshot_holds_only_the_last_batch(spark, data_root):
     tables = f"{data_root}/sf0.001"
     snap = sj.serving_snapshot_load(spark, tables)
