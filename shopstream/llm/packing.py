@@ -19,7 +19,10 @@ rows, and further columns are left out.
 
 from __future__ import annotations
 
+import json
 import os
+import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -31,7 +34,7 @@ from pyspark.sql import DataFrame
 
 from shopstream.llm.common import text_parts, with_workers
 
-#: Characters of words that stay encoded.
+#: Characters of words that stay encoded, and of runs within them.
 KEPT_CHARACTERS = 1 << 23
 
 PIECES = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -48,11 +51,39 @@ class Packing:
     lot_tokens: int = 1 << 22
 
 
-class WordEncoder:
+#: Letters that normal forms leave alone, and ASCII punctuation but the apostrophe, which can belong to the letters after it.
+_LETTERS = re.compile(r"([!-&(-/:-@\[-`{-~]*)([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+#: How a tokenizer splits words that makes every run of letters, or of punctuation, one unit.
+_BY_RUNS = r"[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
+
+class _Runs(dict):
+    """Ids of lower-case letters or punctuation that the model encodes as one unit."""
+
+    def __init__(self, tokenizer):
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        self._tokenize, self._bytes = tokenizer.model.tokenize, ByteLevel(add_prefix_space=False, use_regex=False)
+        self._characters = 0
+
+    def __missing__(self, run: str) -> bytes:
+        if self._characters > KEPT_CHARACTERS:
+            self.clear()
+            self._characters = 0
+        self._characters += len(run)
+        written = run if run.isascii() else self._bytes.pre_tokenize_str(run)[0][0]
+        self[run] = found = array("I", [token.id for token in self._tokenize(written)]).tobytes()
+        return found
+
+
+class WordEncoder(dict):
     """Token ids of texts, each distinct word encoded once.
 
     Only for tokenizers that never join characters across white space: a text's
     ids are then those of its words in order. Ids are little-endian 32-bit.
+
+    Where the tokenizer also ignores case and takes runs of letters on their own,
+    words that differ in case or in the punctuation around them share their letters' ids.
     """
 
     def __init__(self, path: str):
@@ -62,21 +93,33 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._ids: dict[str, bytes] = {}
         self._characters = 0
+        rules = json.loads(self._tokenizer.to_str())
+        changes = (rules["normalizer"] or {}).get("normalizers", [])
+        splits = (rules["pre_tokenizer"] or {}).get("pretokenizers", [])
+        by_runs = len(splits) == 2 and splits[0].get("pattern", {}).get("Regex", "").endswith(_BY_RUNS) and splits[1]["type"] == "ByteLevel"
+        self._runs = _Runs(self._tokenizer) if by_runs and {"type": "Lowercase"} in changes else None
+        self._added = re.compile("|".join(re.escape(token["content"]) for token in rules["added_tokens"]) or "(?!)")
 
     def encode(self, text: str | None) -> bytes:
         return b"".join(self._encode(part) for part in text_parts(text or ""))
 
     def _encode(self, text: str) -> bytes:
-        words = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
         if self._characters > KEPT_CHARACTERS:
-            self._ids, self._characters = {}, 0
-        new = [word for word in set(words) if word not in self._ids]
-        for word, encoding in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self._ids[word] = np.array(encoding.ids, "<u4").tobytes()
-        self._characters += sum(map(len, new))
-        return b"".join(map(self._ids.__getitem__, words))
+            self.clear()
+            self._characters = 0
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")))
+
+    def __missing__(self, word: str) -> bytes:
+        self._characters += len(word)
+        match = self._runs is not None and _LETTERS.fullmatch(word)
+        if match and not self._added.search(word):
+            before, letters, after = match.groups()
+            ids = self._runs[before] + self._runs[letters.lower()] + self._runs[after]
+        else:
+            ids = np.array(self._tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids, "<u4").tobytes()
+        self[word] = ids
+        return ids
 
 
 @cache

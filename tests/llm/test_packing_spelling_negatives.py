@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from shopstream.llm.negatives import Mining, OneBitCodes, hard_negatives
-from shopstream.llm.packing import Packing, packed
+from shopstream.llm.packing import Packing, WordEncoder, packed
 from shopstream.llm.spelling import Spelling, spelling_variants
 
 
@@ -48,6 +48,17 @@ def test_packing_keeps_every_token_and_pads_nothing(spark, tokenizer):
     assert packed(frame.limit(0), path).count() == 0
 
 
+def test_words_share_the_ids_of_their_letters(tokenizer):
+    path, plain = tokenizer
+    encoder = WordEncoder(path)
+    encoder.encode("reading (reading")
+    known = len(encoder._runs)
+    assert encoder.encode("Reading READING( (reading") and len(encoder._runs) == known
+    # Made-up words in which letters, marks and punctuation meet.
+    for text in ["Don't 'tis x''s", "CAFÉ, cafe\u0301. e\u0301", "a×b ªº İI ÿ! Straße--", "<|endoftext|>(a) |>b", "a\u00a0b\x0bc 12,5a", "µm \u2014ab\u2014, _x_ \x00y"]:
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def one_error_apart(a: str, b: str) -> bool:
     if len(a) == len(b):
         return sum(x != y for x, y in zip(a, b)) == 1
