@@ -28,6 +28,8 @@ MARK = "▁"
 KEPT_WORDS = 300_000
 #: Words beyond this many bytes are cut one by one, shorter ones together.
 LONG_WORD = 64
+#: So many short words are cut together; the arrays for one take up to about 2 KB.
+WORDS_TOGETHER = 8192
 #: How far an unknown character scores below the worst piece.
 UNKNOWN_PENALTY = 10.0
 
@@ -224,13 +226,15 @@ def encode(texts: list[str], trie: PieceTrie, kept: dict[str, bytes]) -> list[by
     if len(kept) + len(fresh) > KEPT_WORDS:
         kept.clear()
         fresh = list(dict.fromkeys(w for words in split for w in words))
-    raw = [w.encode() for w in fresh]
-    short = [i for i, w in enumerate(raw) if len(w) <= LONG_WORD]
-    if short:
-        kept.update(zip((fresh[i] for i in short), _cut_many([raw[i] for i in short], trie)))
-    for i, w in enumerate(raw):
-        if len(w) > LONG_WORD:
-            kept[fresh[i]] = _cut_one(w, trie).astype(np.int32).tobytes()
+    for begin in range(0, len(fresh), WORDS_TOGETHER):
+        some = fresh[begin : begin + WORDS_TOGETHER]
+        raw = [w.encode() for w in some]
+        short = [i for i, w in enumerate(raw) if len(w) <= LONG_WORD]
+        if short:
+            kept.update(zip((some[i] for i in short), _cut_many([raw[i] for i in short], trie)))
+        for i, w in enumerate(raw):
+            if len(w) > LONG_WORD:
+                kept[some[i]] = _cut_one(w, trie).astype(np.int32).tobytes()
     return [b"".join([kept[w] for w in words]) for words in split]
 
 
@@ -263,14 +267,14 @@ def encoded(documents: DataFrame, path: str, text: str = "text") -> Column:
     @F.arrow_udf(result)
     def encode_column(texts: pa.Array) -> pa.Array:
         kept = _KEPT.setdefault(path, {})
-        raw, restored = [], []
+        done = []
         for batch in _batches(texts):
             parts = encode(batch, trie.value, kept)
-            restored += [decode(np.frombuffer(p, np.int32), trie.value) == t.encode() for p, t in zip(parts, batch)]
-            raw += parts
-        offsets = np.cumsum([0, *(len(p) // 4 for p in raw)]).astype(np.int32)
-        ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(raw), np.int32)))
-        return pa.StructArray.from_arrays([ids, pa.array(restored, pa.bool_())], ["ids", "restored"])
+            restored = [decode(np.frombuffer(p, np.int32), trie.value) == t.encode() for p, t in zip(parts, batch)]
+            offsets = np.cumsum([0, *(len(p) // 4 for p in parts)]).astype(np.int32)
+            ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(parts), np.int32)))
+            done.append(pa.StructArray.from_arrays([ids, pa.array(restored, pa.bool_())], ["ids", "restored"]))
+        return pa.concat_arrays(done)
 
     return encode_column(text)
 
